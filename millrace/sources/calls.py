@@ -74,14 +74,14 @@ def reject_call_lines(lines: DataFrame) -> DataFrame:
 # Reference queries in DuckDB SQL over the landing table ``call_lines``.
 CALL_FIELDS_SQL = r"""
 WITH fields AS (
-    SELECT record_id, file_path, line_no, line,
+    SELECT record_id, file_path, line_no, line, landed_at,
            list_filter(
                list_transform(string_split(line, '|'),
                    lambda x: regexp_replace(x, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g')),
                lambda x: x <> '') AS f
     FROM call_lines
 ), typed AS (
-    SELECT record_id, file_path, line_no, line, f,
+    SELECT record_id, file_path, line_no, line, landed_at, f,
            CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ \t\n\r\f\x0B]+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
                 THEN try_strptime(regexp_replace(f[3], '[ \t\n\r\f\x0B]+', ' ', 'g'), '%Y-%m-%d %H:%M:%S') END AS start_ts,
            CASE WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ \t\n\r\f\x0B]+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
