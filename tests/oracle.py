@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -28,6 +29,8 @@ def _norm(value):
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='duckdb-spill-')}'")
+    con.execute("SET max_temp_directory_size = '4GB'")
     for name in FEED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.execute(sql)
