@@ -59,7 +59,9 @@ def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_histogram(sizes)
 
 
-def _resolve(transactions: DataFrame, fraction: float | None, min_count: int | None) -> tuple[int, str, int]:
+def _resolve(
+    transactions: DataFrame, fraction: float | None, min_count: int | None, resume: bool = False
+) -> tuple[int, str, int]:
     """Transaction count, content digest and the integer threshold."""
     if fraction is not None and min_count is not None:
         raise ValueError("give a support fraction or a minimum count, not both")
@@ -69,7 +71,12 @@ def _resolve(transactions: DataFrame, fraction: float | None, min_count: int | N
         mining.validate_fraction(fraction)
     elif min_count < 1:
         raise ValueError(f"minimum support count must be at least 1, got {min_count!r}")
-    n, digest = mining.transaction_fingerprint(transactions)
+    if resume:
+        n, digest = mining.transaction_fingerprint(transactions)
+    elif fraction is not None:
+        n, digest = transactions.count(), ""
+    else:
+        n, digest = -1, ""
     if fraction is not None:
         if n == 0:
             raise ValueError("no valid transactions to take a support fraction of")
@@ -97,7 +104,7 @@ def mine_transactions(
     """
     if max_size is None or max_size < 1:
         raise ValueError(f"maximum itemset size must be at least 1, got {max_size!r}")
-    n, digest, m = _resolve(transactions, fraction, min_count)
+    n, digest, m = _resolve(transactions, fraction, min_count, resume)
     root = (output_root or mining.default_mining_root(spark)).rstrip("/")
     name = mining.run_key(digest + f"/{n}", f"min_count={m}", []) if resume else uuid.uuid4().hex
     run = mining.mine(

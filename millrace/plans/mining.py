@@ -73,7 +73,7 @@ def support_threshold(transactions: DataFrame, fraction: float = 0.5) -> DataFra
 @dataclass
 class LevelStats:
     size: int
-    n_candidates: int
+    n_candidates: int | None  # counted only when candidates are kept
     n_frequent: int
 
 
@@ -200,16 +200,19 @@ def mine(
         ops.weighted_baskets(scoped, group_cols).write.parquet(baskets_path)
     baskets = spark.read.parquet(baskets_path)
 
+    supports_path = folders.committed("_item_supports")
+    if supports_path is None:
+        supports_path = folders.fresh("_item_supports")
+        ops.weighted_item_support(baskets, group_cols).write.parquet(supports_path)
+    supports = spark.read.parquet(supports_path)
     level1 = folders.committed(f"{LEVEL_PREFIX}1")
-    supports = ops.weighted_item_support(baskets, group_cols)
-    n_candidates = supports.count()
     if level1 is None:
         level1 = folders.fresh(f"{LEVEL_PREFIX}1")
         frequent1 = with_min(supports).where(F.col("support") >= F.col("_min"))
         frequent1.select(*group_cols, F.array("item").alias("items"), F.lit(1).alias("size"), "support").write.parquet(level1)
     run.level_folders[1] = level1
     n_frequent = spark.read.parquet(level1).count()
-    run.levels.append(LevelStats(1, n_candidates, n_frequent))
+    run.levels.append(LevelStats(1, supports.count() if keep_candidates else None, n_frequent))
 
     k = 1
     expansion = None
@@ -217,18 +220,25 @@ def mine(
         nxt = k + 1
         frequent_k = spark.read.parquet(run.level_folders[k])
 
-        # Candidates of the next level.
-        cand_path = folders.committed(f"_{CANDIDATE_PREFIX}{nxt}")
+        # Candidates of the next level. Pairs of frequent items need no
+        # pruning, and every pair inside a basket cut to frequent items is one.
+        # Larger candidates are materialized only when they are reported;
+        # otherwise they stay a lazy input of the expansion join.
+        n_candidates = None
+        candidates = None
         if nxt == 2:
-            per_group = frequent_k.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-            n_candidates = int(per_group.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0)
+            if keep_candidates:
+                per_group = frequent_k.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+                n_candidates = int(per_group.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0)
         else:
-            if cand_path is None:
-                cand_path = folders.fresh(f"_{CANDIDATE_PREFIX}{nxt}")
-                ops.generate_candidates(frequent_k, group_cols, n_frequent).select(*group_cols, "items").write.parquet(
-                    cand_path
-                )
-            n_candidates = spark.read.parquet(cand_path).count()
+            candidates = ops.generate_candidates(frequent_k, group_cols, n_frequent).select(*group_cols, "items")
+            if keep_candidates:
+                cand_path = folders.committed(f"_{CANDIDATE_PREFIX}{nxt}")
+                if cand_path is None:
+                    cand_path = folders.fresh(f"_{CANDIDATE_PREFIX}{nxt}")
+                    candidates.write.parquet(cand_path)
+                candidates = spark.read.parquet(cand_path)
+                n_candidates = candidates.count()
         if n_candidates == 0:
             break
 
@@ -266,11 +276,9 @@ def mine(
                 F.concat("items", F.array("_item")).alias("items"),
                 F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("tail"),
             )
-            if nxt > 2:
+            if candidates is not None:
                 grown = grown.join(
-                    ops.maybe_broadcast(spark.read.parquet(cand_path), n_candidates),
-                    [*group_cols, "items"],
-                    "left_semi",
+                    ops.maybe_broadcast(candidates, n_candidates), [*group_cols, "items"], "left_semi"
                 )
             grown.write.parquet(exp_path)
         expansion = exp_path
@@ -294,10 +302,7 @@ def mine(
             kept = folders.committed(f"{CANDIDATE_PREFIX}{nxt}")
             if kept is None:
                 kept = folders.fresh(f"{CANDIDATE_PREFIX}{nxt}")
-                if nxt == 2:
-                    all_candidates = ops.join_on_prefix(frequent_k, group_cols)
-                else:
-                    all_candidates = spark.read.parquet(cand_path)
+                all_candidates = ops.join_on_prefix(frequent_k, group_cols) if nxt == 2 else candidates
                 scored = with_min(all_candidates.join(counts, [*group_cols, "items"], "left"))
                 scored.select(
                     *group_cols,
