@@ -45,8 +45,17 @@ def dense_histogram(
     (0, 0)); without it, the ungrouped form always yields at least (0, 0) and the
     grouped form covers the groups present in ``values``.
     """
+    return fill_bins(value_counts(values, value_col, group_cols), group_cols, groups, block)
+
+
+def fill_bins(
+    counts: DataFrame,
+    group_cols: Sequence[str] = (),
+    groups: DataFrame | None = None,
+    block: int = BIN_BLOCK,
+) -> DataFrame:
+    """Dense bins from sparse ``(value, frequency)`` counts (per group)."""
     group_cols = list(group_cols)
-    counts = value_counts(values, value_col, group_cols)
     upper = F.greatest(F.max("value"), F.lit(0)).cast("bigint").alias("_upper")
     if group_cols:
         bounds = counts.groupBy(*group_cols).agg(upper)
@@ -76,7 +85,9 @@ def dense_histogram(
     filled = bins.join(counts.where(F.col("value") >= 0), [*group_cols, "value"], "left").select(
         *group_cols, "value", F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency")
     )
-    negatives = counts.where(F.col("value") < 0).select(*group_cols, "value", "frequency")
+    negatives = counts.where(F.col("value") < 0).select(
+        *group_cols, "value", F.col("frequency").cast("bigint").alias("frequency")
+    )
     return filled.unionByName(negatives)
 
 

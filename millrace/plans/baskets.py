@@ -381,3 +381,38 @@ FROM ({union})
 
 FREQUENT_ITEMSETS_SQL = frequent_itemsets_sql(0.5)
 FREQUENT_ITEMSETS_PER_STORE_SQL = frequent_itemsets_sql(0.05, by_store=True)
+
+FREQUENT_ITEMSETS_CAPPED_SQL = frequent_itemsets_sql(0.5)
+FREQUENT_ITEMSETS_BY_COUNT_SQL = frequent_itemsets_sql(min_count=40)
+
+
+def top_itemsets_sql(fraction: float = 0.5, k: int = 5) -> str:
+    """DuckDB reference for the per-size top-k of the mined itemsets."""
+    return f"""
+SELECT size, CAST(rank AS INTEGER) AS rank, items, support FROM (
+    SELECT size, items, support,
+           row_number() OVER (PARTITION BY size ORDER BY support DESC, items ASC) AS rank
+    FROM ({frequent_itemsets_sql(fraction)})
+) WHERE rank <= {int(k)}
+"""
+
+
+def association_rules_sql(fraction: float = 0.5, min_confidence: float = 0.8) -> str:
+    """DuckDB reference for rules 'antecedent implies item' over the mined itemsets."""
+    return f"""
+WITH fi AS ({frequent_itemsets_sql(fraction)}),
+n AS ({_TX_SQL} SELECT count(*) AS n FROM tx),
+rules AS (
+    SELECT list_filter(items, lambda x: x <> y) AS antecedent, y AS consequent, support
+    FROM (SELECT items, support, unnest(items) AS y FROM fi WHERE size >= 2)
+)
+SELECT r.antecedent, r.consequent, r.support,
+       CAST(r.support AS DOUBLE) / CAST(a.support AS DOUBLE) AS confidence,
+       (CAST(r.support AS DOUBLE) / CAST(a.support AS DOUBLE)) / (CAST(s.support AS DOUBLE) / CAST((SELECT n FROM n) AS DOUBLE)) AS lift
+FROM rules r JOIN fi a ON a.items = r.antecedent JOIN fi s ON s.items = [r.consequent]
+WHERE CAST(r.support AS DOUBLE) / CAST(a.support AS DOUBLE) >= {float(min_confidence)!r}
+"""
+
+
+TOP_ITEMSETS_SQL = top_itemsets_sql()
+ASSOCIATION_RULES_SQL = association_rules_sql()

@@ -9,6 +9,8 @@ are partial-plus-final aggregates.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from millrace.operators import calls as ops
 from millrace.operators.histogram import dense_histogram, dense_histogram_sql
 from millrace.sources import calls as src
 from millrace.sources.landing import CALL_LINES, read_table
-from millrace.sources.sinks import write_key_values, write_table
+from millrace.sources.sinks import is_committed, new_work_folder, write_key_values, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +83,47 @@ def call_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str) -> None:
+    """Merge the valid records of one landed batch into a curated table keyed by record_id.
+
+    Only records whose id the table does not hold yet are appended, so merging
+    a batch twice, or batches in any order, leaves the same table; rows sharing
+    a record id are identical copies of one line, so any copy serves.
+    Rejected lines never enter the table.
+    """
+    records = src.ingest_calls(batch_lines).dropDuplicates(["record_id"])
+    if is_committed(spark, table_dir):
+        held = spark.read.parquet(table_dir).select("record_id")
+        records = records.join(held, "record_id", "left_anti")
+    records.write.mode("append").parquet(table_dir)
+
+
+def upsert_call_records(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_days: int = 7
+) -> DataFrame:
+    """Build the curated call table by merging landed files batch by batch.
+
+    Files are merged in landing order, ``batch_days`` days of landings per
+    batch, into ``table_dir`` (a fresh folder under the work root by default).
+    Returns the curated table.
+    """
+    if batch_days < 1:
+        raise ValueError(f"batch_days must be at least 1, got {batch_days!r}")
+    target = table_dir or new_work_folder(spark, "curated_calls")
+    lines = _lines(spark, tables_dir)
+    bounds = lines.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if bounds["lo"] is not None:
+        start, end = bounds["lo"], bounds["hi"]
+        step = timedelta(days=batch_days)
+        while start <= end:
+            window = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + step))
+            merge_call_batch(spark, lines.where(window), target)
+            start += step
+    if not is_committed(spark, target):
+        return spark.createDataFrame([], ingest_calls(spark, tables_dir).schema)
+    return spark.read.parquet(target).select(*src.CALL_RECORD_COLUMNS)
+
+
 # Reference queries in DuckDB SQL over ``call_lines``.
 _DURATIONS_SQL = (
     src.CALL_FIELDS_SQL
@@ -127,3 +170,12 @@ SELECT file_path, max(landed_at) AS landed_at, count(*) AS n_lines,
 FROM checked GROUP BY file_path
 """
 )
+
+UPSERT_CALL_RECORDS_SQL = (
+    src.CALL_FIELDS_SQL
+    + """
+SELECT DISTINCT ON (record_id) record_id, file_path, line_no, f[1] AS caller, f[2] AS callee,
+       start_ts, end_ts, flag = 1 AS is_std
+FROM checked WHERE valid
+"""
+)

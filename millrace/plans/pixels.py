@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.histogram import dense_histogram, dense_histogram_sql, value_counts
+from millrace.operators import histogram as hist
+from millrace.operators.histogram import dense_histogram_sql
 from millrace.sources import pixels as src
 from millrace.sources.landing import PIXEL_LINES, read_table
 from millrace.sources.sinks import write_sorted_key_values, write_table
@@ -30,16 +31,16 @@ def reject_pixel_tokens(spark: SparkSession, tables_dir: str, quarantine_dir: st
 
 def sparse_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count of each pixel value that occurs."""
-    return value_counts(ingest_pixels(spark, tables_dir))
+    return hist.value_counts(ingest_pixels(spark, tables_dir))
 
 
-def dense_pixel_histogram(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def dense_histogram(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count of every pixel value from 0 to the largest seen, sorted by value.
 
     With an output folder the histogram is also written as ``value<TAB>frequency``
     lines in value order.
     """
-    result = dense_histogram(ingest_pixels(spark, tables_dir)).orderBy("value")
+    result = hist.dense_histogram(ingest_pixels(spark, tables_dir)).orderBy("value")
     if output_dir is not None:
         write_sorted_key_values(result, "value", "frequency", output_dir)
     return result
@@ -49,7 +50,7 @@ def per_frame_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense histogram for every frame file; a frame with no valid pixel gets (0, 0)."""
     lines = _lines(spark, tables_dir)
     frames = lines.select("file_path")
-    return dense_histogram(src.ingest_pixels(lines), group_cols=["file_path"], groups=frames).select(
+    return hist.dense_histogram(src.ingest_pixels(lines), group_cols=["file_path"], groups=frames).select(
         "file_path", "value", "frequency"
     )
 

@@ -8,6 +8,7 @@ marker is complete and one without it is an abandoned attempt.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Jobs never fall back to a machine-local folder: on a cluster that
-    would not survive the loss of an executor.
+    folder). Only a session with a local master and neither setting gets a
+    fresh temporary folder; on a cluster a machine-local folder would not
+    survive the loss of an executor, so the setting is required there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-work-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
