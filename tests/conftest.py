@@ -39,3 +39,28 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="millrace-run-")
+
+
+def landing_rows(spark, lines, file_path="feed/run0/part-00000", landed_at="2025-06-01 00:00:00"):
+    """A landing-table DataFrame holding ``lines`` as consecutive lines of one file."""
+    import datetime as dt
+
+    from millrace.sources.landing import LANDING_SCHEMA
+
+    stamp = dt.datetime.fromisoformat(landed_at)
+    rows = [(i + 1, file_path, i + 1, line, stamp) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, LANDING_SCHEMA)
+
+
+def landing_files(spark, files, landed_at="2025-06-01 00:00:00"):
+    """Landing rows from several files: ``files`` maps file path to its lines."""
+    import datetime as dt
+
+    from millrace.sources.landing import LANDING_SCHEMA
+
+    stamp = dt.datetime.fromisoformat(landed_at)
+    rows = []
+    for path, lines in files.items():
+        for i, line in enumerate(lines):
+            rows.append((len(rows) + 1, path, i + 1, line, stamp))
+    return spark.createDataFrame(rows, LANDING_SCHEMA)
