@@ -4,12 +4,14 @@ The run keeps every level distributed; the driver only sees counts.
 
 1. Identical baskets are merged into weighted rows and item supports counted.
 2. Baskets are cut down to their frequent items (and merged again).
-3. Each basket is expanded once into (frequent k-itemset it contains, the basket
-   items after that itemset's last item, weight). Level k+1 extends every such
-   row by one of the remaining items, keeps the extensions that are candidates,
-   and sums weights per itemset. The expanded rows are written to the run
-   folder, so each level reads the previous one from storage, lineage stays
-   short, and a lost executor never recomputes earlier levels.
+3. Each basket is expanded into rows (frequent k-itemset it contains, the
+   basket items after that itemset's last item, weight). Level k+1 extends
+   every such row by one of the remaining items, keeps the extensions that are
+   candidates, and sums weights per itemset, without carrying the remaining
+   items. Only then are the rows of the itemsets found frequent expanded again
+   with their remaining items and written to the run folder, so each level
+   reads the previous one from storage, lineage stays short, and a lost
+   executor never recomputes earlier levels.
 4. Candidates come from :func:`millrace.operators.itemsets.generate_candidates`.
 
 Every level is written to its own folder under the run folder
@@ -215,15 +217,42 @@ def mine(
     run.levels.append(LevelStats(1, supports.count() if keep_candidates else None, n_frequent))
 
     k = 1
-    expansion = None
+    seeds_path = None
     while n_frequent > 0 and k < max_size:
         nxt = k + 1
         frequent_k = spark.read.parquet(run.level_folders[k])
 
+        # Rows (group, frequent k-itemset, basket items after its last item,
+        # weight) for every basket containing the itemset.
+        if k == 1:
+            filtered_path = folders.committed("_filtered_baskets")
+            if filtered_path is None:
+                filtered_path = folders.fresh("_filtered_baskets")
+                ops.restrict_to_items(
+                    baskets,
+                    frequent_k.select(*group_cols, F.element_at("items", 1).alias("item")),
+                    group_cols,
+                    n_frequent,
+                ).where(F.size("items") >= 2).write.parquet(filtered_path)
+            filtered = spark.read.parquet(filtered_path)
+            seeds = filtered.select(
+                *group_cols, "weight", F.posexplode("items").alias("_pos", "_item"), F.col("items").alias("_all")
+            ).select(
+                *group_cols,
+                "weight",
+                F.array("_item").alias("items"),
+                F.slice("_all", F.col("_pos") + 2, F.size("_all")).alias("tail"),
+            )
+        else:
+            seeds = spark.read.parquet(seeds_path)
+        extended = seeds.where(F.size("tail") > 0).select(
+            *group_cols, "weight", "items", F.posexplode("tail").alias("_pos", "_item"), F.col("tail").alias("_tail")
+        )
+
         # Candidates of the next level. Pairs of frequent items need no
-        # pruning, and every pair inside a basket cut to frequent items is one.
+        # pruning: every pair inside a basket cut to frequent items is one.
         # Larger candidates are materialized only when they are reported;
-        # otherwise they stay a lazy input of the expansion join.
+        # otherwise they stay a lazy input of the counting join.
         n_candidates = None
         candidates = None
         if nxt == 2:
@@ -242,52 +271,11 @@ def mine(
         if n_candidates == 0:
             break
 
-        # Expanded baskets of the next level and their supports.
-        exp_path = folders.committed(f"{EXPANSION_PREFIX}{nxt}")
-        if exp_path is None:
-            exp_path = folders.fresh(f"{EXPANSION_PREFIX}{nxt}")
-            if nxt == 2:
-                filtered = ops.restrict_to_items(
-                    baskets,
-                    frequent_k.select(*group_cols, F.element_at("items", 1).alias("item")),
-                    group_cols,
-                    n_frequent,
-                ).where(F.size("items") >= 2)
-                seeds = filtered.select(
-                    *group_cols, "weight", F.posexplode("items").alias("_pos", "_item"), F.col("items").alias("_all")
-                ).select(
-                    *group_cols,
-                    "weight",
-                    F.array("_item").alias("items"),
-                    F.slice("_all", F.col("_pos") + 2, F.size("_all")).alias("tail"),
-                )
-            else:
-                previous = spark.read.parquet(expansion).where(F.size("tail") > 0)
-                seeds = previous.join(
-                    ops.maybe_broadcast(frequent_k.select(*group_cols, "items"), n_frequent),
-                    [*group_cols, "items"],
-                    "left_semi",
-                )
-            grown = seeds.where(F.size("tail") > 0).select(
-                *group_cols, "weight", "items", F.posexplode("tail").alias("_pos", "_item"), F.col("tail").alias("_tail")
-            ).select(
-                *group_cols,
-                "weight",
-                F.concat("items", F.array("_item")).alias("items"),
-                F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("tail"),
-            )
-            if candidates is not None:
-                grown = grown.join(
-                    ops.maybe_broadcast(candidates, n_candidates), [*group_cols, "items"], "left_semi"
-                )
-            grown.write.parquet(exp_path)
-        expansion = exp_path
-
-        counts = (
-            spark.read.parquet(exp_path)
-            .groupBy(*group_cols, "items")
-            .agg(F.sum("weight").cast("bigint").alias("support"))
-        )
+        # Count the extensions that are candidates; tails are not carried.
+        grown = extended.select(*group_cols, "weight", F.concat("items", F.array("_item")).alias("items"))
+        if candidates is not None:
+            grown = grown.join(ops.maybe_broadcast(candidates, n_candidates), [*group_cols, "items"], "left_semi")
+        counts = grown.groupBy(*group_cols, "items").agg(F.sum("weight").cast("bigint").alias("support"))
         level_path = folders.committed(f"{LEVEL_PREFIX}{nxt}")
         if level_path is None:
             level_path = folders.fresh(f"{LEVEL_PREFIX}{nxt}")
@@ -312,6 +300,25 @@ def mine(
                     (F.coalesce("support", F.lit(0)) >= F.col("_min")).alias("is_frequent"),
                 ).write.parquet(kept)
             run.candidate_folders[nxt] = kept
+
+        # Only baskets' frequent (k+1)-itemsets with items left to add are kept
+        # for the next level; they are written so the next level reads them
+        # from storage.
+        if n_frequent > 0 and nxt < max_size:
+            next_seeds = folders.committed(f"{EXPANSION_PREFIX}{nxt}")
+            if next_seeds is None:
+                next_seeds = folders.fresh(f"{EXPANSION_PREFIX}{nxt}")
+                survivors = extended.select(
+                    *group_cols,
+                    "weight",
+                    F.concat("items", F.array("_item")).alias("items"),
+                    F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("tail"),
+                ).where(F.size("tail") > 0)
+                frequent_next = spark.read.parquet(level_path).select(*group_cols, "items")
+                survivors.join(
+                    ops.maybe_broadcast(frequent_next, n_frequent), [*group_cols, "items"], "left_semi"
+                ).write.parquet(next_seeds)
+            seeds_path = next_seeds
         k = nxt
 
     # A run stopped by the size cap is complete only up to that size.
