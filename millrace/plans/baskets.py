@@ -59,31 +59,16 @@ def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_histogram(sizes)
 
 
-def _resolve(
-    transactions: DataFrame, fraction: float | None, min_count: int | None, resume: bool = False
-) -> tuple[int, str, int]:
-    """Transaction count, content digest and the integer threshold."""
-    if fraction is not None and min_count is not None:
-        raise ValueError("give a support fraction or a minimum count, not both")
-    if fraction is None and min_count is None:
-        fraction = 0.5
-    if fraction is not None:
-        mining.validate_fraction(fraction)
-    elif min_count < 1:
-        raise ValueError(f"minimum support count must be at least 1, got {min_count!r}")
-    if resume:
-        n, digest = mining.transaction_fingerprint(transactions)
-    elif fraction is not None:
-        n, digest = transactions.count(), ""
-    else:
-        n, digest = -1, ""
-    if fraction is not None:
-        if n == 0:
-            raise ValueError("no valid transactions to take a support fraction of")
-        min_count = mining.min_count_for(fraction, n)
-        if min_count < 1:
-            raise ValueError(f"support fraction {fraction} of {n} transactions gives a threshold below 1")
-    return n, digest, int(min_count)
+def _threshold(n: int, fraction: float | None, min_count: int | None) -> int:
+    """The integer threshold from a fraction of ``n`` transactions or a count."""
+    if fraction is None:
+        return int(min_count)
+    if n == 0:
+        raise ValueError("no valid transactions to take a support fraction of")
+    m = mining.min_count_for(fraction, n)
+    if m < 1:
+        raise ValueError(f"support fraction {fraction} of {n} transactions gives a threshold below 1")
+    return m
 
 
 def mine_transactions(
@@ -100,21 +85,31 @@ def mine_transactions(
 
     With ``resume`` the run folder is named after the input and the threshold,
     so a second call continues (or reuses) an earlier run's levels; otherwise
-    every call mines into a fresh folder.
+    every call mines into a fresh folder, and N is summed from the run's
+    weighted baskets, so the transactions are read once.
     """
+    if fraction is not None and min_count is not None:
+        raise ValueError("give a support fraction or a minimum count, not both")
+    if fraction is None and min_count is None:
+        fraction = 0.5
+    if fraction is not None:
+        mining.validate_fraction(fraction)
+    elif min_count < 1:
+        raise ValueError(f"minimum support count must be at least 1, got {min_count!r}")
     if max_size is None or max_size < 1:
         raise ValueError(f"maximum itemset size must be at least 1, got {max_size!r}")
-    n, digest, m = _resolve(transactions, fraction, min_count, resume)
     root = (output_root or mining.default_mining_root(spark)).rstrip("/")
-    name = mining.run_key(digest + f"/{n}", f"min_count={m}", []) if resume else uuid.uuid4().hex
-    run = mining.mine(
-        spark,
-        transactions.select("items"),
-        f"{root}/run-{name}",
-        min_count=m,
-        max_size=max_size,
-        keep_candidates=keep_candidates,
-    )
+    items = transactions.select("items")
+    if resume:
+        n, digest = mining.transaction_fingerprint(items)
+        m = _threshold(n, fraction, min_count)
+        run_dir = f"{root}/run-{mining.run_key(f'{digest}/{n}', f'min_count={m}', [])}"
+    else:
+        run_dir = f"{root}/run-{uuid.uuid4().hex}"
+        weighted = mining.write_weighted_baskets(spark, items, run_dir)
+        n = int(weighted.agg(F.sum("weight")).first()[0] or 0)
+        m = _threshold(n, fraction, min_count)
+    run = mining.mine(spark, items, run_dir, min_count=m, max_size=max_size, keep_candidates=keep_candidates)
     return run, n
 
 
@@ -199,23 +194,23 @@ def frequent_itemsets_per_store(
     max_size: int = mining.DEFAULT_MAX_SIZE,
     output_root: str | None = None,
 ) -> DataFrame:
-    """Independent mining runs, one per store, each with floor(fraction * N_store)."""
+    """Independent mining runs, one per store, each with floor(fraction * N_store).
+
+    Stores whose threshold is below 1 give no rows.
+    """
     f = mining.validate_fraction(fraction)
     transactions = ingest_transactions(spark, tables_dir).select(src.store_of().alias("store"), "items")
+    root = (output_root or mining.default_mining_root(spark)).rstrip("/")
+    run_dir = f"{root}/stores-{uuid.uuid4().hex}"
+    weighted = mining.write_weighted_baskets(spark, transactions, run_dir, ["store"])
     thresholds = (
-        transactions.groupBy("store")
-        .agg(F.count(F.lit(1)).alias("n"))
+        weighted.groupBy("store")
+        .agg(F.sum("weight").alias("n"))
         .select("store", F.floor(F.lit(f) * F.col("n").cast("double")).cast("bigint").alias("min_count"))
         .where(F.col("min_count") >= 1)
     )
-    root = (output_root or mining.default_mining_root(spark)).rstrip("/")
     run = mining.mine(
-        spark,
-        transactions,
-        f"{root}/stores-{uuid.uuid4().hex}",
-        thresholds=thresholds,
-        group_cols=["store"],
-        max_size=max_size,
+        spark, transactions, run_dir, thresholds=thresholds, group_cols=["store"], max_size=max_size
     )
     return run.frequent_itemsets().select("store", *ITEMSET_COLUMNS)
 

@@ -156,6 +156,25 @@ def default_mining_root(spark: SparkSession) -> str:
     return f"{work_root(spark)}/millrace/mining"
 
 
+BASKETS_FOLDER = "_baskets"
+
+
+def write_weighted_baskets(
+    spark: SparkSession, transactions: DataFrame, run_dir: str, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Write a run's distinct baskets with their transaction counts; reuse them if present.
+
+    Transaction counts per group are sums over this small table, so the
+    transactions themselves are read once per run.
+    """
+    folders = _Folders(spark, run_dir)
+    path = folders.committed(BASKETS_FOLDER)
+    if path is None:
+        path = folders.fresh(BASKETS_FOLDER)
+        ops.weighted_baskets(transactions, group_cols).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def mine(
     spark: SparkSession,
     transactions: DataFrame,
@@ -193,9 +212,9 @@ def mine(
         return df.join(ops.maybe_broadcast(per_group, n_groups), group_cols)
 
     # Level 1: weighted baskets and item supports.
-    baskets_path = folders.committed("_baskets")
+    baskets_path = folders.committed(BASKETS_FOLDER)
     if baskets_path is None:
-        baskets_path = folders.fresh("_baskets")
+        baskets_path = folders.fresh(BASKETS_FOLDER)
         scoped = transactions if thresholds is None else transactions.join(
             thresholds.select(*group_cols), group_cols, "left_semi"
         )
