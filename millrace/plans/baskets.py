@@ -317,30 +317,27 @@ GROUP BY c.items
 )
 
 
-def frequent_itemsets_sql(fraction: float = 0.5, max_size: int = 12, by_store: bool = False,
-                          min_count: int | None = None) -> str:
-    """Level-wise DuckDB reference for mining, unrolled to ``max_size`` levels.
-
-    Baskets are cut to their frequent items; level k+1 extends each basket's
-    frequent k-itemsets by a later item of the same basket and keeps the
-    extensions contained in at least m baskets.
-    """
+def _level_wise_ctes(fraction: float | None, max_size: int, by_store: bool, min_count: int | None,
+                     with_candidates: bool) -> str:
+    """DuckDB CTEs of a level-wise run: thresholds, levels l1..lK and, on request,
+    Apriori candidates c1..cK with their supports (cs1..csK)."""
     group = "store" if by_store else "'all'"
     threshold = (
         f"CAST({int(min_count)} AS BIGINT)" if min_count is not None
         else f"CAST(floor(CAST({float(fraction)!r} AS DOUBLE) * count(*)) AS BIGINT)"
     )
     parts = [
-        _TX_SQL
+        _TX_SQL.replace("WITH fields AS", "WITH RECURSIVE fields AS", 1)
         + f""", t AS MATERIALIZED (
     SELECT row_number() OVER () AS tid, {group} AS grp, items FROM (
         SELECT string_split(file_path, '/')[2] AS store, items FROM tx)
 ), th AS MATERIALIZED (
     SELECT grp, {threshold} AS m FROM t GROUP BY grp
-), l1 AS MATERIALIZED (
+), cs1 AS MATERIALIZED (
     SELECT x.grp, [x.item] AS s, count(*) AS support
-    FROM (SELECT grp, unnest(items) AS item FROM t) x JOIN th USING (grp)
-    GROUP BY x.grp, x.item, th.m HAVING count(*) >= th.m AND th.m >= 1
+    FROM (SELECT grp, unnest(items) AS item FROM t) x GROUP BY x.grp, x.item
+), l1 AS MATERIALIZED (
+    SELECT cs1.grp, cs1.s, cs1.support FROM cs1 JOIN th USING (grp) WHERE cs1.support >= th.m AND th.m >= 1
 ), cut AS MATERIALIZED (
     SELECT tid, grp, list_sort(list(item)) AS items FROM (
         SELECT t.tid, t.grp, unnest(t.items) AS item FROM t) x
@@ -359,19 +356,79 @@ def frequent_itemsets_sql(fraction: float = 0.5, max_size: int = 12, by_store: b
         FROM e{k - 1}
         WHERE last < len(items) AND EXISTS (
             SELECT 1 FROM l{k - 1} WHERE l{k - 1}.grp = e{k - 1}.grp AND l{k - 1}.s = e{k - 1}.s))
+), n{k} AS MATERIALIZED (
+    SELECT grp, s, count(*) AS support FROM e{k} GROUP BY grp, s
 ), l{k} AS MATERIALIZED (
-    SELECT e.grp, e.s, count(*) AS support FROM e{k} e JOIN th USING (grp)
-    GROUP BY e.grp, e.s, th.m HAVING count(*) >= th.m
+    SELECT n{k}.grp, n{k}.s, n{k}.support FROM n{k} JOIN th USING (grp) WHERE n{k}.support >= th.m
 )"""
         )
+        if with_candidates:
+            parts.append(
+                f""", j{k} AS MATERIALIZED (
+    SELECT DISTINCT a.grp, list_append(a.s, b.s[{k - 1}]) AS s
+    FROM l{k - 1} a JOIN l{k - 1} b ON a.grp = b.grp
+         AND a.s[1:{k - 2}] = b.s[1:{k - 2}] AND a.s[{k - 1}] < b.s[{k - 1}]
+), c{k} AS MATERIALIZED (
+    SELECT j.grp, j.s FROM j{k} j
+    WHERE NOT EXISTS (
+        SELECT 1 FROM (SELECT grp, s, list_filter(s, lambda x, i: i <> d) AS sub
+                       FROM (SELECT grp, s, unnest(generate_series(1, {k})) AS d FROM j{k} WHERE grp = j.grp AND s = j.s)) q
+        WHERE NOT EXISTS (SELECT 1 FROM l{k - 1} f WHERE f.grp = q.grp AND f.s = q.sub))
+), cs{k} AS MATERIALIZED (
+    SELECT c.grp, c.s, coalesce(n.support, 0) AS support FROM c{k} c LEFT JOIN n{k} n ON n.grp = c.grp AND n.s = c.s
+)"""
+            )
+    return "".join(parts)
+
+
+def frequent_itemsets_sql(fraction: float = 0.5, max_size: int = 12, by_store: bool = False,
+                          min_count: int | None = None) -> str:
+    """Level-wise DuckDB reference for mining, unrolled to ``max_size`` levels.
+
+    Baskets are cut to their frequent items; level k+1 extends each basket's
+    frequent k-itemsets by a later item of the same basket and keeps the
+    extensions contained in at least m baskets.
+    """
     union = " UNION ALL ".join(f"SELECT * FROM l{k}" for k in range(1, max_size + 1))
-    parts.append(
-        f"""
+    return _level_wise_ctes(fraction, max_size, by_store, min_count, False) + f"""
 SELECT {"grp AS store, " if by_store else ""}s AS items, CAST(len(s) AS INTEGER) AS size, CAST(support AS BIGINT) AS support
 FROM ({union})
 """
+
+
+def _listed_levels_sql(max_size: int) -> str:
+    stats = " UNION ALL ".join(
+        f"""SELECT {k} AS size, (SELECT count(*) FROM cs{k}) AS n_candidates, count(*) AS n_frequent,
+       coalesce(min(support), 0) AS min_support, coalesce(max(support), 0) AS max_support,
+       coalesce(avg(support), 0.0) AS avg_support FROM l{k}"""
+        for k in range(1, max_size + 1)
     )
-    return "".join(parts)
+    return f""", lv AS ({stats}),
+listed AS (
+    SELECT * FROM lv
+    WHERE n_candidates > 0
+      AND size <= coalesce((SELECT min(size) FROM lv WHERE n_frequent = 0), {max_size})
+)"""
+
+
+def mining_report_sql(fraction: float = 0.5, max_size: int = 12) -> str:
+    """DuckDB reference for the per-level statistics of a level-wise run."""
+    return _level_wise_ctes(fraction, max_size, False, None, True) + _listed_levels_sql(max_size) + """
+SELECT CAST(size AS INTEGER) AS size, CAST(n_candidates AS BIGINT) AS n_candidates,
+       CAST(n_frequent AS BIGINT) AS n_frequent, CAST(min_support AS BIGINT) AS min_support,
+       CAST(max_support AS BIGINT) AS max_support, CAST(avg_support AS DOUBLE) AS avg_support
+FROM listed
+"""
+
+
+def mining_candidates_sql(fraction: float = 0.5, max_size: int = 12) -> str:
+    """DuckDB reference for every candidate a level-wise run counts, from size 2 on."""
+    union = " UNION ALL ".join(f"SELECT {k} AS k, s, support FROM cs{k}" for k in range(2, max_size + 1))
+    return _level_wise_ctes(fraction, max_size, False, None, True) + _listed_levels_sql(max_size) + f""", th1 AS (SELECT m FROM th)
+SELECT s AS items, CAST(k AS INTEGER) AS size, CAST(support AS BIGINT) AS support,
+       support >= (SELECT m FROM th1) AS is_frequent
+FROM ({union}) WHERE k IN (SELECT size FROM listed)
+"""
 
 
 FREQUENT_ITEMSETS_SQL = frequent_itemsets_sql(0.5)
@@ -411,3 +468,5 @@ WHERE CAST(r.support AS DOUBLE) / CAST(a.support AS DOUBLE) >= {float(min_confid
 
 TOP_ITEMSETS_SQL = top_itemsets_sql()
 ASSOCIATION_RULES_SQL = association_rules_sql()
+MINING_REPORT_SQL = mining_report_sql()
+MINING_CANDIDATES_SQL = mining_candidates_sql()

@@ -37,6 +37,8 @@ CASES = [
     (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
     (baskets.frequent_itemsets_by_count, baskets.FREQUENT_ITEMSETS_BY_COUNT_SQL),
     (baskets.frequent_itemsets_per_store, baskets.FREQUENT_ITEMSETS_PER_STORE_SQL),
+    (baskets.mining_report, baskets.MINING_REPORT_SQL),
+    (baskets.mining_candidates, baskets.MINING_CANDIDATES_SQL),
     (baskets.top_itemsets, baskets.TOP_ITEMSETS_SQL),
     (baskets.association_rules, baskets.ASSOCIATION_RULES_SQL),
     (baskets.basket_size_histogram, baskets.BASKET_SIZE_HISTOGRAM_SQL),
@@ -81,3 +83,14 @@ def test_reject_and_ingest_account_for_every_line(spark):
     ]:
         lines = read_table(spark, folder, table)
         assert ok(lines).count() + bad(lines).count() == lines.count()
+
+
+@pytest.mark.parametrize("fraction", [0.05, 0.02])
+def test_mining_at_lower_thresholds(spark, fraction):
+    folder = os.path.join(tables_root(), "sf0.001")
+    assert_same_rows(baskets.frequent_itemsets(spark, folder, fraction=fraction),
+                     baskets.frequent_itemsets_sql(fraction), folder)
+    assert_same_rows(baskets.mining_report(spark, folder, fraction=fraction),
+                     baskets.mining_report_sql(fraction), folder)
+    assert_same_rows(baskets.mining_candidates(spark, folder, fraction=fraction),
+                     baskets.mining_candidates_sql(fraction), folder)
