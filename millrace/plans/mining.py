@@ -221,11 +221,18 @@ def mine(
         ops.weighted_baskets(scoped, group_cols).write.parquet(baskets_path)
     baskets = spark.read.parquet(baskets_path)
 
-    supports_path = folders.committed("_item_supports")
-    if supports_path is None:
-        supports_path = folders.fresh("_item_supports")
-        ops.weighted_item_support(baskets, group_cols).write.parquet(supports_path)
-    supports = spark.read.parquet(supports_path)
+    # All item supports are kept only when candidates are reported (level 1's
+    # candidates are all items); otherwise level 1 comes straight from the
+    # aggregate.
+    supports = ops.weighted_item_support(baskets, group_cols)
+    n_items = None
+    if keep_candidates:
+        supports_path = folders.committed("_item_supports")
+        if supports_path is None:
+            supports_path = folders.fresh("_item_supports")
+            supports.write.parquet(supports_path)
+        supports = spark.read.parquet(supports_path)
+        n_items = supports.count()
     level1 = folders.committed(f"{LEVEL_PREFIX}1")
     if level1 is None:
         level1 = folders.fresh(f"{LEVEL_PREFIX}1")
@@ -233,7 +240,7 @@ def mine(
         frequent1.select(*group_cols, F.array("item").alias("items"), F.lit(1).alias("size"), "support").write.parquet(level1)
     run.level_folders[1] = level1
     n_frequent = spark.read.parquet(level1).count()
-    run.levels.append(LevelStats(1, supports.count() if keep_candidates else None, n_frequent))
+    run.levels.append(LevelStats(1, n_items, n_frequent))
 
     k = 1
     seeds_path = None
@@ -367,3 +374,13 @@ def levels_report(spark: SparkSession, run: MiningRun) -> DataFrame:
         F.coalesce("max_support", F.lit(0)).cast("bigint").alias("max_support"),
         F.coalesce("avg_support", F.lit(0.0)).cast("double").alias("avg_support"),
     )
+
+
+def run_totals(spark: SparkSession, run: MiningRun) -> DataFrame:
+    """Totals of a run: levels processed (a final empty level counts), itemsets found,
+    and candidates counted where they were kept."""
+    counted = [lv.n_candidates for lv in run.levels if lv.n_candidates is not None]
+    return spark.createDataFrame(
+        [(len(run.levels), sum(lv.n_frequent for lv in run.levels), sum(counted) if counted else None)],
+        "n_levels INT, n_itemsets BIGINT, n_candidates BIGINT",
+    )
