@@ -41,16 +41,30 @@ def _summaries(capacity: int):
     return summarize
 
 
-def misra_gries(values: DataFrame, value_col: str, error: float) -> DataFrame:
+def misra_gries(values: DataFrame, value_col: str, capacity: int) -> DataFrame:
     """Approximate counts of the frequent values of ``value_col``.
 
-    Returns (value, count) for every value whose count may reach ``error * N``;
-    each reported count is at most ``error * N`` below the exact count and never
-    above it.
+    Returns (value, count) with at most ``capacity`` counters per task. Each
+    reported count is never above the exact count and at most
+    n / (capacity + 1) below it, n being the number of values; every value
+    occurring more than n / (capacity + 1) times is reported.
     """
-    if not (0.0 < error < 1.0):
-        raise ValueError(f"error must be in (0, 1), got {error!r}")
-    capacity = int(math.ceil(1.0 / error))
+    if capacity < 1:
+        raise ValueError(f"capacity must be at least 1, got {capacity!r}")
     column = values.select(F.col(value_col).cast("string").alias("value")).where(F.col("value").isNotNull())
-    partial = column.mapInPandas(_summaries(capacity), "value STRING, count BIGINT")
+    partial = column.mapInPandas(_summaries(int(capacity)), "value STRING, count BIGINT")
     return partial.groupBy("value").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def capacity_for(error: float, n_values: int, n_units: int) -> int:
+    """Counters per task so that the undercount stays within ``error * n_units``.
+
+    The summary's undercount is bounded by the number of values it reads, so
+    when each unit (a transaction) holds several values (items), the counters
+    grow with the values per unit.
+    """
+    if not (0.0 < error < 1.0):
+        raise ValueError(f"error must be in (0, 1), got {error!r}")
+    if n_units <= 0 or n_values <= 0:
+        return 1
+    return max(1, int(math.ceil(n_values / (error * n_units))))

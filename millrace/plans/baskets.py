@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import itemsets as ops
 from millrace.operators.histogram import dense_histogram, dense_histogram_sql
-from millrace.operators.sketches import misra_gries
+from millrace.operators.sketches import capacity_for, misra_gries
 from millrace.plans import mining
 from millrace.sources import baskets as src
 from millrace.sources import itemset_files
@@ -225,9 +225,10 @@ def approx_item_support(
     """
     f = mining.validate_fraction(fraction)
     transactions = ingest_transactions(spark, tables_dir)
+    sizes = transactions.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("items")).alias("values")).first()
+    n, n_values = int(sizes["n"]), int(sizes["values"] or 0)
     items = transactions.select(F.explode("items").alias("item"))
-    estimates = misra_gries(items, "item", error)
-    n = transactions.count()
+    estimates = misra_gries(items, "item", capacity_for(error, n_values, n))
     lowest = mining.min_count_for(f, n) - error * n
     return estimates.where(F.col("count").cast("double") >= F.lit(float(lowest))).select(
         F.col("value").alias("item"), F.col("count").alias("support")

@@ -7,7 +7,7 @@ import datetime as dt
 import os
 import random
 
-from millrace.operators.sketches import misra_gries
+from millrace.operators.sketches import capacity_for, misra_gries
 from millrace.sources.landing import LANDING_SCHEMA
 from millrace.streaming import jobs
 
@@ -22,7 +22,7 @@ def test_misra_gries_bounds(spark):
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
-    estimates = {r["value"]: r["count"] for r in misra_gries(df, "v", error).collect()}
+    estimates = {r["value"]: r["count"] for r in misra_gries(df, "v", capacity_for(error, n, n)).collect()}
     for value, count in estimates.items():
         assert exact[value] - error * n <= count <= exact[value]
     for value, count in exact.items():
