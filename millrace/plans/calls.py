@@ -87,15 +87,26 @@ def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str
     """Merge the valid records of one landed batch into a curated table keyed by record_id.
 
     Only records whose id the table does not hold yet are appended, so merging
-    a batch twice, or batches in any order, leaves the same table; rows sharing
-    a record id are identical copies of one line, so any copy serves.
-    Rejected lines never enter the table.
+    a batch twice, or batches in any order, leaves the same table. Rows sharing
+    a record id are identical copies of one landed line, landing time included,
+    so the table is partitioned by landing date and the merge key includes the
+    date: the anti-join reads only the partitions of the dates the batch
+    touches (a batch spans a few days), not the whole table. Rejected lines
+    never enter it.
     """
-    records = src.ingest_calls(batch_lines).dropDuplicates(["record_id"])
+    parsed = src.parse_call_lines(batch_lines).where("valid")
+    records = parsed.select(*src.CALL_RECORD_COLUMNS, F.to_date("landed_at").alias("landed_date")).dropDuplicates(
+        ["landed_date", "record_id"]
+    )
     if is_committed(spark, table_dir):
-        held = spark.read.parquet(table_dir).select("record_id")
-        records = records.join(held, "record_id", "left_anti")
-    records.write.mode("append").parquet(table_dir)
+        dates = [r["d"] for r in batch_lines.select(F.to_date("landed_at").alias("d")).distinct().collect()]
+        held = (
+            spark.read.parquet(table_dir)
+            .where(F.col("landed_date").isin(dates))
+            .select("landed_date", "record_id")
+        )
+        records = records.join(held, ["landed_date", "record_id"], "left_anti")
+    records.write.mode("append").partitionBy("landed_date").parquet(table_dir)
 
 
 def upsert_call_records(

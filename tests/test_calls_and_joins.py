@@ -80,3 +80,29 @@ def test_full_outer_join_multiplicities_with_salting(spark, monkeypatch):
         + [("Lone", 1, -99), ("Other", -99, 2), ("Pair", 3, 4)]
     )
     assert rows == expected
+
+
+def test_merging_batches_is_idempotent_and_order_free(spark, scratch_dir):
+    import os
+
+    from conftest import landing_files
+
+    from millrace.plans import calls as call_jobs
+
+    day1 = landing_files(spark, {"cdr/d1/a.txt": ["a|x|2025-06-01 10:00:00|2025-06-01 11:30:00|1", "junk"]},
+                         landed_at="2025-06-01 12:00:00")
+    day2 = landing_files(spark, {"cdr/d2/b.txt": ["b|x|2025-06-02 10:00:00|2025-06-02 10:30:00|0"]},
+                         landed_at="2025-06-02 12:00:00")
+    # The second batch also carries a copy of the first file, loaded twice.
+    day2 = day2.withColumn("record_id", day2.record_id + 100).unionByName(day1)
+    first, second = os.path.join(scratch_dir, "t1"), os.path.join(scratch_dir, "t2")
+    for batch in (day1, day2, day2):
+        call_jobs.merge_call_batch(spark, batch, first)
+    for batch in (day2, day1):
+        call_jobs.merge_call_batch(spark, batch, second)
+
+    def rows(path):
+        return sorted((r["record_id"], r["caller"]) for r in spark.read.parquet(path).collect())
+
+    assert rows(first) == rows(second)
+    assert len(rows(first)) == len({r for r, _ in rows(first)})
