@@ -61,19 +61,22 @@ def weighted_item_support(baskets: DataFrame, group_cols: Sequence[str] = ()) ->
     return exploded.groupBy(*group_cols, "item").agg(F.sum("weight").cast("bigint").alias("support"))
 
 
-def restrict_to_items(baskets: DataFrame, items: DataFrame, group_cols: Sequence[str] = (), items_rows: int | None = None) -> DataFrame:
-    """Weighted baskets keeping only the items listed in ``items`` (column ``item``).
+def encode_baskets(
+    baskets: DataFrame, dictionary: DataFrame, group_cols: Sequence[str] = (), dictionary_rows: int | None = None
+) -> DataFrame:
+    """Weighted baskets as sorted arrays of item ids, keeping only items in ``dictionary``.
 
-    Baskets that become identical are merged again, so later levels see fewer
-    rows. The original basket is the regrouping key; it is already distinct.
+    ``dictionary`` maps (group, item) to an integer ``id``. Baskets that become
+    identical are merged again, so later levels see fewer rows. The original
+    basket is the regrouping key; it is already distinct.
     """
     group_cols = list(group_cols)
     exploded = baskets.select(*group_cols, "items", "weight", F.explode("items").alias("item"))
-    kept = exploded.join(maybe_broadcast(items.select(*group_cols, "item"), items_rows), [*group_cols, "item"], "left_semi")
-    regrouped = kept.groupBy(*group_cols, "items").agg(
-        F.array_sort(F.collect_list("item")).alias("_kept"), F.first("weight").alias("weight")
+    coded = exploded.join(maybe_broadcast(dictionary.select(*group_cols, "item", "id"), dictionary_rows), [*group_cols, "item"])
+    regrouped = coded.groupBy(*group_cols, "items").agg(
+        F.sort_array(F.collect_list("id")).alias("_ids"), F.first("weight").alias("weight")
     )
-    return regrouped.groupBy(*group_cols, F.col("_kept").alias("items")).agg(
+    return regrouped.groupBy(*group_cols, F.col("_ids").alias("items")).agg(
         F.sum("weight").cast("bigint").alias("weight")
     )
 

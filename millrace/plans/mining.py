@@ -44,6 +44,8 @@ DEFAULT_MAX_SIZE = 100
 LEVEL_PREFIX = "frequent_itemsets_"
 CANDIDATE_PREFIX = "candidate_itemsets_"
 EXPANSION_PREFIX = "_expanded_"
+IDS_PREFIX = "_frequent_ids_"
+DICTIONARY_FOLDER = "_item_ids"
 FINAL_FOLDER = "frequent_itemsets"
 
 
@@ -242,11 +244,39 @@ def mine(
     n_frequent = spark.read.parquet(level1).count()
     run.levels.append(LevelStats(1, n_items, n_frequent))
 
+    # Frequent items get integer ids, so the expansion rows, the counts and
+    # the candidate joins of later levels hash and shuffle 8-byte ids instead
+    # of item strings. Ids come from the stored level-1 files, so they are the
+    # same on every read and after any task retry. Any total order serves the
+    # prefix join; itemsets are turned back into sorted strings when written.
+    dictionary = None
+    if n_frequent > 0 and max_size > 1:
+        dict_path = folders.committed(DICTIONARY_FOLDER)
+        if dict_path is None:
+            dict_path = folders.fresh(DICTIONARY_FOLDER)
+            spark.read.parquet(level1).select(
+                *group_cols, F.element_at("items", 1).alias("item"), F.monotonically_increasing_id().alias("id")
+            ).write.parquet(dict_path)
+        dictionary = spark.read.parquet(dict_path)
+
+    def decode(df: DataFrame) -> DataFrame:
+        """Replace id arrays in ``items`` by sorted item strings."""
+        others = [c for c in df.columns if c not in group_cols and c != "items"]
+        exploded = df.select(*group_cols, F.col("items").alias("_ids"), *others, F.explode("items").alias("id"))
+        named = exploded.join(ops.maybe_broadcast(dictionary, run.levels[0].n_frequent), [*group_cols, "id"])
+        return named.groupBy(*group_cols, "_ids").agg(
+            F.array_sort(F.collect_list("item")).alias("items"), *[F.first(c).alias(c) for c in others]
+        ).select(*group_cols, "items", *others)
+
     k = 1
     seeds_path = None
+    ids_path = None
     while n_frequent > 0 and k < max_size:
         nxt = k + 1
-        frequent_k = spark.read.parquet(run.level_folders[k])
+        if k == 1:
+            frequent_k = dictionary.select(*group_cols, F.array("id").alias("items"))
+        else:
+            frequent_k = spark.read.parquet(ids_path).select(*group_cols, "items")
 
         # Rows (group, frequent k-itemset, basket items after its last item,
         # weight) for every basket containing the itemset.
@@ -254,12 +284,9 @@ def mine(
             filtered_path = folders.committed("_filtered_baskets")
             if filtered_path is None:
                 filtered_path = folders.fresh("_filtered_baskets")
-                ops.restrict_to_items(
-                    baskets,
-                    frequent_k.select(*group_cols, F.element_at("items", 1).alias("item")),
-                    group_cols,
-                    n_frequent,
-                ).where(F.size("items") >= 2).write.parquet(filtered_path)
+                ops.encode_baskets(baskets, dictionary, group_cols, n_frequent).where(
+                    F.size("items") >= 2
+                ).write.parquet(filtered_path)
             filtered = spark.read.parquet(filtered_path)
             seeds = filtered.select(
                 *group_cols, "weight", F.posexplode("items").alias("_pos", "_item"), F.col("items").alias("_all")
@@ -302,13 +329,19 @@ def mine(
         if candidates is not None:
             grown = grown.join(ops.maybe_broadcast(candidates, n_candidates), [*group_cols, "items"], "left_semi")
         counts = grown.groupBy(*group_cols, "items").agg(F.sum("weight").cast("bigint").alias("support"))
+        ids_path = folders.committed(f"{IDS_PREFIX}{nxt}")
+        if ids_path is None:
+            ids_path = folders.fresh(f"{IDS_PREFIX}{nxt}")
+            with_min(counts).where(F.col("support") >= F.col("_min")).select(
+                *group_cols, "items", "support"
+            ).write.parquet(ids_path)
+        n_frequent = spark.read.parquet(ids_path).count()
         level_path = folders.committed(f"{LEVEL_PREFIX}{nxt}")
         if level_path is None:
             level_path = folders.fresh(f"{LEVEL_PREFIX}{nxt}")
-            with_min(counts).where(F.col("support") >= F.col("_min")).select(
+            decode(spark.read.parquet(ids_path)).select(
                 *group_cols, "items", F.lit(nxt).alias("size"), "support"
             ).write.parquet(level_path)
-        n_frequent = spark.read.parquet(level_path).count()
         run.level_folders[nxt] = level_path
         run.levels.append(LevelStats(nxt, n_candidates, n_frequent))
 
@@ -317,13 +350,14 @@ def mine(
             if kept is None:
                 kept = folders.fresh(f"{CANDIDATE_PREFIX}{nxt}")
                 all_candidates = ops.join_on_prefix(frequent_k, group_cols) if nxt == 2 else candidates
-                scored = with_min(all_candidates.join(counts, [*group_cols, "items"], "left"))
-                scored.select(
+                scored = with_min(all_candidates.join(counts, [*group_cols, "items"], "left")).select(
                     *group_cols,
                     "items",
-                    F.lit(nxt).alias("size"),
                     F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
                     (F.coalesce("support", F.lit(0)) >= F.col("_min")).alias("is_frequent"),
+                )
+                decode(scored).select(
+                    *group_cols, "items", F.lit(nxt).alias("size"), "support", "is_frequent"
                 ).write.parquet(kept)
             run.candidate_folders[nxt] = kept
 
@@ -340,7 +374,7 @@ def mine(
                     F.concat("items", F.array("_item")).alias("items"),
                     F.slice("_tail", F.col("_pos") + 2, F.size("_tail")).alias("tail"),
                 ).where(F.size("tail") > 0)
-                frequent_next = spark.read.parquet(level_path).select(*group_cols, "items")
+                frequent_next = spark.read.parquet(ids_path).select(*group_cols, "items")
                 survivors.join(
                     ops.maybe_broadcast(frequent_next, n_frequent), [*group_cols, "items"], "left_semi"
                 ).write.parquet(next_seeds)
