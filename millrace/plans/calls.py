@@ -83,6 +83,30 @@ def call_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# A call is late when its file landed more than this many seconds after it ended.
+LATE_ARRIVAL_SECONDS = 2 * 3600
+
+
+def late_call_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed call file: valid calls, calls that ended long before the file landed,
+    and the largest lag in whole hours, to measure how late each feed delivers.
+
+    A call is late when its file landed more than two hours after the call
+    ended. Calls ending after their file landed count with a negative lag.
+    """
+    parsed = src.parse_call_lines(_lines(spark, tables_dir)).where("valid")
+    lag = F.expr("timestampdiff(SECOND, end_ts, landed_at)")
+    per_file = parsed.groupBy("file_path").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(lag > LATE_ARRIVAL_SECONDS).alias("n_late"),
+        F.max(lag).alias("_max_lag"),
+    )
+    return per_file.select(
+        "file_path", "landed_at", "n_calls", "n_late", F.expr("CAST(_max_lag div 3600 AS BIGINT)").alias("max_lag_hours")
+    )
+
+
 def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str) -> None:
     """Merge the valid records of one landed batch into a curated table keyed by record_id.
 
@@ -190,3 +214,16 @@ SELECT DISTINCT ON (record_id) record_id, file_path, line_no, f[1] AS caller, f[
 FROM checked WHERE valid
 """
 )
+
+LATE_CALL_ARRIVALS_SQL = (
+    src.CALL_FIELDS_SQL
+    + """, lags AS (
+    SELECT file_path, landed_at, CAST(epoch(landed_at) - epoch(end_ts) AS BIGINT) AS lag
+    FROM checked WHERE valid
+)
+SELECT file_path, max(landed_at) AS landed_at, count(*) AS n_calls,
+       count(*) FILTER (WHERE lag > 7200) AS n_late,
+       CAST(max(lag) // 3600 AS BIGINT) AS max_lag_hours
+FROM lags GROUP BY file_path
+"""
+)
