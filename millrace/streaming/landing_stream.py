@@ -71,8 +71,14 @@ def run_snapshots(
     output_dir = output_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish is not None else batch
-        result.write.parquet(f"{output_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        # The finishing step may read the batch more than once (a total, then
+        # the rows), so the aggregate is kept instead of recomputed.
+        batch.persist()
+        try:
+            result = finish(batch) if finish is not None else batch
+            result.write.parquet(f"{output_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        finally:
+            batch.unpersist()
 
     query = (
         aggregated.writeStream.outputMode("complete")
