@@ -97,15 +97,30 @@ def _prefix_salted(frequent: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def join_on_prefix(frequent: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def join_on_prefix(
+    frequent: DataFrame, group_cols: Sequence[str] = (), frequent_rows: int | None = None
+) -> DataFrame:
     """Unpruned (k+1)-candidates: pairs of frequent k-itemsets sharing their first k-1 items.
 
     ``frequent`` holds distinct canonical ``items`` (any mix of sizes) per group.
     Two itemsets of one prefix group with last items a < b give prefix + [a, b].
     Every pair of salt buckets of a group meets in its own join key, so each
     pair of itemsets is produced exactly once and no task holds a whole hot group.
+    When the counted number of itemsets is at most one bucket's worth, no group
+    can be hot and the plain self-join is used.
     """
     group_cols = list(group_cols)
+    if frequent_rows is not None and frequent_rows <= PREFIX_ROWS_PER_TASK:
+        keyed = frequent.select(
+            *group_cols,
+            F.size("items").alias("_k"),
+            F.slice("items", 1, F.size("items") - 1).alias("_prefix"),
+            F.element_at("items", -1).alias("_last"),
+        )
+        left = keyed.withColumnRenamed("_last", "_a")
+        right = keyed.withColumnRenamed("_last", "_b")
+        pairs = left.join(right, [*group_cols, "_k", "_prefix"]).where(F.col("_a") < F.col("_b"))
+        return pairs.select(*group_cols, F.concat("_prefix", F.array("_a", "_b")).alias("items"))
     salted = _prefix_salted(frequent, group_cols)
     left = salted.select(
         *group_cols, "_k", "_prefix", F.col("_last").alias("_a"),
@@ -156,7 +171,7 @@ def generate_candidates(
     join followed by the subset check, so 'a b' and 'a c' without 'b c' give no
     'a b c'. Columns: group columns, ``items``, ``size``.
     """
-    raw = join_on_prefix(frequent, group_cols)
+    raw = join_on_prefix(frequent, group_cols, frequent_rows)
     pruned = prune_candidates(raw, frequent, group_cols, frequent_rows)
     return pruned.select(*group_cols, "items", F.size("items").alias("size"))
 

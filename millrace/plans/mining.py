@@ -273,6 +273,7 @@ def mine(
     ids_path = None
     while n_frequent > 0 and k < max_size:
         nxt = k + 1
+        n_frequent_k = n_frequent
         if k == 1:
             frequent_k = dictionary.select(*group_cols, F.array("id").alias("items"))
         else:
@@ -349,7 +350,7 @@ def mine(
             kept = folders.committed(f"{CANDIDATE_PREFIX}{nxt}")
             if kept is None:
                 kept = folders.fresh(f"{CANDIDATE_PREFIX}{nxt}")
-                all_candidates = ops.join_on_prefix(frequent_k, group_cols) if nxt == 2 else candidates
+                all_candidates = ops.join_on_prefix(frequent_k, group_cols, n_frequent_k) if nxt == 2 else candidates
                 scored = with_min(all_candidates.join(counts, [*group_cols, "items"], "left")).select(
                     *group_cols,
                     "items",
