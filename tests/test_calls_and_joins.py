@@ -106,3 +106,17 @@ def test_merging_batches_is_idempotent_and_order_free(spark, scratch_dir):
 
     assert rows(first) == rows(second)
     assert len(rows(first)) == len({r for r, _ in rows(first)})
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    lines = [
+        "f|x|2025-03-09 01:30:00|2025-03-09 03:30:00|1",  # clocks go forward in New York
+        "g|x|2025-11-02 00:30:00|2025-11-02 02:30:00|1",  # clocks go back in New York
+    ]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = {r["caller"]: r["seconds"] for r in _calls(spark, lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert seconds == {"f": 7200, "g": 7200}
