@@ -18,7 +18,6 @@ from millrace.functions.text import file_name, parent_folder, strip
 from millrace.operators import itemsets as ops
 from millrace.sources import itemset_files as src
 from millrace.sources.landing import ALL_FEEDS, LEVEL_LINES, read_table
-from millrace.sources.sinks import write_itemsets
 
 RUN = ["run"]
 
@@ -94,21 +93,26 @@ def closure_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.closure_violations(ingest_itemsets(spark, tables_dir).select("run", "items"), RUN)
 
 
+# Lines of one file numbered by one task when compacting part files.
+COMPACT_BLOCK_LINES = 1 << 16
+
+
 def compact_parts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean lines of every stored level folder, numbered in file-name then line order.
 
     Files whose name starts with '.' or '_' are ignored; lines are stripped and
     blank ones dropped. ``seq`` numbers the kept lines of a folder from 1, so a
-    folder's line count is its largest ``seq``. The numbering is a running
-    count over per-file counts, so no folder is ever sorted in a single task:
-    each file's offset comes from a small aggregate of line counts per file,
-    and each line's number from its rank inside its own file.
+    folder's line count is its largest ``seq``. Lines are cut into blocks of
+    consecutive line numbers; a small aggregate gives every block its offset in
+    the folder, and each line's rank is taken inside its own block, so no task
+    ever sorts more than one block, however large a file or folder is.
     """
     lines = _level_lines(spark, tables_dir)
     kept = lines.select(
         parent_folder("file_path").alias("folder"),
         file_name("file_path").alias("file"),
         "line_no",
+        F.floor(F.col("line_no") / F.lit(COMPACT_BLOCK_LINES)).alias("_block"),
         strip("line").alias("line"),
     ).where(
         ~F.col("file").startswith(".")
@@ -116,11 +120,13 @@ def compact_parts(spark: SparkSession, tables_dir: str, output_dir: str | None =
         & F.col("line").isNotNull()
         & (F.col("line") != "")
     )
-    per_file = kept.groupBy("folder", "file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("folder").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("folder", "file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_file = Window.partitionBy("folder", "file").orderBy("line_no")
-    numbered = kept.withColumn("_rank", F.row_number().over(in_file)).join(offsets, ["folder", "file"])
+    per_block = kept.groupBy("folder", "file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("folder").orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        "folder", "file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    in_block = Window.partitionBy("folder", "file", "_block").orderBy("line_no")
+    numbered = kept.withColumn("_rank", F.row_number().over(in_block)).join(offsets, ["folder", "file", "_block"])
     result = numbered.select(
         "folder", (F.col("_offset") + F.col("_rank")).cast("bigint").alias("seq"), "line"
     )
@@ -153,11 +159,6 @@ def profile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile(name) for name in ALL_FEEDS])
 
 
-def write_run_levels(itemsets: DataFrame, output_dir: str) -> None:
-    """Write itemsets as ``item item<TAB>support`` lines, one folder per level."""
-    write_itemsets(itemsets, output_dir)
-
-
 # Reference queries in DuckDB SQL over ``level_lines`` and the other landing tables.
 _ROWS_SQL = "WITH rows AS (" + src.INGEST_ITEMSETS_SQL + ")\n"
 

@@ -128,3 +128,18 @@ def test_half_sample_estimates_the_frequent_items(spark):
 def test_weighted_baskets_keep_every_transaction(spark):
     tx = baskets.ingest_transactions(spark, _tables())
     assert ops.weighted_baskets(tx).agg({"weight": "sum"}).first()[0] == tx.count()
+
+
+def test_compaction_numbering_across_blocks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stored_runs, "COMPACT_BLOCK_LINES", 3)
+    files = {
+        "mined/r1/frequent_itemsets_1/part-00001": ["a\t1", "", "b\t2", "c\t3", "  ", "d\t4", "e\t5"],
+        "mined/r1/frequent_itemsets_1/part-00000": ["x\t9", None, "y\t8"],
+        "mined/r1/frequent_itemsets_1/_SUCCESS": ["ignored"],
+    }
+    from conftest import landing_files
+
+    folder = os.path.join(scratch_dir, "tables")
+    landing_files(spark, files).write.parquet(os.path.join(folder, "level_lines.parquet"))
+    rows = sorted((r["seq"], r["line"]) for r in stored_runs.compact_parts(spark, folder).collect())
+    assert rows == [(1, "x\t9"), (2, "y\t8"), (3, "a\t1"), (4, "b\t2"), (5, "c\t3"), (6, "d\t4"), (7, "e\t5")]
