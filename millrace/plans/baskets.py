@@ -119,10 +119,17 @@ def frequent_itemsets(
     fraction: float = 0.5,
     max_size: int = mining.DEFAULT_MAX_SIZE,
     output_root: str | None = None,
+    text_output_dir: str | None = None,
 ) -> DataFrame:
-    """Every itemset whose support reaches floor(fraction * N), with exact supports."""
+    """Every itemset whose support reaches floor(fraction * N), with exact supports.
+
+    With ``text_output_dir`` each level is also written as ``item item<TAB>support``
+    lines in its own folder, next to a folder with the union of the levels.
+    """
     run, _ = mine_transactions(spark, ingest_transactions(spark, tables_dir), fraction=fraction, max_size=max_size,
                                output_root=output_root)
+    if text_output_dir is not None:
+        run.write_text(text_output_dir)
     return run.frequent_itemsets().select(*ITEMSET_COLUMNS)
 
 

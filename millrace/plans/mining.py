@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import itemsets as ops
-from millrace.sources.sinks import is_committed, list_folder, path_exists, work_root
+from millrace.sources.sinks import is_committed, list_folder, path_exists, work_root, write_itemsets
 
 # The largest itemset size mined unless the caller caps it lower.
 DEFAULT_MAX_SIZE = 100
@@ -99,6 +99,14 @@ class MiningRun:
             return self.spark.read.parquet(self.final_folder)
         return self._union(self.level_folders)
 
+    def write_text(self, output_dir: str) -> None:
+        """Write every level as ``item item<TAB>support`` lines in its own folder
+        (``frequent_itemsets_K``), and the union in ``frequent_itemsets``."""
+        output_dir = output_dir.rstrip("/")
+        for size in sorted(self.level_folders):
+            write_itemsets(self.spark.read.parquet(self.level_folders[size]), f"{output_dir}/{LEVEL_PREFIX}{size}")
+        write_itemsets(self.frequent_itemsets(), f"{output_dir}/{FINAL_FOLDER}")
+
     def candidates(self) -> DataFrame:
         """Every candidate of the written levels k >= 2 with its support."""
         return self._union(self.candidate_folders)

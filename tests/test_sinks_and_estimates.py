@@ -143,3 +143,17 @@ def test_compaction_numbering_across_blocks(spark, scratch_dir, monkeypatch):
     landing_files(spark, files).write.parquet(os.path.join(folder, "level_lines.parquet"))
     rows = sorted((r["seq"], r["line"]) for r in stored_runs.compact_parts(spark, folder).collect())
     assert rows == [(1, "x\t9"), (2, "y\t8"), (3, "a\t1"), (4, "b\t2"), (5, "c\t3"), (6, "d\t4"), (7, "e\t5")]
+
+
+def test_mined_levels_as_text_read_back(spark, scratch_dir):
+    from millrace.sources.itemset_files import ingest_itemsets
+    from millrace.sources.landing import scan_lines
+
+    out = os.path.join(scratch_dir, "mined", "run1")
+    result = baskets.frequent_itemsets(spark, _tables(), fraction=0.05, text_output_dir=out)
+    expected = sorted((tuple(r["items"]), r["support"]) for r in result.collect())
+    levels = sorted(glob.glob(os.path.join(out, "frequent_itemsets_*")))
+    assert levels
+    read_back = ingest_itemsets(scan_lines(spark, levels, root=os.path.join(scratch_dir)))
+    assert sorted((tuple(r["items"]), r["support"]) for r in read_back.collect()) == expected
+    assert {r["run"] for r in read_back.collect()} == {"run1"}
