@@ -134,7 +134,7 @@ def frequent_itemsets(
 
 
 def frequent_itemsets_by_count(
-    spark: SparkSession, tables_dir: str, min_count: int = 40, output_root: str | None = None
+    spark: SparkSession, tables_dir: str, min_count: int = 400, output_root: str | None = None
 ) -> DataFrame:
     """Every itemset contained in at least ``min_count`` transactions."""
     run, _ = mine_transactions(spark, ingest_transactions(spark, tables_dir), min_count=min_count,
@@ -443,7 +443,7 @@ FREQUENT_ITEMSETS_SQL = frequent_itemsets_sql(0.5)
 FREQUENT_ITEMSETS_PER_STORE_SQL = frequent_itemsets_sql(0.05, by_store=True)
 
 FREQUENT_ITEMSETS_CAPPED_SQL = frequent_itemsets_sql(0.5)
-FREQUENT_ITEMSETS_BY_COUNT_SQL = frequent_itemsets_sql(min_count=40)
+FREQUENT_ITEMSETS_BY_COUNT_SQL = frequent_itemsets_sql(min_count=400)
 
 
 def top_itemsets_sql(fraction: float = 0.5, k: int = 5) -> str:
