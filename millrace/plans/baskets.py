@@ -250,15 +250,19 @@ def sampled_frequent_itemsets(
     seed: int = 17,
     max_size: int = mining.DEFAULT_MAX_SIZE,
 ) -> DataFrame:
-    """Frequent itemsets estimated from a Bernoulli sample of the transactions.
+    """Frequent itemsets estimated from a sample of the transactions.
 
-    The sample is mined at floor(fraction * sample size); ``estimated_support``
-    scales the sample support back up by the sampling fraction. A fixed seed
-    gives the same sample on every run and after any task retry.
+    A transaction is kept when a seeded hash of its landing position falls below
+    ``sample_fraction``, so the sample is the same on every run, after any task
+    retry and under any partitioning. The sample is mined at
+    floor(fraction * sample size); ``estimated_support`` scales the sample
+    support back up by the sampling fraction.
     """
     if not (0.0 < sample_fraction <= 1.0):
         raise ValueError(f"sample fraction must be in (0, 1], got {sample_fraction!r}")
-    sample = ingest_transactions(spark, tables_dir).sample(fraction=sample_fraction, seed=seed)
+    transactions = ingest_transactions(spark, tables_dir)
+    draw = F.pmod(F.xxhash64("record_id", "file_path", "line_no", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = transactions.where(draw < F.lit(float(sample_fraction)))
     run, _ = mine_transactions(spark, sample, fraction=fraction, max_size=max_size)
     return run.frequent_itemsets().select(
         "items",
