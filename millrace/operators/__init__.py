@@ -1,0 +1 @@
+"""DataFrame operators: histograms, call rules, joins, itemsets and sketches."""
