@@ -17,9 +17,8 @@ from millrace.operators import calls as call_ops
 from millrace.operators.histogram import fill_bins
 from millrace.plans.mining import min_count_for, validate_fraction
 from millrace.sources import baskets, calls, food, pixels
-from millrace.streaming.landing_stream import read_landed, read_result, run_append, run_snapshots
+from millrace.streaming.landing_stream import read_landed, read_latest, run_append, run_updates
 
-CALLER_MINUTES = "caller STRING, minutes BIGINT"
 ITEM_SUPPORT = "item STRING, support BIGINT"
 
 
@@ -35,30 +34,26 @@ def stream_long_std_callers(
     """Per caller, the longest long-distance call over one hour, kept current."""
     durations = call_ops.call_durations(calls.ingest_calls(read_landed(spark, landing_path)))
     longest = call_ops.long_std_calls(durations).groupBy("caller").agg(F.max("seconds").alias("seconds"))
-    run_snapshots(
-        longest,
-        output_dir,
-        checkpoint_dir,
-        lambda batch: batch.select("caller", call_ops.whole_minutes("seconds").alias("minutes")),
-    )
-    return read_result(spark, output_dir, CALLER_MINUTES)
+    run_updates(longest, output_dir, checkpoint_dir)
+    latest = read_latest(spark, output_dir, ["caller"], "caller STRING, seconds BIGINT")
+    return latest.select("caller", call_ops.whole_minutes("seconds").alias("minutes"))
 
 
 def stream_total_std_callers(
     spark: SparkSession, landing_path: str, output_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Per caller, total long-distance minutes, reporting callers above one hour."""
+    """Per caller, total long-distance minutes, reporting callers above one hour.
+
+    Totals are kept for every caller, since a later negative duration can take
+    a caller back under the hour; the threshold applies when reading.
+    """
     durations = call_ops.call_durations(calls.ingest_calls(read_landed(spark, landing_path)))
     totals = call_ops.std_calls(durations).groupBy("caller").agg(F.sum("seconds").alias("seconds"))
-    run_snapshots(
-        totals,
-        output_dir,
-        checkpoint_dir,
-        lambda batch: batch.where(F.col("seconds") > call_ops.LONG_CALL_SECONDS).select(
-            "caller", call_ops.whole_minutes("seconds").alias("minutes")
-        ),
+    run_updates(totals, output_dir, checkpoint_dir)
+    latest = read_latest(spark, output_dir, ["caller"], "caller STRING, seconds BIGINT")
+    return latest.where(F.col("seconds") > call_ops.LONG_CALL_SECONDS).select(
+        "caller", call_ops.whole_minutes("seconds").alias("minutes")
     )
-    return read_result(spark, output_dir, CALLER_MINUTES)
 
 
 def stream_item_support(spark: SparkSession, landing_path: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -67,8 +62,8 @@ def stream_item_support(spark: SparkSession, landing_path: str, output_dir: str,
     supports = transactions.select(F.explode("items").alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("support")
     )
-    run_snapshots(supports, output_dir, checkpoint_dir)
-    return read_result(spark, output_dir, ITEM_SUPPORT)
+    run_updates(supports, output_dir, checkpoint_dir)
+    return read_latest(spark, output_dir, ["item"], ITEM_SUPPORT)
 
 
 def stream_frequent_items(
@@ -86,15 +81,11 @@ def stream_frequent_items(
         F.explode(F.concat("items", F.array(F.lit(None).cast("string")))).alias("item")
     )
     counts = keyed.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        total = batch.where(F.col("item").isNull()).select("support").first()
-        n = int(total["support"]) if total is not None else 0
-        threshold = min_count_for(f, n)
-        return batch.where(F.col("item").isNotNull() & (F.col("support") >= F.lit(threshold)))
-
-    run_snapshots(counts, output_dir, checkpoint_dir, finish)
-    return read_result(spark, output_dir, ITEM_SUPPORT)
+    run_updates(counts, output_dir, checkpoint_dir)
+    latest = read_latest(spark, output_dir, ["item"], ITEM_SUPPORT)
+    total = latest.where(F.col("item").isNull()).select("support").first()
+    threshold = min_count_for(f, int(total["support"]) if total is not None else 0)
+    return latest.where(F.col("item").isNotNull() & (F.col("support") >= F.lit(threshold)))
 
 
 def stream_dense_histogram(
@@ -103,8 +94,8 @@ def stream_dense_histogram(
     """The dense pixel histogram, empty bins up to the largest value seen so far."""
     values = pixels.ingest_pixels(read_landed(spark, landing_path))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("frequency"))
-    run_snapshots(counts, output_dir, checkpoint_dir, fill_bins)
-    return read_result(spark, output_dir, "value BIGINT, frequency BIGINT")
+    run_updates(counts, output_dir, checkpoint_dir)
+    return fill_bins(read_latest(spark, output_dir, ["value"], "value BIGINT, frequency BIGINT"))
 
 
 def stream_price_quantity_join(
@@ -124,12 +115,8 @@ def stream_price_quantity_join(
         F.max(F.when(is_price, F.col("value"))).alias("price"),
         F.max(F.when(is_quantity, F.col("value"))).alias("quantity"),
     )
-    run_snapshots(
-        stats,
-        output_dir,
-        checkpoint_dir,
-        lambda batch: batch.where((F.col("n_price") <= 1) & (F.col("n_quantity") <= 1)).select(
-            "item", "price", "quantity"
-        ),
+    run_updates(stats, output_dir, checkpoint_dir)
+    latest = read_latest(
+        spark, output_dir, ["item"], "item STRING, n_price BIGINT, n_quantity BIGINT, price BIGINT, quantity BIGINT"
     )
-    return read_result(spark, output_dir, "item STRING, price BIGINT, quantity BIGINT")
+    return latest.where((F.col("n_price") <= 1) & (F.col("n_quantity") <= 1)).select("item", "price", "quantity")

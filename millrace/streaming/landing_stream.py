@@ -11,19 +11,21 @@ Two sinks are used:
 
 * append-only results (typed records) go to Spark's file sink, which commits
   each batch exactly once;
-* aggregated results run in ``complete`` mode, and every micro-batch writes a
-  full snapshot folder named after its batch id. A batch replayed after a
-  crash writes an identical snapshot into a new folder, so nothing is ever
-  overwritten, and readers take the committed snapshot of the highest batch.
+* aggregated results run in ``update`` mode: every micro-batch writes only the
+  keys whose aggregate changed, as a delta folder named after its batch id.
+  The current result is, per key, the row of the highest batch. A batch
+  replayed after a crash writes an identical delta into a new folder, so
+  nothing is ever overwritten, and the write volume of a trigger follows the
+  keys it touched, not the size of the result.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.sources.landing import LANDING_SCHEMA
 from millrace.sources.sinks import is_committed, list_folder
@@ -31,7 +33,7 @@ from millrace.sources.sinks import is_committed, list_folder
 # Landed files read per micro-batch.
 FILES_PER_BATCH = 200
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d+)-[0-9a-f]+$")
+_DELTA = re.compile(r"^delta-(\d+)-[0-9a-f]+$")
 
 
 def read_landed(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -57,31 +59,17 @@ def run_append(records: DataFrame, output_dir: str, checkpoint_dir: str) -> None
     query.awaitTermination()
 
 
-def run_snapshots(
-    aggregated: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Keep an aggregated stream's full result as one snapshot folder per batch.
-
-    ``finish`` turns the complete aggregate into the published result (a
-    threshold, a gap fill); it runs on the batch, never on the stream.
-    """
+def run_updates(aggregated: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Keep an aggregated stream's changed keys as one delta folder per micro-batch."""
     output_dir = output_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The finishing step may read the batch more than once (a total, then
-        # the rows), so the aggregate is kept instead of recomputed.
-        batch.persist()
-        try:
-            result = finish(batch) if finish is not None else batch
-            result.write.parquet(f"{output_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        finally:
-            batch.unpersist()
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
+            f"{output_dir}/delta-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        )
 
     query = (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -90,24 +78,23 @@ def run_snapshots(
     query.awaitTermination()
 
 
-def latest_snapshot(spark: SparkSession, output_dir: str) -> str | None:
-    """The committed snapshot folder of the highest batch id, if any."""
-    best = None
+def committed_deltas(spark: SparkSession, output_dir: str) -> list[str]:
+    """The committed delta folders of a result, in batch order."""
+    found = []
     for name in list_folder(spark, output_dir):
-        match = _SNAPSHOT.match(name)
-        if not match:
-            continue
+        match = _DELTA.match(name)
         path = f"{output_dir.rstrip('/')}/{name}"
-        if is_committed(spark, path):
-            batch = int(match.group(1))
-            if best is None or batch > best[0]:
-                best = (batch, path)
-    return None if best is None else best[1]
+        if match and is_committed(spark, path):
+            found.append((int(match.group(1)), path))
+    return [path for _, path in sorted(found)]
 
 
-def read_result(spark: SparkSession, output_dir: str, empty_schema: str) -> DataFrame:
-    """The latest published snapshot, or an empty result before the first batch."""
-    path = latest_snapshot(spark, output_dir)
-    if path is None:
+def read_latest(spark: SparkSession, output_dir: str, key_cols: list[str], empty_schema: str) -> DataFrame:
+    """Per key, the aggregate of the highest batch that changed it."""
+    paths = committed_deltas(spark, output_dir)
+    if not paths:
         return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path)
+    deltas = spark.read.parquet(*paths)
+    values = [c for c in deltas.columns if c not in key_cols and c != "_batch"]
+    latest = deltas.groupBy(*key_cols).agg(F.max_by(F.struct(*values), "_batch").alias("_latest"))
+    return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in values])
