@@ -34,7 +34,7 @@ def stream_long_std_callers(
     """Per caller, the longest long-distance call over one hour, kept current."""
     durations = call_ops.call_durations(calls.ingest_calls(read_landed(spark, landing_path)))
     longest = call_ops.long_std_calls(durations).groupBy("caller").agg(F.max("seconds").alias("seconds"))
-    run_updates(longest, output_dir, checkpoint_dir)
+    run_updates(longest, output_dir, checkpoint_dir, ["caller"])
     latest = read_latest(spark, output_dir, ["caller"], "caller STRING, seconds BIGINT")
     return latest.select("caller", call_ops.whole_minutes("seconds").alias("minutes"))
 
@@ -49,7 +49,7 @@ def stream_total_std_callers(
     """
     durations = call_ops.call_durations(calls.ingest_calls(read_landed(spark, landing_path)))
     totals = call_ops.std_calls(durations).groupBy("caller").agg(F.sum("seconds").alias("seconds"))
-    run_updates(totals, output_dir, checkpoint_dir)
+    run_updates(totals, output_dir, checkpoint_dir, ["caller"])
     latest = read_latest(spark, output_dir, ["caller"], "caller STRING, seconds BIGINT")
     return latest.where(F.col("seconds") > call_ops.LONG_CALL_SECONDS).select(
         "caller", call_ops.whole_minutes("seconds").alias("minutes")
@@ -62,7 +62,7 @@ def stream_item_support(spark: SparkSession, landing_path: str, output_dir: str,
     supports = transactions.select(F.explode("items").alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("support")
     )
-    run_updates(supports, output_dir, checkpoint_dir)
+    run_updates(supports, output_dir, checkpoint_dir, ["item"])
     return read_latest(spark, output_dir, ["item"], ITEM_SUPPORT)
 
 
@@ -81,7 +81,7 @@ def stream_frequent_items(
         F.explode(F.concat("items", F.array(F.lit(None).cast("string")))).alias("item")
     )
     counts = keyed.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    run_updates(counts, output_dir, checkpoint_dir)
+    run_updates(counts, output_dir, checkpoint_dir, ["item"])
     latest = read_latest(spark, output_dir, ["item"], ITEM_SUPPORT)
     total = latest.where(F.col("item").isNull()).select("support").first()
     threshold = min_count_for(f, int(total["support"]) if total is not None else 0)
@@ -94,7 +94,7 @@ def stream_dense_histogram(
     """The dense pixel histogram, empty bins up to the largest value seen so far."""
     values = pixels.ingest_pixels(read_landed(spark, landing_path))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("frequency"))
-    run_updates(counts, output_dir, checkpoint_dir)
+    run_updates(counts, output_dir, checkpoint_dir, ["value"])
     return fill_bins(read_latest(spark, output_dir, ["value"], "value BIGINT, frequency BIGINT"))
 
 
@@ -115,7 +115,7 @@ def stream_price_quantity_join(
         F.max(F.when(is_price, F.col("value"))).alias("price"),
         F.max(F.when(is_quantity, F.col("value"))).alias("quantity"),
     )
-    run_updates(stats, output_dir, checkpoint_dir)
+    run_updates(stats, output_dir, checkpoint_dir, ["item"])
     latest = read_latest(
         spark, output_dir, ["item"], "item STRING, n_price BIGINT, n_quantity BIGINT, price BIGINT, quantity BIGINT"
     )

@@ -34,6 +34,7 @@ from millrace.sources.sinks import is_committed, list_folder
 FILES_PER_BATCH = 200
 
 _DELTA = re.compile(r"^delta-(\d+)-[0-9a-f]+$")
+_BASE = re.compile(r"^base-(\d+)-[0-9a-f]+$")
 
 
 def read_landed(spark: SparkSession, landing_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -59,8 +60,12 @@ def run_append(records: DataFrame, output_dir: str, checkpoint_dir: str) -> None
     query.awaitTermination()
 
 
-def run_updates(aggregated: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Keep an aggregated stream's changed keys as one delta folder per micro-batch."""
+def run_updates(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, key_cols: list[str]) -> None:
+    """Keep an aggregated stream's changed keys as one delta folder per micro-batch.
+
+    After the batches available now are processed, the deltas are folded into
+    a new base once enough have piled up.
+    """
     output_dir = output_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -76,25 +81,60 @@ def run_updates(aggregated: DataFrame, output_dir: str, checkpoint_dir: str) ->
         .start()
     )
     query.awaitTermination()
+    compact_deltas(aggregated.sparkSession, output_dir, key_cols)
 
 
-def committed_deltas(spark: SparkSession, output_dir: str) -> list[str]:
-    """The committed delta folders of a result, in batch order."""
+def _committed(spark: SparkSession, output_dir: str, pattern: re.Pattern) -> list[tuple[int, str]]:
     found = []
     for name in list_folder(spark, output_dir):
-        match = _DELTA.match(name)
+        match = pattern.match(name)
         path = f"{output_dir.rstrip('/')}/{name}"
         if match and is_committed(spark, path):
             found.append((int(match.group(1)), path))
-    return [path for _, path in sorted(found)]
+    return sorted(found)
+
+
+def committed_deltas(spark: SparkSession, output_dir: str) -> list[str]:
+    """The committed delta folders of a result, in batch order."""
+    return [path for _, path in _committed(spark, output_dir, _DELTA)]
+
+
+def _live_parts(spark: SparkSession, output_dir: str) -> tuple[int, list[str]]:
+    """The newest committed base (if any) and the deltas written after it."""
+    bases = _committed(spark, output_dir, _BASE)
+    since, parts = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
+    parts += [path for batch, path in _committed(spark, output_dir, _DELTA) if batch > since]
+    return since, parts
+
+
+def _latest(deltas: DataFrame, key_cols: list[str]) -> DataFrame:
+    values = [c for c in deltas.columns if c not in key_cols and c != "_batch"]
+    latest = deltas.groupBy(*key_cols).agg(
+        F.max_by(F.struct(*values), "_batch").alias("_latest"), F.max("_batch").alias("_batch")
+    )
+    return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in values], "_batch")
 
 
 def read_latest(spark: SparkSession, output_dir: str, key_cols: list[str], empty_schema: str) -> DataFrame:
     """Per key, the aggregate of the highest batch that changed it."""
-    paths = committed_deltas(spark, output_dir)
-    if not paths:
+    _, parts = _live_parts(spark, output_dir)
+    if not parts:
         return spark.createDataFrame([], empty_schema)
-    deltas = spark.read.parquet(*paths)
-    values = [c for c in deltas.columns if c not in key_cols and c != "_batch"]
-    latest = deltas.groupBy(*key_cols).agg(F.max_by(F.struct(*values), "_batch").alias("_latest"))
-    return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return _latest(spark.read.parquet(*parts), key_cols).drop("_batch")
+
+
+def compact_deltas(spark: SparkSession, output_dir: str, key_cols: list[str], min_deltas: int = 64) -> str | None:
+    """Fold the deltas written since the newest base into a new base folder.
+
+    Runs only when at least ``min_deltas`` deltas have piled up. Readers then
+    start from the new base; older folders stay where they are.
+    """
+    since, parts = _live_parts(spark, output_dir)
+    newer = len(parts) - (1 if since >= 0 else 0)
+    if newer < min_deltas:
+        return None
+    folded = _latest(spark.read.parquet(*parts), key_cols)
+    top = int(folded.agg(F.max("_batch")).first()[0])
+    path = f"{output_dir.rstrip('/')}/base-{top:012d}-{uuid.uuid4().hex[:8]}"
+    folded.write.parquet(path)
+    return path

@@ -59,3 +59,20 @@ def test_streams_survive_a_restart(spark, scratch_dir):
     _land(spark, food, "b", ["FoodQuantity Pizza 5", "FoodPrice Soup 4"], "2025-06-02 00:00:00")
     shown = {r["item"]: (r["price"], r["quantity"]) for r in jobs.stream_price_quantity_join(spark, f"{food}/*", out_join, ck_join).collect()}
     assert shown == {"Pizza": (12, 5)}
+
+
+def test_compacted_deltas_read_the_same(spark, scratch_dir):
+    from millrace.streaming.landing_stream import compact_deltas, read_latest
+
+    landing = os.path.join(scratch_dir, "landing")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    _land(spark, landing, "a", ["t1\tmilk bread"], "2025-06-01 00:00:00")
+    jobs.stream_item_support(spark, f"{landing}/*", out, ck)
+    _land(spark, landing, "b", ["t1\tmilk eggs"], "2025-06-02 00:00:00")
+    before = {r["item"]: r["support"] for r in jobs.stream_item_support(spark, f"{landing}/*", out, ck).collect()}
+    assert compact_deltas(spark, out, ["item"], min_deltas=1) is not None
+    after = {r["item"]: r["support"] for r in read_latest(spark, out, ["item"], "item STRING, support BIGINT").collect()}
+    assert after == before == {"milk": 2, "bread": 1, "eggs": 1}
+    _land(spark, landing, "c", ["t1\teggs"], "2025-06-03 00:00:00")
+    final = {r["item"]: r["support"] for r in jobs.stream_item_support(spark, f"{landing}/*", out, ck).collect()}
+    assert final == {"milk": 2, "bread": 1, "eggs": 2}
