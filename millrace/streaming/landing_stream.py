@@ -94,11 +94,6 @@ def _committed(spark: SparkSession, output_dir: str, pattern: re.Pattern) -> lis
     return sorted(found)
 
 
-def committed_deltas(spark: SparkSession, output_dir: str) -> list[str]:
-    """The committed delta folders of a result, in batch order."""
-    return [path for _, path in _committed(spark, output_dir, _DELTA)]
-
-
 def _live_parts(spark: SparkSession, output_dir: str) -> tuple[int, list[str]]:
     """The newest committed base (if any) and the deltas written after it."""
     bases = _committed(spark, output_dir, _BASE)

@@ -132,6 +132,8 @@ def test_mining_report_and_candidates(spark):
     assert report == {1: (4, 3), 2: (3, 2)}
     candidates = {tuple(r["items"]): (r["support"], r["is_frequent"]) for r in run.candidates().collect()}
     assert candidates == {("a", "b"): (3, True), ("a", "c"): (3, True), ("b", "c"): (1, False)}
+    totals = mining.run_totals(spark, run).first()
+    assert (totals["n_levels"], totals["n_itemsets"], totals["n_candidates"]) == (2, 5, 7)
 
 
 def test_generate_candidates_prunes(spark):
