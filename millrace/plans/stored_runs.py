@@ -42,29 +42,43 @@ def support_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_set.where(F.col("n_values") >= 2)
 
 
+class SupportConflictError(ValueError):
+    """A stored run holds an itemset with two different supports."""
+
+
+def _write_runs(merged: DataFrame, output_dir: str) -> None:
+    lines = merged.select(
+        "run", F.concat_ws("\t", F.array_join("items", " "), F.col("support").cast("string")).alias("value")
+    )
+    lines.repartition("run").write.partitionBy("run").text(output_dir)
+
+
 def union_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's final list of frequent itemsets: distinct (run, items, support).
 
-    With an output folder, one merged ``item item<TAB>support`` file set is
-    written per run (a folder per run value); the write fails with an error
-    when any run has an itemset with two different supports.
+    With an output folder, every run without support conflicts is written as
+    one merged ``item item<TAB>support`` file (a folder per run); then, if any
+    run has an itemset with two different supports, the call fails naming
+    those runs, whose merge is not written.
     """
     rows = ingest_itemsets(spark, tables_dir)
     merged = rows.select("run", "items", "size", "support").distinct()
     if output_dir is not None:
-        conflicts = support_conflicts(spark, tables_dir)
-        guarded = merged.join(conflicts.select("run", F.lit(True).alias("_conflict")).distinct(), "run", "left")
-        checked = guarded.select(
-            "run",
-            "items",
-            F.when(
-                F.col("_conflict"),
-                F.raise_error(F.concat(F.lit("conflicting supports in run "), F.col("run"))),
-            ).otherwise(F.col("support")).alias("support"),
-        )
-        checked.select(
-            "run", F.concat_ws("\t", F.array_join("items", " "), F.col("support").cast("string")).alias("value")
-        ).write.partitionBy("run").text(output_dir)
+        conflicted = [r["run"] for r in support_conflicts(spark, tables_dir).select("run").distinct().collect()]
+        _write_runs(merged.where(~F.col("run").isin(conflicted)), output_dir)
+        if conflicted:
+            raise SupportConflictError(f"conflicting supports in runs {sorted(conflicted)}; their merge is not written")
+    return merged
+
+
+def merge_run_levels(spark: SparkSession, tables_dir: str, run: str, output_dir: str) -> DataFrame:
+    """Merge the stored levels of one run into one file, failing first on a conflict."""
+    rows = ingest_itemsets(spark, tables_dir).where(F.col("run") == run)
+    merged = rows.select("run", "items", "size", "support").distinct()
+    conflicts = merged.groupBy("items").agg(F.count_distinct("support").alias("n")).where(F.col("n") > 1)
+    if conflicts.limit(1).count() > 0:
+        raise SupportConflictError(f"conflicting supports in run {run}; its merge is not written")
+    _write_runs(merged, output_dir)
     return merged
 
 

@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import landing_rows, tables_root
 
 from millrace.operators import itemsets as ops
@@ -75,13 +76,22 @@ def test_missing_candidate_file_fails(spark, scratch_dir):
 
 
 def test_union_levels_write_stops_on_conflicting_supports(spark, scratch_dir):
-    # One run stores 'a b' twice with different supports; the other is clean.
-    df = landing_rows(spark, ["a b\t5", "a\t9"], file_path="mined/run1/frequent_itemsets_2/part-00000")
-    df = df.unionByName(landing_rows(spark, ["b a\t6"], file_path="mined/run1/frequent_itemsets_2/part-00001"))
+    # Run r1 stores 'a b' twice with different supports; run r2 is clean.
+    df = landing_rows(spark, ["a b\t5", "a\t9"], file_path="mined/r1/frequent_itemsets_2/part-00000")
+    df = df.unionByName(landing_rows(spark, ["b a\t6"], file_path="mined/r1/frequent_itemsets_2/part-00001"))
+    df = df.unionByName(landing_rows(spark, ["c\t4", "c d\t3"], file_path="mined/r2/frequent_itemsets_1/part-00000"))
+    df = df.withColumn("record_id", F.monotonically_increasing_id())
     folder = os.path.join(scratch_dir, "tables")
     df.write.parquet(os.path.join(folder, "level_lines.parquet"))
-    with pytest.raises(Exception, match="conflicting supports"):
-        stored_runs.union_levels(spark, folder, output_dir=os.path.join(scratch_dir, "merged"))
+    merged = os.path.join(scratch_dir, "merged")
+    with pytest.raises(stored_runs.SupportConflictError, match="r1"):
+        stored_runs.union_levels(spark, folder, output_dir=merged)
+    assert sorted(name for name in os.listdir(merged) if name.startswith("run=")) == ["run=r2"]
+    assert sorted(_text(os.path.join(merged, "run=r2"))) == ["c d\t3", "c\t4"]
+    with pytest.raises(stored_runs.SupportConflictError):
+        stored_runs.merge_run_levels(spark, folder, "r1", os.path.join(scratch_dir, "r1"))
+    stored_runs.merge_run_levels(spark, folder, "r2", os.path.join(scratch_dir, "r2"))
+    assert sorted(_text(os.path.join(scratch_dir, "r2", "run=r2"))) == ["c d\t3", "c\t4"]
 
 
 def test_compacted_folders_are_numbered_in_file_order(spark, scratch_dir):
