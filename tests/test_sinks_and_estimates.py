@@ -87,11 +87,11 @@ def test_union_levels_write_stops_on_conflicting_supports(spark, scratch_dir):
     with pytest.raises(stored_runs.SupportConflictError, match="r1"):
         stored_runs.union_levels(spark, folder, output_dir=merged)
     assert sorted(name for name in os.listdir(merged) if name.startswith("run=")) == ["run=r2"]
-    assert sorted(_text(os.path.join(merged, "run=r2"))) == ["c d\t3", "c\t4"]
+    assert sorted(_text(os.path.join(merged, "run=r2"))) == sorted(["c d\t3", "c\t4"])
     with pytest.raises(stored_runs.SupportConflictError):
         stored_runs.merge_run_levels(spark, folder, "r1", os.path.join(scratch_dir, "r1"))
     stored_runs.merge_run_levels(spark, folder, "r2", os.path.join(scratch_dir, "r2"))
-    assert sorted(_text(os.path.join(scratch_dir, "r2", "run=r2"))) == ["c d\t3", "c\t4"]
+    assert sorted(_text(os.path.join(scratch_dir, "r2", "run=r2"))) == sorted(["c d\t3", "c\t4"])
 
 
 def test_compacted_folders_are_numbered_in_file_order(spark, scratch_dir):
