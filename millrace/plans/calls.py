@@ -83,6 +83,26 @@ def call_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def call_centre_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per caller and the hour its calls started: calls placed, long-distance calls,
+    and their summed long-distance time in whole minutes, to spot overloaded lines
+    such as a call centre.
+
+    Every valid row counts, repeats included. The hot caller's rows are
+    combined map-side before the shuffle.
+    """
+    durations = ops.call_durations(ingest_calls(spark, tables_dir))
+    hour = F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("hour")
+    per_hour = durations.groupBy("caller", hour).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if("is_std").alias("n_std_calls"),
+        F.coalesce(F.sum(F.when(F.col("is_std"), F.col("seconds"))), F.lit(0)).alias("_std_seconds"),
+    )
+    return per_hour.select(
+        "caller", "hour", "n_calls", "n_std_calls", ops.whole_minutes("_std_seconds").alias("std_minutes")
+    )
+
+
 # A call is late when its file landed more than this many seconds after it ended.
 LATE_ARRIVAL_SECONDS = 2 * 3600
 
@@ -227,3 +247,11 @@ SELECT file_path, max(landed_at) AS landed_at, count(*) AS n_calls,
 FROM lags GROUP BY file_path
 """
 )
+
+CALL_CENTRE_LOAD_SQL = (
+    _DURATIONS_SQL
+    + """SELECT caller, date_trunc('hour', start_ts) AS hour, count(*) AS n_calls,
+       count(*) FILTER (WHERE is_std) AS n_std_calls,
+       CAST(coalesce(sum(seconds) FILTER (WHERE is_std), 0) // 60 AS BIGINT) AS std_minutes
+FROM durations GROUP BY caller, date_trunc('hour', start_ts)"""
+)

@@ -23,6 +23,7 @@ CASES = [
     (calls.call_minutes_histogram, calls.CALL_MINUTES_HISTOGRAM_SQL),
     (calls.call_file_quality, calls.CALL_FILE_QUALITY_SQL),
     (calls.late_call_arrivals, calls.LATE_CALL_ARRIVALS_SQL),
+    (calls.call_centre_load, calls.CALL_CENTRE_LOAD_SQL),
     (stored_runs.ingest_itemsets, stored_runs.INGEST_ITEMSETS_SQL),
     (stored_runs.support_conflicts, stored_runs.SUPPORT_CONFLICTS_SQL),
     (stored_runs.union_levels, stored_runs.UNION_LEVELS_SQL),
