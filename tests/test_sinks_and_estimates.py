@@ -167,3 +167,26 @@ def test_mined_levels_as_text_read_back(spark, scratch_dir):
     read_back = ingest_itemsets(scan_lines(spark, levels, root=os.path.join(scratch_dir)))
     assert sorted((tuple(r["items"]), r["support"]) for r in read_back.collect()) == expected
     assert {r["run"] for r in read_back.collect()} == {"run1"}
+
+
+def test_quarantine_tables_hold_exactly_the_rejected_lines(spark, scratch_dir):
+    for job in (calls.reject_call_lines, food.reject_tagged_lines, baskets.reject_basket_lines):
+        out = os.path.join(scratch_dir, job.__name__)
+        rejected = job(spark, _tables(), quarantine_dir=out)
+        stored = spark.read.parquet(out)
+        assert stored.columns == ["record_id", "file_path", "line_no", "line"]
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rejected.collect()), key=str)
+
+
+def test_candidates_are_written_per_run_and_size(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "candidates")
+    result = stored_runs.generate_candidates(spark, _tables(), output_dir=out)
+    expected = {}
+    for r in result.collect():
+        expected.setdefault((r["run"], r["size"]), set()).add(" ".join(r["items"]))
+    written = {}
+    for folder in glob.glob(os.path.join(out, "run=*", "size=*")):
+        run = os.path.basename(os.path.dirname(folder))[len("run="):]
+        size = int(os.path.basename(folder)[len("size="):])
+        written[(run, size)] = set(_text(folder))
+    assert written == expected
