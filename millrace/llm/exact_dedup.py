@@ -23,9 +23,14 @@ BLOCK_CHARS = 4096
 
 
 def _names(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Consecutive-order integer names for the key values that occur more than once."""
+    """Integer names for the key values that occur more than once.
+
+    Values are dealt out by hash and sorted within each partition, so their
+    numbers are the same on every run and no sample of blocks goes to the driver.
+    """
     repeated = parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    return stored(repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("name")), "block-names")
+    in_order = repeated.sortWithinPartitions(*keys)
+    return stored(in_order.select(*keys, F.monotonically_increasing_id().alias("name")), "block-names")
 
 
 def _named_rows(parts: DataFrame, names: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
