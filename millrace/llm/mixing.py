@@ -21,6 +21,7 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 SEED = 7
+FILL_ROUNDS = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, most_copies: float = MOST_COPIES) -> DataFrame:
@@ -53,10 +54,21 @@ def _unit_random(seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / F.lit(float(1 << 52))
 
 
-def _filled(rows: DataFrame, room: str) -> DataFrame:
-    """``rows`` with ``fits``: taken in rank order while their words stay within the group's ``room``."""
-    ranked = Window.partitionBy("group").orderBy("rank", "doc_id", "size")
-    return rows.withColumn("fits", F.sum("size").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)) <= F.col(room))
+def _fill(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``fits``: taken in rank order while their words stay within the group's ``room``.
+
+    What is too long for the gap that is left is passed over, and the gap is
+    offered to the documents after it, ``FILL_ROUNDS`` times in all.
+    """
+    group = Window.partitionBy("group")
+    ranked = group.orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("fits", F.lit(False)).withColumn("gap", F.col("room"))
+    for _ in range(FILL_ROUNDS):
+        short = ~F.col("fits") & (F.col("size") <= F.col("gap"))
+        within = F.sum(F.when(short, F.col("size")).otherwise(0)).over(ranked) <= F.col("gap")
+        rows = rows.withColumn("fits", F.col("fits") | (short & within))
+        rows = rows.withColumn("gap", F.col("room") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(group))
+    return rows
 
 
 def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -66,8 +78,7 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     Every document gets its whole part; of each group, documents are added in
     Pareto order until the words of the fractional parts are used up. Ranks are
     counted in bins first, so only the one bin of a group in which its sample
-    ends is sorted. Its remaining gap is offered once more to the documents of
-    that bin that still fit. Groups may be null.
+    ends is sorted. Groups may be null.
     """
     odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("p")) / F.col("p")
     drawn = (
@@ -93,12 +104,7 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     placed = binned.join(bins, same_group & (F.col("bin") == F.col("_bin")), "left").drop("_group", "_bin", "bins", "sample_words")
     ends_here = F.coalesce((F.col("room") > 0) & (F.col("room") < F.col("bin_words")), F.lit(False))
     inside = placed.where(~ends_here).withColumn("copies", F.col("certain") + F.coalesce(F.col("room") > 0, F.lit(False)).cast("long"))
-    first = _filled(placed.where(ends_here), "room")
-    used = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(Window.partitionBy("group"))
-    first = first.withColumn("gap", F.col("room") - used)
-    small = ~F.col("fits") & (F.col("size") <= F.col("gap"))
-    second = _filled(first.where(small), "gap")
-    last = first.where(~small).unionByName(second).withColumn("copies", F.col("certain") + F.col("fits").cast("long"))
+    last = _fill(placed.where(ends_here)).withColumn("copies", F.col("certain") + F.col("fits").cast("long"))
     columns = [*rows.columns, "copies"]
     return inside.select(columns).unionByName(last.select(columns))
 
