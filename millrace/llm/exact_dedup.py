@@ -14,7 +14,7 @@ that still agree with another text everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import read_documents, stored, text_or_empty
@@ -96,12 +96,12 @@ def duplicate_report(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with one row of each distinct text, all columns unchanged."""
-    kept = duplicate_report(docs, block_chars).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(text_or_empty(), 256)
-    rows = docs.withColumn("_text_digest", digest).join(
-        kept, F.col("_text_digest").eqNullSafe(F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"
-    )
-    return rows.dropDuplicates(["_text_digest"]).drop("_text_digest")
+    def key(digest: Column) -> Column:
+        return F.concat_ws(":", digest, F.col("doc_id").cast("string"))
+
+    kept = duplicate_report(docs, block_chars).where("kept").select(key(F.col("text_sha256")).alias("_key"))
+    rows = docs.withColumn("_key", key(F.sha2(text_or_empty(), 256)))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,12 +123,9 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     return fit(held, [lang for lang, _ in rows])
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the text alone.
-
-    A text that is null or has no letter is ``und`` with score 0.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _language_column(spark: SparkSession, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` of the column ``text``, as one struct."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def language(texts: pd.Series) -> pd.DataFrame:
@@ -142,7 +139,16 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores[rows] = found.max(axis=1).clip(0, 1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("_found", language("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+    return language("text")
+
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score`` (0 to 1) for every row of ``docs``, from the text alone.
+
+    A text that is null or has no letter is ``und`` with score 0.
+    """
+    found = docs.select("doc_id", _language_column(docs.sparkSession, model).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -158,12 +164,13 @@ def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFr
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict(docs.select(*docs.columns), model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(*docs.columns)
+    found = docs.withColumn("_language", _language_column(docs.sparkSession, model))
+    told = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)
+    return found.where(told).drop("_language")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of the ``documents`` table is held out of training."""
     docs = read_documents(spark, tables_dir)
     model = train(docs.where(~is_held_out()))
-    return predict(docs.select("doc_id", "text"), model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return predict(docs, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
@@ -52,14 +52,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > last, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed 64-bit integer) for every row of ``docs``."""
+def fingerprint_column(shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of the column ``text``, as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", of_texts("text").alias("fingerprint"))
+    return of_texts("text")
 
 
 def _links_in_lists(max_bits: int):
@@ -108,30 +108,41 @@ def fingerprint_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return shared.select("free", "members").mapInPandas(_links_in_lists(max_bits), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row: the smallest id reachable over near fingerprints.
+def fingerprint_components(hashed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fingerprint, component_id`` for ``hashed (doc_id, fingerprint)``: the smallest id reachable over near fingerprints.
 
-    Documents link when their fingerprints differ in at most ``max_bits`` bits.
     Equal fingerprints are handled as one, so a large group of copies costs one
-    entry in the index. Null ids never become a component id unless a group has no other.
+    entry in the index. The id is null only if no document reached has one.
     """
-    hashed = stored(fingerprints(docs, shingle_words), "fingerprints")
     classes = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(fingerprint_links(classes, max_bits))
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint-components")
-    return hashed.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return stored(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint-components")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+
+    Documents link when their fingerprints differ in at most ``max_bits`` bits;
+    a component is named by the smallest id in it.
+    """
+    hashed = stored(docs.select("doc_id", fingerprint_column(shingle_words).alias("fingerprint")), "fingerprints")
+    return hashed.join(fingerprint_components(hashed, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, null ids last.
 
-    Rows that share the group's smallest id count as one document; the first stays.
+    Of rows that share that id, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_fingerprint", fingerprint_column(shingle_words))
+    rows = stored(numbered, "fingerprinted-documents")
+    hashed = rows.select("doc_id", F.col("_fingerprint").alias("fingerprint"), "_row")
+    placed = hashed.join(fingerprint_components(hashed, max_bits), "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = placed.groupBy("root").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row", "_fingerprint")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
