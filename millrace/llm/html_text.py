@@ -63,6 +63,10 @@ class _Blocks(HTMLParser):
         self.count = 0
         self.new_block = True
 
+    def updatepos(self, i, j):
+        """Skip the count of lines, which nothing here asks for."""
+        return j
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.new_block = True
@@ -74,15 +78,18 @@ class _Blocks(HTMLParser):
             self._close("p", CONTAINERS)
         elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag, CONTAINERS | {"ul", "ol", "dl", "table"} - {tag})
-        known = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
-        marks = " ".join(known.get(name, "") for name in ("class", "id", "role")).lower()
-        skipped = self.open[-1][2] if self.open else False
-        above = self.open[-1][1] if self.open else ""
-        classes = ".".join(sorted(re.sub(r"\d+", "", known.get("class", "")).split()))
-        path = f"{above}/{tag}.{classes}" if classes else f"{above}/{tag}"
-        within_article = any(opened == "article" for opened, _, _ in self.open)
-        furniture = tag in SKIPPED and not (tag == "header" and within_article) or "hidden" in known or tag not in ("html", "body", "main") and bool(FURNITURE.search(marks))
-        self.open.append((tag, path, skipped or furniture))
+        _, path, skipped = self.open[-1] if self.open else ("", "", False)
+        path = f"{path}/{tag}"
+        if tag in SKIPPED and not (tag == "header" and any(opened == "article" for opened, _, _ in self.open)):
+            skipped = True
+        if attrs and not skipped:
+            known = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
+            if known:
+                marks = " ".join(known.get(name, "") for name in ("class", "id", "role")).lower()
+                skipped = "hidden" in known or tag not in ("html", "body", "main") and bool(FURNITURE.search(marks))
+                if classes := ".".join(sorted(re.sub(r"\d+", "", known.get("class", "")).split())):
+                    path = f"{path}.{classes}"
+        self.open.append((tag, path, skipped))
         if tag in CONTAINERS:
             self.count += 1
             self.containers.append((len(self.open), self.count, path))
