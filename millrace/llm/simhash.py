@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.tables import read_documents, stored
+from millrace.llm.tables import read_documents, stored, text_or_empty
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -136,13 +136,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     Of rows that share that id, one stays.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_fingerprint", fingerprint_column(shingle_words))
-    rows = stored(numbered, "fingerprinted-documents")
-    hashed = rows.select("doc_id", F.col("_fingerprint").alias("fingerprint"), "_row")
+    key = F.concat_ws(":", F.sha2(text_or_empty(), 256), F.col("doc_id").cast("string"))
+    hashed = stored(docs.select("doc_id", fingerprint_column(shingle_words).alias("fingerprint"), key.alias("_key")), "fingerprints")
     placed = hashed.join(fingerprint_components(hashed, max_bits), "fingerprint")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = placed.groupBy("root").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row", "_fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = placed.groupBy("root").agg(first.alias("first")).select("first._key")
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
