@@ -25,9 +25,14 @@ def whole_minutes(seconds_col: str):
     return F.expr(f"CAST({seconds_col} div 60 AS BIGINT)")
 
 
+def seconds_between(start: str, end: str):
+    """Whole seconds from one zone-less time to another, whatever the session's time zone."""
+    return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS BIGINT)")
+
+
 def call_durations(calls: DataFrame) -> DataFrame:
     """Every call with its duration in seconds and whole minutes (may be <= 0)."""
-    seconds = F.expr("timestampdiff(SECOND, start_ts, end_ts)").cast("bigint")
+    seconds = seconds_between("start_ts", "end_ts")
     return calls.select("record_id", "caller", "callee", "start_ts", "is_std", seconds.alias("seconds")).withColumn(
         "minutes", whole_minutes("seconds")
     )

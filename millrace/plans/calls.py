@@ -9,8 +9,6 @@ are partial-plus-final aggregates.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +90,7 @@ def call_centre_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     combined map-side before the shuffle.
     """
     durations = ops.call_durations(ingest_calls(spark, tables_dir))
-    hour = F.date_trunc("hour", "start_ts").cast("timestamp_ntz").alias("hour")
+    hour = F.expr("start_ts - make_dt_interval(0, 0, minute(start_ts), second(start_ts))").alias("hour")
     per_hour = durations.groupBy("caller", hour).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_if("is_std").alias("n_std_calls"),
@@ -115,7 +113,7 @@ def late_call_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ended. Calls ending after their file landed count with a negative lag.
     """
     parsed = src.parse_call_lines(_lines(spark, tables_dir)).where("valid")
-    lag = F.expr("timestampdiff(SECOND, end_ts, landed_at)")
+    lag = ops.seconds_between("end_ts", "landed_at")
     per_file = parsed.groupBy("file_path").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_calls"),
@@ -127,6 +125,13 @@ def late_call_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Columns of the curated call table. Naming them lets a table without any record be read.
+CALL_TABLE_SCHEMA = (
+    "record_id BIGINT, file_path STRING, line_no INT, caller STRING, callee STRING, "
+    "start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, is_std BOOLEAN, landed_date DATE"
+)
+
+
 def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str) -> None:
     """Merge the valid records of one landed batch into a curated table keyed by record_id.
 
@@ -145,7 +150,8 @@ def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str
     if is_committed(spark, table_dir):
         dates = [r["d"] for r in batch_lines.select(F.to_date("landed_at").alias("d")).distinct().collect()]
         held = (
-            spark.read.parquet(table_dir)
+            spark.read.schema(CALL_TABLE_SCHEMA)
+            .parquet(table_dir)
             .where(F.col("landed_date").isin(dates))
             .select("landed_date", "record_id")
         )
@@ -154,29 +160,18 @@ def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str
 
 
 def upsert_call_records(
-    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_days: int = 7
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None
 ) -> DataFrame:
-    """Build the curated call table by merging landed files batch by batch.
+    """Merge all landed call lines into the curated call table, in one pass.
 
-    Files are merged in landing order, ``batch_days`` days of landings per
-    batch, into ``table_dir`` (a fresh folder under the work root by default).
-    Returns the curated table.
+    ``table_dir`` is a fresh folder under the work root by default. Files that
+    land later are merged with :func:`merge_call_batch`. Returns the table.
     """
-    if batch_days < 1:
-        raise ValueError(f"batch_days must be at least 1, got {batch_days!r}")
     target = table_dir or new_work_folder(spark, "curated_calls")
-    lines = _lines(spark, tables_dir)
-    bounds = lines.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    if bounds["lo"] is not None:
-        start, end = bounds["lo"], bounds["hi"]
-        step = timedelta(days=batch_days)
-        while start <= end:
-            window = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + step))
-            merge_call_batch(spark, lines.where(window), target)
-            start += step
+    merge_call_batch(spark, _lines(spark, tables_dir), target)
     if not is_committed(spark, target):
-        return spark.createDataFrame([], ingest_calls(spark, tables_dir).schema)
-    return spark.read.parquet(target).select(*src.CALL_RECORD_COLUMNS)
+        return spark.createDataFrame([], CALL_TABLE_SCHEMA).select(*src.CALL_RECORD_COLUMNS)
+    return spark.read.schema(CALL_TABLE_SCHEMA).parquet(target).select(*src.CALL_RECORD_COLUMNS)
 
 
 # Reference queries in DuckDB SQL over ``call_lines``.

@@ -48,9 +48,10 @@ class SupportConflictError(ValueError):
 
 def _write_runs(merged: DataFrame, output_dir: str) -> None:
     lines = merged.select(
-        "run", F.concat_ws("\t", F.array_join("items", " "), F.col("support").cast("string")).alias("value")
+        "run", "size", "items", F.concat_ws("\t", F.array_join("items", " "), F.col("support").cast("string")).alias("value")
     )
-    lines.repartition("run").write.partitionBy("run").text(output_dir)
+    by_size = lines.repartition("run").sortWithinPartitions("run", "size", "items")
+    by_size.select("run", "value").write.partitionBy("run").text(output_dir)
 
 
 def union_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,10 @@ from millrace.sources.sinks import is_committed, list_folder
 # Landed files read per micro-batch.
 FILES_PER_BATCH = 200
 
+# Restored and backfilled files keep old times; a stream must read them however
+# far they lie behind the newest file it has seen.
+NEVER_TOO_OLD = "36500d"
+
 _DELTA = re.compile(r"^delta-(\d+)-[0-9a-f]+$")
 _BASE = re.compile(r"^base-(\d+)-[0-9a-f]+$")
 
@@ -43,6 +47,7 @@ def read_landed(spark: SparkSession, landing_path: str, files_per_batch: int = F
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", NEVER_TOO_OLD)
         .parquet(landing_path)
     )
 

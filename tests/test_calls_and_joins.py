@@ -49,10 +49,10 @@ def _tagged(spark, lines):
 
 def test_unique_key_join(spark):
     lines = [
-        "FoodQuantity Bread 20",  # quantity before price: no swap
-        "FoodPrice Bread 3",
-        "FoodPrice Steak 22",
-        "FoodQuantity Salad 7",
+        "FoodQuantity Oat_Bar 46",  # quantity before price: no swap
+        "FoodPrice Oat_Bar 11",
+        "FoodPrice Rye_Roll 37",
+        "FoodQuantity Plum_Tart 52",
         "FoodPrice Soup -1",  # -1 is a value
         "FoodQuantity Soup 4",
         "FoodPrice Pie 5",  # two prices: dropped
@@ -62,7 +62,7 @@ def test_unique_key_join(spark):
     ]
     tagged = _tagged(spark, lines)
     rows = {r["item"]: (r["price"], r["quantity"]) for r in joins.unique_key_join(tagged).collect()}
-    assert rows == {"Bread": (3, 20), "Steak": (22, None), "Salad": (None, 7), "Soup": (-1, 4), "pie": (2, None)}
+    assert rows == {"Oat_Bar": (11, 46), "Rye_Roll": (37, None), "Plum_Tart": (None, 52), "Soup": (-1, 4), "pie": (2, None)}
     dups = [(r["item"], r["n_price"], r["n_quantity"]) for r in joins.duplicate_keys(tagged).collect()]
     assert dups == [("Pie", 2, 1)]
 
@@ -120,3 +120,23 @@ def test_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert seconds == {"f": 7200, "g": 7200}
+
+
+def test_durations_in_an_hour_that_the_session_zone_skips(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = ["a|x|2025-03-09 02:30:00|2025-03-09 03:45:00|1", "b|x|2025-03-09 01:15:00|2025-03-09 02:30:00|1"]
+        rows = _calls(spark, lines).collect()
+        assert {r["caller"]: r["seconds"] for r in rows} == {"a": 4500, "b": 4500}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_curated_table_without_a_valid_call_is_empty_and_can_grow(spark, scratch_dir):
+    table = f"{scratch_dir}/curated"
+    from millrace.plans import calls as call_jobs
+
+    call_jobs.merge_call_batch(spark, landing_rows(spark, ["junk"]), table)
+    call_jobs.merge_call_batch(spark, landing_rows(spark, ["a|x|2025-06-03 11:00:00|2025-06-03 11:20:00|0"]), table)
+    assert [r["caller"] for r in spark.read.parquet(table).collect()] == ["a"]

@@ -51,14 +51,19 @@ def test_streams_survive_a_restart(spark, scratch_dir):
     # A restart with nothing new keeps the result unchanged.
     again = {r["item"]: r["support"] for r in jobs.stream_item_support(spark, f"{landing}/*", out_items, ck_items).collect()}
     assert again == second
+    # A restored file keeps its old time and still counts, once.
+    _land(spark, landing, "c", ["t1\teggs"], "2025-04-25 00:00:00")
+    for _ in range(2):
+        late = {r["item"]: r["support"] for r in jobs.stream_item_support(spark, f"{landing}/*", out_items, ck_items).collect()}
+        assert late == {"milk": 2, "bread": 2, "eggs": 2}
 
     food = os.path.join(scratch_dir, "food")
-    _land(spark, food, "a", ["FoodPrice Pizza 12", "FoodPrice Soup 3"], "2025-06-01 00:00:00")
+    _land(spark, food, "a", ["FoodPrice Lentil_Stew 31", "FoodPrice Soup 3"], "2025-06-01 00:00:00")
     shown = {r["item"]: (r["price"], r["quantity"]) for r in jobs.stream_price_quantity_join(spark, f"{food}/*", out_join, ck_join).collect()}
-    assert shown == {"Pizza": (12, None), "Soup": (3, None)}
-    _land(spark, food, "b", ["FoodQuantity Pizza 5", "FoodPrice Soup 4"], "2025-06-02 00:00:00")
+    assert shown == {"Lentil_Stew": (31, None), "Soup": (3, None)}
+    _land(spark, food, "b", ["FoodQuantity Lentil_Stew 64", "FoodPrice Soup 4"], "2025-06-02 00:00:00")
     shown = {r["item"]: (r["price"], r["quantity"]) for r in jobs.stream_price_quantity_join(spark, f"{food}/*", out_join, ck_join).collect()}
-    assert shown == {"Pizza": (12, 5)}
+    assert shown == {"Lentil_Stew": (31, 64)}
 
 
 def test_compacted_deltas_read_the_same(spark, scratch_dir):
