@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,6 +14,9 @@ from tokenizers import Tokenizer
 
 END_ID = 0
 PIECE_CHARS = 1 << 16
+SPACE_AFTER_SPACE = re.compile(r"\s ")
+#: Words whose ids a worker remembers, about 100 MB.
+WORDS_KEPT = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,6 +30,23 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+class _WordIds(dict):
+    """Ids of words, each with the space before it, as bytes; the words met first are remembered."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = _tokenizer(path)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        if len(self) < WORDS_KEPT:
+            self[word] = ids
+        return ids
+
+
+_word_ids = lru_cache(maxsize=2)(_WordIds)
+
+
 def vocabulary_size(path: str) -> int:
     return _tokenizer(path).get_vocab_size(with_added_tokens=True)
 
@@ -49,9 +70,18 @@ def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(path: str, text: str | None, end_id: int = END_ID) -> np.ndarray:
-    """Ids of a text (null: empty) as unsigned 32-bit integers, closed by ``end_id``."""
-    tokenizer = _tokenizer(path)
-    ids = [np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32) for piece in text_pieces(text or "")]
+    """Ids of a text (null: empty) as unsigned 32-bit integers, closed by ``end_id``.
+
+    Where each space follows a visible character, words are encoded one by one,
+    and those already met are looked up.
+    """
+    known, ids = _word_ids(path), []
+    for piece in text_pieces(text or ""):
+        if SPACE_AFTER_SPACE.search(piece):
+            ids.append(np.array(known.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32))
+        else:
+            first, *others = piece.split(" ")
+            ids.append(np.frombuffer(b"".join([known[first], *[known[" " + word] for word in others]]), np.uint32))
     return np.concatenate([*ids, np.array([end_id], np.uint32)])
 
 
