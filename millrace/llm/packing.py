@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import read_documents, stored
+from millrace.llm.tables import read_documents, stored, text_or_empty
 from millrace.llm.tokens import END_ID, token_pieces, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
@@ -92,13 +92,12 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; every row is placed once.
 
-    ``pieces`` is a stored table with a ``length`` from 1 to ``capacity``; its
-    other columns are carried along. Equal rows are separate pieces.
+    ``pieces`` has a ``length`` from 1 to ``capacity``; its other columns are
+    carried along. Equal rows are separate pieces.
     """
-    shards = max(1, -(-pieces.count() // shard_rows))
     dealt = pieces.withColumn("shard", F.monotonically_increasing_id() % shards)
 
     def packed(shard: pd.DataFrame) -> pd.DataFrame:
@@ -113,14 +112,16 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
     """Training sequences with their ids: ``doc_id, piece, start, length, ids, sequence_id, offset`` for each piece.
 
     Null texts are empty and give only the end id. Only documents longer than a
-    sequence are cut.
+    sequence are cut. A token is at least a byte, so the texts' sizes tell how
+    many pieces there can be, and the ids go to their shards without being stored first.
     """
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
-    return pack_pieces(pieces, capacity, shard_rows=SHARD_ROWS // 4)
+    most = F.sum(F.ceil((F.octet_length(text_or_empty()) + 1) / capacity))
+    shards = -(-(docs.agg(most).first()[0] or 1) // (SHARD_ROWS // 4))
+    return pack_pieces(token_pieces(docs, tokenizer, capacity, end_id), shards, capacity)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of the whole ``documents`` table goes in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_documents(spark, tables_dir), tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(stored(summed, "token-pieces"))
+    summed = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces")
+    return pack_pieces(summed, max(1, -(-summed.count() // SHARD_ROWS)))

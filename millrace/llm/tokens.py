@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 END_ID = 0
 PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Words whose ids a worker remembers, about 100 MB.
+#: Words whose ids a worker remembers, and their greatest length; about 100 MB.
 WORDS_KEPT = 500_000
+WORD_CHARS_KEPT = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +40,7 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        if len(self) < WORDS_KEPT:
+        if len(self) < WORDS_KEPT and len(word) <= WORD_CHARS_KEPT:
             self[word] = ids
         return ids
 
