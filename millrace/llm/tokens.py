@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 END_ID = 0
 PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Words whose ids a worker remembers, and their greatest length; about 100 MB.
-WORDS_KEPT = 500_000
+#: Words whose ids a worker remembers, and their greatest length; about 200 MB.
+WORDS_KEPT = 1_000_000
 WORD_CHARS_KEPT = 64
 
 
