@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 END_ID = 0
 PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Words whose ids a worker remembers, and their greatest length; about 200 MB.
-WORDS_KEPT = 1_000_000
+#: Words whose ids a worker remembers, and their greatest length; about 60 MB.
+WORDS_KEPT = 250_000
 WORD_CHARS_KEPT = 64
 
 
@@ -31,21 +31,26 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-class _WordIds(dict):
-    """Ids of words, each with the space before it, as bytes; the words met first are remembered."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = _tokenizer(path)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        if len(self) < WORDS_KEPT and len(word) <= WORD_CHARS_KEPT:
-            self[word] = ids
-        return ids
-
-
-_word_ids = lru_cache(maxsize=2)(_WordIds)
+@lru_cache(maxsize=2)
+def _known_words(path: str) -> dict[str, bytes]:
+    """Ids of the words a worker met first, each with the space before it."""
+    return {}
+
+
+def _encode_words(path: str, text: str) -> bytes:
+    """Ids of a text whose words can be encoded apart; those not known yet are encoded in one call."""
+    known = _known_words(path)
+    first, *words = text.split(" ")
+    found = [*map(known.get, words)]
+    new = [*dict.fromkeys(word for word, ids in zip(words, found) if ids is None)]
+    encoded = _tokenizer(path).encode(" ".join([first, *new]), add_special_tokens=False)
+    ids = np.array(encoded.ids, "<u4").tobytes()
+    places = np.cumsum([len(first), *[1 + len(word) for word in new]])[: len(new)]
+    cuts = [*(4 * np.searchsorted(np.array([start for start, _ in encoded.offsets]), places)).tolist(), len(ids)]
+    fresh = {word: ids[start:end] for word, start, end in zip(new, cuts, cuts[1:])}
+    if len(known) < WORDS_KEPT:
+        known.update((word, of_word) for word, of_word in fresh.items() if len(word) <= WORD_CHARS_KEPT)
+    return b"".join([ids[: cuts[0]], *[fresh[word] if of_word is None else of_word for word, of_word in zip(words, found)]])
 
 
 def vocabulary_size(path: str) -> int:
@@ -73,16 +78,15 @@ def text_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 def encode(path: str, text: str | None, end_id: int = END_ID) -> np.ndarray:
     """Ids of a text (null: empty) as unsigned 32-bit integers, closed by ``end_id``.
 
-    Where each space follows a visible character, words are encoded one by one,
-    and those already met are looked up.
+    Where each space follows a visible character, words are encoded apart from
+    each other, and those already met are looked up.
     """
-    known, ids = _word_ids(path), []
+    ids = []
     for piece in text_pieces(text or ""):
         if SPACE_AFTER_SPACE.search(piece):
-            ids.append(np.array(known.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32))
+            ids.append(np.array(_tokenizer(path).encode(piece, add_special_tokens=False).ids, np.uint32))
         else:
-            first, *others = piece.split(" ")
-            ids.append(np.frombuffer(b"".join([known[first], *[known[" " + word] for word in others]]), np.uint32))
+            ids.append(np.frombuffer(_encode_words(path, piece), np.uint32))
     return np.concatenate([*ids, np.array([end_id], np.uint32)])
 
 
