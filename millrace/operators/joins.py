@@ -4,22 +4,23 @@
   records of either tag gives no row. It needs one shuffle: per item, a count
   and a value for each tag, combined map-side so a hot item costs nothing extra.
 * :func:`full_outer_join` is the SQL full outer equi-join. Its matched part
-  grows as p*q for an item with p prices and q quantities, so items with many
-  records are split: their price rows are spread over salt buckets and their
-  quantity rows replicated to each bucket, and no task expands a whole hot item.
+  grows as p*q for an item with p prices and q quantities, so both sides of an
+  item are cut into blocks, and each pair of blocks is joined on its own. The
+  number of blocks grows with the item, and no task holds a whole hot item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.sources.food import PRICE_TAG, QUANTITY_TAG
+from millrace.sources.sinks import stored_once
 
-# Price rows of one item handled by one task in the matched part of the full join.
-ROWS_PER_SALT = 1024
-# Upper bound on the number of salt buckets one item is split into.
-MAX_SALT = 256
+# Rows of one side of an item in one block of the full join.
+ROWS_PER_BLOCK = 1024
+# Records for each slot that an item's rows are spread over while they are counted.
+ROWS_PER_SLOT = 1 << 20
 
 
 def item_tag_stats(tagged: DataFrame) -> DataFrame:
@@ -54,33 +55,26 @@ def duplicate_keys(tagged: DataFrame) -> DataFrame:
 
 def full_outer_join(tagged: DataFrame) -> DataFrame:
     """SQL full outer join of prices and quantities on item, multiplicities kept."""
-    counts = tagged.groupBy("item").agg(
-        F.count_if(F.col("tag") == PRICE_TAG).alias("_p"),
-        F.count_if(F.col("tag") == QUANTITY_TAG).alias("_q"),
-    )
-    salts = F.least(F.lit(MAX_SALT), F.ceil(F.col("_p") / F.lit(ROWS_PER_SALT))).cast("int")
-    keyed = tagged.join(counts, "item").withColumn("_salts", salts)
-
-    prices = keyed.where(F.col("tag") == PRICE_TAG)
-    quantities = keyed.where(F.col("tag") == QUANTITY_TAG)
-
-    price_only = prices.where(F.col("_q") == 0).select(
-        "item", F.col("value").alias("price"), F.lit(None).cast("bigint").alias("quantity")
-    )
-    quantity_only = quantities.where(F.col("_p") == 0).select(
-        "item", F.lit(None).cast("bigint").alias("price"), F.col("value").alias("quantity")
-    )
-
-    # Deterministic salt, so a recomputed task puts every row in the same bucket.
-    left = prices.where(F.col("_q") > 0).select(
-        "item",
-        F.col("value").alias("price"),
-        F.pmod(F.xxhash64("record_id", "file_path", "line_no"), F.col("_salts")).cast("int").alias("_salt"),
-    )
-    right = quantities.where(F.col("_p") > 0).select(
-        "item",
-        F.col("value").alias("quantity"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-    )
-    matched = left.join(right, ["item", "_salt"]).select("item", "price", "quantity")
+    # The place comes from the record, so a recomputed task puts every row in the same slot and block.
+    place = F.xxhash64("record_id", "file_path", "line_no").alias("place")
+    rows = stored_once(tagged.select("item", (F.col("tag") == PRICE_TAG).alias("is_price"), "value", place), "tagged-records")
+    slot = F.pmod("place", F.lit(max(1, -(-rows.count() // ROWS_PER_SLOT)))).alias("slot")
+    counts = rows.groupBy("item", slot).agg(F.count_if("is_price").alias("p"), F.count_if(~F.col("is_price")).alias("q"))
+
+    def blocks(side: str):
+        return F.ceil(F.sum(side).over(Window.partitionBy("item")) / F.lit(ROWS_PER_BLOCK))
+
+    sized = counts.select("item", "slot", blocks("p").alias("price_blocks"), blocks("q").alias("quantity_blocks"))
+    keyed = stored_once(rows.select("*", slot).join(sized, ["item", "slot"]).drop("slot"), "counted-records")
+
+    prices = keyed.where("is_price").withColumnRenamed("value", "price")
+    quantities = keyed.where("not is_price").withColumnRenamed("value", "quantity")
+    price_only = prices.where("quantity_blocks = 0").select("item", "price", F.lit(None).cast("bigint").alias("quantity"))
+    quantity_only = quantities.where("price_blocks = 0").select("item", F.lit(None).cast("bigint").alias("price"), "quantity")
+
+    own_price_block = F.pmod("place", "price_blocks").alias("i")
+    own_quantity_block = F.pmod("place", "quantity_blocks").alias("j")
+    left = prices.where("quantity_blocks > 0").select("item", "price", own_price_block, F.explode(F.expr("sequence(0L, quantity_blocks - 1)")).alias("j"))
+    right = quantities.where("price_blocks > 0").select("item", "quantity", own_quantity_block, F.explode(F.expr("sequence(0L, price_blocks - 1)")).alias("i"))
+    matched = left.join(right, ["item", "i", "j"]).select("item", "price", "quantity")
     return matched.unionByName(price_only).unionByName(quantity_only)

@@ -9,7 +9,7 @@ are partial-plus-final aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators import calls as ops
@@ -132,6 +132,36 @@ CALL_TABLE_SCHEMA = (
 )
 
 
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per switch and day, the most calls in progress at once and when that was first reached."""
+    return concurrent_peaks(_lines(spark, tables_dir))
+
+
+def concurrent_peaks(lines: DataFrame) -> DataFrame:
+    """``switch, day, peak, peak_at`` from call lines; the switch is the file name up to its first ``-``.
+
+    A call counts from its start up to, but not including, its end, on every day
+    it touches. Starts and ends are summed per second first, so a day of a
+    switch has at most 86,400 steps to put in order, however many calls it has.
+    """
+    calls = src.parse_call_lines(lines).where("valid").where("end_ts > start_ts").dropDuplicates(["record_id"])
+    switch = F.substring_index(F.substring_index("file_path", "/", -1), "-", 1)
+    last_day = F.to_date(F.expr("end_ts - INTERVAL 1 SECOND"))
+    days = calls.select(switch.alias("switch"), "start_ts", "end_ts", F.explode(F.sequence(F.to_date("start_ts"), last_day)).alias("day"))
+
+    def second(ts: str):
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    begins = F.struct(F.when(F.to_date("start_ts") == F.col("day"), second("start_ts")).otherwise(0).alias("second"), F.lit(1).alias("change"))
+    ends = F.struct(F.when(F.to_date("end_ts") == F.col("day"), second("end_ts")).otherwise(86400).alias("second"), F.lit(-1).alias("change"))
+    steps = days.select("switch", "day", F.explode(F.array(begins, ends)).alias("step")).groupBy("switch", "day", "step.second").agg(F.sum("step.change").alias("change"))
+    so_far = Window.partitionBy("switch", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.withColumn("running", F.sum("change").over(so_far))
+    top = running.groupBy("switch", "day").agg(F.max(F.struct("running", (-F.col("second")).alias("before"))).alias("top"))
+    peak_at = F.col("day").cast("timestamp_ntz") + F.expr("make_dt_interval(0, 0, 0, -top.before)")
+    return top.select("switch", "day", F.col("top.running").alias("peak"), peak_at.alias("peak_at"))
+
+
 def merge_call_batch(spark: SparkSession, batch_lines: DataFrame, table_dir: str) -> None:
     """Merge the valid records of one landed batch into a curated table keyed by record_id.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from millrace.operators import joins as ops
 from millrace.sources import food as src
 from millrace.sources.landing import FOOD_LINES, read_table
-from millrace.sources.sinks import write_joined_rows, write_table
+from millrace.sources.sinks import stored_once, write_joined_rows, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +50,32 @@ def duplicate_food_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_keys(ingest_tagged(spark, tables_dir))
 
 
+def stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock record valued at the item's price in force when it landed."""
+    return value_stock(_lines(spark, tables_dir))
+
+
+def value_stock(lines: DataFrame) -> DataFrame:
+    """``record_id, item, landed_at, quantity, price, amount`` for each quantity record of ``lines``.
+
+    The price in force is the latest one landed by then, the greatest record id
+    deciding within a landing time; without one, price and amount are null. Only
+    an item's landing times are put in order, not its records, so an item with
+    very many records is no burden to one task.
+    """
+    valid = src.parse_food_lines(lines).where("valid").dropDuplicates(["record_id"])
+    records = stored_once(valid.select("record_id", "item", "landed_at", "tag", "value"), "food-records")
+    newest = F.max(F.when(F.col("tag") == src.PRICE_TAG, F.struct("record_id", "value")))
+    until_then = Window.partitionBy("item").orderBy("landed_at")
+    prices = (
+        records.groupBy("item", "landed_at").agg(newest.alias("newest"))
+        .select("item", "landed_at", F.last("newest", ignorenulls=True).over(until_then)["value"].alias("price"))
+    )
+    stock = records.where(F.col("tag") == src.QUANTITY_TAG).withColumnRenamed("value", "quantity")
+    amount = F.col("price").cast("decimal(19,0)") * F.col("quantity").cast("decimal(19,0)")
+    return stock.join(prices, ["item", "landed_at"]).select("record_id", "item", "landed_at", "quantity", "price", amount.cast("decimal(38,0)").alias("amount"))
+
+
 # Reference queries in DuckDB SQL over ``food_lines``.
 _TAGGED_SQL = src.FOOD_FIELDS_SQL + ", tagged AS (SELECT * FROM checked WHERE valid)\n"
 

@@ -40,6 +40,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/millrace/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, for results that several later steps use."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -67,8 +67,8 @@ def test_unique_key_join(spark):
     assert dups == [("Pie", 2, 1)]
 
 
-def test_full_outer_join_multiplicities_with_salting(spark, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+def test_full_outer_join_multiplicities_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 2)
     lines = ["FoodPrice Hot %d" % i for i in range(7)] + ["FoodQuantity Hot %d" % i for i in range(3)]
     lines += ["FoodPrice Lone 1", "FoodQuantity Other 2", "FoodPrice Pair 3", "FoodQuantity Pair 4"]
     rows = sorted(
@@ -82,6 +82,25 @@ def test_full_outer_join_multiplicities_with_salting(spark, monkeypatch):
     assert rows == expected
 
 
+def test_full_outer_join_spreads_an_item_with_one_price(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(joins, "ROWS_PER_SLOT", 4096)
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        lines = ["FoodPrice Hot 5"] + [f"FoodQuantity Hot {i}" for i in range(20000)]
+        joined = joins.full_outer_join(_tagged(spark, lines))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 20000
+    assert len(sizes) > 3 and max(sizes) < 10000
+
+
 def test_merging_batches_is_idempotent_and_order_free(spark, scratch_dir):
     import os
 
