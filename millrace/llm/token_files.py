@@ -38,19 +38,29 @@ def bit_width(vocabulary: int) -> int:
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
-    """``ids`` with ``width`` bits each, lowest bit first."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(bits[:, :width], bitorder="little").tobytes()
+    """``ids`` with ``width`` bits each, lowest bit first.
+
+    Eight ids fill ``width`` bytes, so the ids at one place of all eights are shifted at once.
+    """
+    eights = np.zeros((-(-len(ids) // 8), 8), "<u8")
+    eights.reshape(-1)[: len(ids)] = ids
+    packed = np.zeros((len(eights), width + 8), np.uint8)
+    for place in range(8):
+        byte, shift = divmod(place * width, 8)
+        packed[:, byte : byte + 8] |= (eights[:, place] << shift).view(np.uint8).reshape(-1, 8)
+    return packed[:, :width].tobytes()[: -(-len(ids) * width // 8)]
 
 
 def unpack_bits(payload: bytes, width: int, start: int, stop: int) -> np.ndarray:
-    """Ids ``start`` to ``stop - 1`` of a block, reading only the bytes that hold them."""
-    low, high = start * width, stop * width
-    data = np.frombuffer(payload, np.uint8, -(-high // 8) - low // 8, low // 8)
-    bits = np.unpackbits(data, bitorder="little")[low % 8 : low % 8 + high - low].reshape(-1, width)
-    wide = np.zeros((stop - start, 32), np.uint8)
-    wide[:, :width] = bits
-    return np.packbits(wide, axis=1, bitorder="little").view("<u4").reshape(-1)
+    """Ids ``start`` to ``stop - 1`` of a block, reading only the eights that hold them."""
+    first, last = start // 8, -(-stop // 8)
+    held = payload[first * width : last * width].ljust((last - first) * width, b"\0")
+    packed = np.pad(np.frombuffer(held, np.uint8).reshape(-1, width), ((0, 0), (0, 8)))
+    ids = np.empty((last - first, 8), "<u4")
+    for place in range(8):
+        byte, shift = divmod(place * width, 8)
+        ids[:, place] = np.ascontiguousarray(packed[:, byte : byte + 8]).view("<u8")[:, 0] >> shift & (1 << width) - 1
+    return ids.reshape(-1)[start - 8 * first : stop - 8 * first]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,8 +16,10 @@ from tokenizers import Tokenizer
 END_ID = 0
 PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Words whose ids a worker remembers, and their greatest length; about 60 MB.
-WORDS_KEPT = 250_000
+#: Latin letters whose form never depends on their neighbours, and at most one mark after them.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+#: Words whose ids a worker remembers, and their greatest length; about 100 MB.
+WORDS_KEPT = 500_000
 WORD_CHARS_KEPT = 64
 
 
@@ -31,26 +34,53 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+class _WordIds(dict[str, bytes]):
+    """Ids of single words, each with the space before it; remembers those a worker met first.
+
+    A word of plain letters goes straight to the tokenizer's model, in the form
+    that the tokenizer itself gives to its letters; a comma or full stop after it is a
+    token of its own. This takes a third of the time of a whole encoding.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+
+        def prepared(text: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {ord(letter): prepared(letter) for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter)}
+        self.space = prepared(" a").removesuffix(prepared("a"))
+        self.marks = {mark: self.encoded(mark) for mark in ("", ",", ".")}
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN_WORD.fullmatch(word):
+            letters, mark = plain.groups()
+            ids = self.get(letters) if mark else None
+            if ids is None:
+                ids = array("I", [token.id for token in self.model.tokenize(self.space + letters.translate(self.letters))]).tobytes()
+            ids += self.marks[mark]
+        else:
+            ids = self.encoded(" " + word)
+        if len(self) < WORDS_KEPT and len(word) <= WORD_CHARS_KEPT:
+            self[word] = ids
+        return ids
+
+    def encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 @lru_cache(maxsize=2)
-def _known_words(path: str) -> dict[str, bytes]:
-    """Ids of the words a worker met first, each with the space before it."""
-    return {}
+def _word_ids(path: str) -> _WordIds:
+    return _WordIds(_tokenizer(path))
 
 
 def _encode_words(path: str, text: str) -> bytes:
-    """Ids of a text whose words can be encoded apart; those not known yet are encoded in one call."""
-    known = _known_words(path)
+    """Ids of a text whose words can be encoded apart."""
+    known = _word_ids(path)
     first, *words = text.split(" ")
-    found = [*map(known.get, words)]
-    new = [*dict.fromkeys(word for word, ids in zip(words, found) if ids is None)]
-    encoded = _tokenizer(path).encode(" ".join([first, *new]), add_special_tokens=False)
-    ids = np.array(encoded.ids, "<u4").tobytes()
-    places = np.cumsum([len(first), *[1 + len(word) for word in new]])[: len(new)]
-    cuts = [*(4 * np.searchsorted(np.array([start for start, _ in encoded.offsets]), places)).tolist(), len(ids)]
-    fresh = {word: ids[start:end] for word, start, end in zip(new, cuts, cuts[1:])}
-    if len(known) < WORDS_KEPT:
-        known.update((word, of_word) for word, of_word in fresh.items() if len(word) <= WORD_CHARS_KEPT)
-    return b"".join([ids[: cuts[0]], *[fresh[word] if of_word is None else of_word for word, of_word in zip(words, found)]])
+    return known.encoded(first) + b"".join(map(known.__getitem__, words))
 
 
 def vocabulary_size(path: str) -> int:

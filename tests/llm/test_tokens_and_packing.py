@@ -41,6 +41,14 @@ def test_cut_texts_have_the_ids_of_the_whole(monkeypatch):
             assert sum(pieces, []) == direct
 
 
+def test_words_looked_up_have_the_ids_of_the_whole_text():
+    text = "In, in. Straße, ÀÉ; don't a,b ,, . , x. ÿ× ª º e\u0301x ſ. İ, in,  in\nIn, one.\nTwo 3, é, ä. <unk> "
+    for name in (token_files.TOKENIZER, packing.TOKENIZER):
+        path = tokens.tokenizer_file(name)
+        for part in [text, *text.split("  "), " a, ", ",", " ", ""] * 2:
+            assert tokens.encode(path, part).tolist() == [*Tokenizer.from_file(path).encode(part, add_special_tokens=False).ids, 0]
+
+
 def test_token_files_return_what_was_written(spark, scratch_dir):
     path = tokens.tokenizer_file(token_files.TOKENIZER)
     token_files.write_token_files(documents(spark), scratch_dir, path, block_tokens=50)
