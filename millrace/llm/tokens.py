@@ -18,8 +18,8 @@ PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 #: Latin letters whose form never depends on their neighbours, and at most one mark after them.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
-#: Words whose ids a worker remembers, and their greatest length; about 100 MB.
-WORDS_KEPT = 500_000
+#: Words whose ids a worker remembers, and their greatest length; about 70 MB.
+WORDS_KEPT = 350_000
 WORD_CHARS_KEPT = 64
 
 
