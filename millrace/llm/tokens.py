@@ -38,8 +38,8 @@ class _WordIds(dict[str, bytes]):
     """Ids of single words, each with the space before it; remembers those a worker met first.
 
     A word of plain letters goes straight to the tokenizer's model, in the form
-    that the tokenizer itself gives to its letters; a comma or full stop after it is a
-    token of its own. This takes a third of the time of a whole encoding.
+    that the tokenizer itself gives to its letters; a comma, full stop or line break
+    after it is encoded on its own. This takes a third of the time of a whole encoding.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -52,21 +52,31 @@ class _WordIds(dict[str, bytes]):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.letters = {ord(letter): prepared(letter) for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter)}
         self.space = prepared(" a").removesuffix(prepared("a"))
-        self.marks = {mark: self.encoded(mark) for mark in ("", ",", ".")}
+        self.marks = {mark: self.encoded(mark) for mark in ("", ",", ".", "\n")}
 
     def __missing__(self, word: str) -> bytes:
-        if plain := PLAIN_WORD.fullmatch(word):
-            letters, mark = plain.groups()
-            ids = self.get(letters) if mark else None
-            if ids is None:
-                ids = array("I", [token.id for token in self.model.tokenize(self.space + letters.translate(self.letters))]).tobytes()
-            ids += self.marks[mark]
-        else:
+        before, line_break, after = word.partition("\n")
+        ids = self.plain(before, self.space)
+        if ids and line_break:
+            next_line = self.plain(after, "")
+            ids = next_line and ids + self.marks["\n"] + next_line
+        if ids is None:
             ids = self.encoded(" " + word)
         if len(self) < WORDS_KEPT and len(word) <= WORD_CHARS_KEPT:
             self[word] = ids
         return ids
 
+    def plain(self, word: str, space: str) -> bytes | None:
+        """Ids of a word of plain letters after ``space``; None for any other word."""
+        parts = PLAIN_WORD.fullmatch(word)
+        if parts is None:
+            return None
+        letters, mark = parts.groups()
+        ids = self.get(letters) if mark and space == self.space else None
+        if ids is None:
+            ids = array("I", [token.id for token in self.model.tokenize(space + letters.translate(self.letters))]).tobytes()
+        return ids + self.marks[mark]
+
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
