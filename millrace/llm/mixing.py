@@ -21,7 +21,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 SEED = 7
-FILL_ROUNDS = 4
+#: Documents of a group that are offered a gap in one pass.
+OFFERED_AT_ONCE = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, most_copies: float = MOST_COPIES) -> DataFrame:
@@ -54,21 +55,33 @@ def _unit_random(seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / F.lit(float(1 << 52))
 
 
-def _fill(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``fits``: taken in rank order while their words stay within the group's ``room``.
+def _fill_gaps(ranked: DataFrame, ends: DataFrame) -> DataFrame:
+    """``row`` of the documents that fill what the sample still lacks.
 
-    What is too long for the gap that is left is passed over, and the gap is
-    offered to the documents after it, ``FILL_ROUNDS`` times in all.
+    ``ends (group, gap, after)`` holds the missing words of each group and the
+    place of the first document that was too long for them. The documents behind
+    it are offered the gap in rank order, ``OFFERED_AT_ONCE`` at a time, until
+    none is left that fits. Then the first one left out is taken after all if the
+    sample ends nearer its size with it than without it.
     """
-    group = Window.partitionBy("group")
-    ranked = group.orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("fits", F.lit(False)).withColumn("gap", F.col("room"))
-    for _ in range(FILL_ROUNDS):
-        short = ~F.col("fits") & (F.col("size") <= F.col("gap"))
-        within = F.sum(F.when(short, F.col("size")).otherwise(0)).over(ranked) <= F.col("gap")
-        rows = rows.withColumn("fits", F.col("fits") | (short & within))
-        rows = rows.withColumn("gap", F.col("room") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(group))
-    return rows
+    same_group = F.col("group").eqNullSafe(F.col("_group"))
+    gaps = stored(ends.select(F.col("group").alias("_group"), "gap", "after", F.col("after").alias("first"), F.array().cast("array<long>").alias("taken"), F.lit(True).alias("more")), "mix-gaps")
+    while not gaps.where("more").isEmpty():
+        fitting = ranked.join(gaps.where("more"), same_group).where((F.col("place") > F.col("after")) & F.col("size").between(1, F.col("gap")))
+        turn = F.row_number().over(Window.partitionBy("_group").orderBy("place"))
+        offered = fitting.select("_group", "place").withColumn("turn", turn).where(F.col("turn") <= OFFERED_AT_ONCE)
+        offers = offered.groupBy(F.col("_group").alias("group")).agg(F.sort_array(F.collect_list("place")).alias("offers"))
+        filled = F.expr("""
+            aggregate(coalesce(offers, array()), struct(gap, taken), (so_far, next) ->
+                if(next.size <= so_far.gap, struct(so_far.gap - next.size as gap, array_append(so_far.taken, next.row) as taken), so_far))""")
+        offered_all = F.coalesce(F.size("offers"), F.lit(0)) < OFFERED_AT_ONCE
+        after = F.coalesce(F.element_at("offers", -1), "after").alias("after")
+        rest = gaps.join(offers, same_group, "left").withColumn("filled", filled)
+        gaps = stored(rest.select("_group", "filled.gap", after, "first", "filled.taken", (F.col("more") & ~offered_all).alias("more")), "mix-gaps")
+    taken = gaps.select(F.explode("taken").alias("row"))
+    near = ranked.join(gaps.where("gap > 0").drop("taken"), same_group).where((F.col("place") >= F.col("first")) & (F.col("size") > F.col("gap")) & (F.col("size") < 2 * F.col("gap")))
+    nearest = near.join(taken, "row", "left_anti").groupBy("_group").agg(F.min("place").alias("place")).select("place.row")
+    return stored(taken.unionByName(nearest), "mix-fillers")
 
 
 def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -76,7 +89,8 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
     ``expected`` is the mean number of copies wanted of a document, 0 or more.
     Every document gets its whole part; of each group, documents are added in
-    Pareto order until the words of the fractional parts are used up. Ranks are
+    Pareto order until the words of the fractional parts are used up. A document
+    too long for what is left is passed over for later ones that fit. Ranks are
     counted in bins first, so only the one bin of a group in which its sample
     ends is sorted. Groups may be null.
     """
@@ -94,7 +108,7 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     groups = stored(groups, "mix-groups")
     same_group = F.col("group").eqNullSafe(F.col("_group"))
     binned = drawn.join(groups.withColumnRenamed("group", "_group"), same_group).drop("_group").withColumn("bin", F.floor(F.col("rank") * F.col("bins")))
-    binned = stored(binned, "mix-ranks")
+    binned = stored(binned.withColumn("row", F.monotonically_increasing_id()), "mix-ranks").withColumn("place", F.struct("rank", "doc_id", "size", "row"))
 
     by_bin = binned.where("rank is not null").groupBy("group", "bin", "sample_words").agg(F.sum("size").alias("bin_words"))
     earlier = Window.partitionBy("group").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,10 +117,16 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
     placed = binned.join(bins, same_group & (F.col("bin") == F.col("_bin")), "left").drop("_group", "_bin", "bins", "sample_words")
     ends_here = F.coalesce((F.col("room") > 0) & (F.col("room") < F.col("bin_words")), F.lit(False))
-    inside = placed.where(~ends_here).withColumn("copies", F.col("certain") + F.coalesce(F.col("room") > 0, F.lit(False)).cast("long"))
-    last = _fill(placed.where(ends_here)).withColumn("copies", F.col("certain") + F.col("fits").cast("long"))
-    columns = [*rows.columns, "copies"]
-    return inside.select(columns).unionByName(last.select(columns))
+    inside = placed.where(~ends_here).withColumn("sampled", F.coalesce(F.col("room") > 0, F.lit(False)))
+    running = F.sum("size").over(Window.partitionBy("group").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = placed.where(ends_here).withColumn("sampled", running <= F.col("room"))
+    left_out = F.min(F.when(~F.col("sampled"), F.col("place")))
+    ends = last.groupBy("group").agg((F.first("room") - F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0))).alias("gap"), left_out.alias("after"))
+    fillers = _fill_gaps(binned.where("rank is not null").select("group", "size", "row", "place"), ends)
+
+    sampled = inside.unionByName(last).join(fillers.withColumn("fills", F.lit(True)), "row", "left")
+    copies = F.col("certain") + (F.col("sampled") | F.col("fills").isNotNull()).cast("long")
+    return sampled.select(*rows.columns, copies.alias("copies"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, most_copies: float = MOST_COPIES, seed: int = SEED) -> DataFrame:

@@ -93,3 +93,23 @@ def test_unequal_chances_are_kept(spark):
     rows = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("a").alias("group"), F.lit(10).cast("long").alias("size"), F.when(F.col("id") % 2 == 0, 1.2).otherwise(0.6).alias("expected"))
     means = mixing.pareto_copies(rows).groupBy("expected").agg(F.avg("copies").alias("mean")).collect()
     assert all(abs(row["mean"] - row["expected"]) < 0.03 for row in means)
+
+
+def test_a_very_long_document_leaves_no_gap_in_its_source(spark):
+    rows = [(i, f"s{seed}", 20000 if i == seed * 1000 else 100, 0.5) for seed in range(40) for i in range(seed * 1000, seed * 1000 + 601)]
+    rows += [(-1, "single", 1000, 0.6), (-2, "small", 1000, 0.4), (-3, None, 0, 0.5)]
+    sampled = mixing.pareto_copies(spark.createDataFrame(rows, "doc_id long, group string, size long, expected double"))
+    words = {row.group: row.words for row in sampled.groupBy("group").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()}
+    assert words == {f"s{seed}": 40000 for seed in range(40)} | {"single": 1000, "small": 0, None: 0}
+
+
+def test_gaps_are_offered_in_several_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, "ab"[i % 2], rng.choice([3, 50, 700, 9000]), 0.3) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, group string, size long, expected double")
+    whole = sorted(mixing.pareto_copies(docs).collect())
+    monkeypatch.setattr(mixing, "OFFERED_AT_ONCE", 3)
+    assert sorted(mixing.pareto_copies(docs).collect()) == whole
+    for group in "ab":
+        wanted = sum(0.3 * row.size for row in whole if row.group == group)
+        assert abs(sum(row.size * row.copies for row in whole if row.group == group) - wanted) <= 1.5
