@@ -26,7 +26,7 @@ PAGES_AT_ONCE = 256
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never article text.
-SKIPPED = set("script style noscript template head title nav header footer aside form button select textarea iframe svg object canvas menu dialog".split())
+SKIPPED = set("script style noscript template head title nav header footer aside button select textarea iframe svg object canvas menu dialog".split())
 #: Elements that run within a line of text; all others start a new block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an open paragraph or list item ends at.
@@ -38,6 +38,20 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|complementary|contentinfo|cookies?|consent|copyright|disqus|footer|header|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: Class names that tell what a page has or allows, not what the element is.
+STATE = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled)$")
+#: How many times the text outside it an element must hold to count as text in spite of its mark. Readers' comments are often longer than the article.
+OUTWEIGHS = 10
+FORM_OUTWEIGHS = 1
+
+
+def furniture_mark(tag: str, marks: str) -> str | None:
+    """What marks an element as furniture: the first such name in its class, id or role, or that it is a form."""
+    if FURNITURE.search(marks):
+        for name in marks.split():
+            if FURNITURE.search(name) and not STATE.search(name):
+                return name
+    return "<form>" if tag == "form" else None
 
 
 @dataclass
@@ -53,11 +67,17 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page outside its furniture, forgiving unclosed and stray tags."""
+    """Collects the blocks of a page outside its furniture, forgiving unclosed and stray tags.
+
+    ``hidden`` counts the running text under each chain of furniture marks,
+    outermost first. Marks in ``ignored`` hide nothing.
+    """
 
-    def __init__(self):
+    def __init__(self, ignored: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, whether inside furniture
+        self.ignored = ignored
+        self.hidden: dict[tuple[str, ...], int] = defaultdict(int)
+        self.open: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, whether skipped, furniture marks
         self.containers: list[tuple[int, int, str]] = []  # depth, number, path
         self.blocks: list[Block] = []
         self.count = 0
@@ -78,18 +98,23 @@ class _Blocks(HTMLParser):
             self._close("p", CONTAINERS)
         elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag, CONTAINERS | {"ul", "ol", "dl", "table"} - {tag})
-        _, path, skipped = self.open[-1] if self.open else ("", "", False)
+        _, path, skipped, marked = self.open[-1] if self.open else ("", "", False, ())
         path = f"{path}/{tag}"
-        if tag in SKIPPED and not (tag == "header" and any(opened == "article" for opened, _, _ in self.open)):
+        if tag in SKIPPED and not (tag == "header" and any(opened == "article" for opened, *_ in self.open)):
             skipped = True
+        marks = ""
         if attrs and not skipped:
             known = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden")}
             if known:
                 marks = " ".join(known.get(name, "") for name in ("class", "id", "role")).lower()
-                skipped = "hidden" in known or tag not in ("html", "body", "main") and bool(FURNITURE.search(marks))
+                skipped = "hidden" in known
                 if classes := ".".join(sorted(re.sub(r"\d+", "", known.get("class", "")).split())):
                     path = f"{path}.{classes}"
-        self.open.append((tag, path, skipped))
+        if (marks or tag == "form") and tag not in ("html", "body", "main"):
+            mark = furniture_mark(tag, marks)
+            if mark and mark not in self.ignored:
+                marked = (*marked, mark)
+        self.open.append((tag, path, skipped, marked))
         if tag in CONTAINERS:
             self.count += 1
             self.containers.append((len(self.open), self.count, path))
@@ -113,19 +138,54 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if self.open and self.open[-1][2]:
             return
+        linked = any(tag == "a" for tag, *_ in self.open[-4:])
+        if self.open and (marked := self.open[-1][3]):
+            self.hidden[marked] += len(data.strip()) * (-1 if linked else 1)
+            return
         if self.new_block or not self.blocks:
             self.blocks.append(Block(tuple((number, path) for _, number, path in self.containers)))
             self.new_block = False
         self.blocks[-1].parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-4:]):
+        if linked:
             self.blocks[-1].linked += len(data.strip())
 
 
+def _misleading_marks(shown: int, hidden: dict[tuple[str, ...], int]) -> frozenset[str]:
+    """Furniture marks that hide the page's own text, found from the outermost inward.
+
+    ``shown`` is the running text outside all marks. A mark misleads if what it
+    hides outweighs that; of several, those with far less text than the largest still hide theirs.
+    """
+    ignored: set[str] = set()
+    while True:
+        outside, inside = shown, defaultdict(int)
+        for marks, size in hidden.items():
+            outermost = next((mark for mark in marks if mark not in ignored), None)
+            if outermost is None:
+                outside += size
+            else:
+                inside[outermost] += size
+        largest = max(inside.values(), default=0)
+        found = {mark for mark, size in inside.items() if size > max(0, outside) * (FORM_OUTWEIGHS if mark == "<form>" else OUTWEIGHS) and size * OUTWEIGHS >= largest}
+        if not found:
+            return frozenset(ignored)
+        ignored |= found
+
+
 def page_blocks(html: str | None) -> list[Block]:
-    """The blocks of a page that have text, in page order; none for a null or empty page."""
+    """The blocks of a page that have text, in page order; none for a null or empty page.
+
+    Elements marked as furniture are left out, unless they hold nearly all of the page's running text.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
+    if parser.hidden:
+        shown = sum(len(block.text()) - 2 * block.linked for block in parser.blocks)
+        if ignored := _misleading_marks(shown, parser.hidden):
+            parser = _Blocks(ignored)
+            parser.feed(html or "")
+            parser.close()
     return [block for block in parser.blocks if block.text()]
 
 

@@ -96,3 +96,20 @@ def test_only_the_article_of_a_page_is_kept(spark):
     article = "Title & more\nFirst bold text of some length that goes on and on.\nSecond <part> with café.\nOne\nTwo"
     assert [found[i].text for i in (0, 1, 2, 10, 11, 12)] == [article, article, article, "plain words", "", "cut of"]
     assert all(row.n_chars == len(row.text) for row in found.values())
+
+
+def page_text(html):
+    blocks = html_text.page_blocks(html)
+    return html_text.main_text(blocks, (html_text.best_container(blocks) or (0, None))[1])
+
+
+def test_wrappers_named_like_furniture_keep_their_article():
+    long = "Text of some length that goes on" + " and on" * 10
+    article, text = f"<h1>Title</h1><p>{long}.</p><p>More of it.</p>", f"Title\n{long}.\nMore of it."
+    comments = "<div class=comments><p>A reader says something that is longer than the whole article, and says it twice.</p></div>"
+    sidebar = "<div class=sidebar><p>About us</p></div>"
+    for name in ("content has-sidebar", "no-sidebar", "post-content comments-open", "page-widget", "main-banner-content"):
+        assert page_text(f'<body><div class="{name}">{article}{comments}</div>{sidebar}</body>') == text
+    assert page_text(f"<body><form action=/><div class=page>{article}{comments}</div>{sidebar}</form></body>") == text
+    parts = article.replace("<p>", "</div><div class='a-widget text'><p>")
+    assert page_text(f"<body><div class='a-widget heading'>{parts}</div>{sidebar}</body>") == text
