@@ -56,9 +56,9 @@ def furniture_mark(tag: str, marks: str) -> str | None:
 
 @dataclass
 class Block:
-    """A piece of running text and the containers round it, outermost first, as (number on the page, path)."""
+    """A piece of running text and the containers round it, outermost first, as (number on the page, path, tag)."""
 
-    containers: tuple[tuple[int, str], ...]
+    containers: tuple[tuple[int, str, str], ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -78,7 +78,7 @@ class _Blocks(HTMLParser):
         self.ignored = ignored
         self.hidden: dict[tuple[str, ...], int] = defaultdict(int)
         self.open: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, whether skipped, furniture marks
-        self.containers: list[tuple[int, int, str]] = []  # depth, number, path
+        self.containers: list[tuple[int, int, str, str]] = []  # depth, number, path, tag
         self.blocks: list[Block] = []
         self.count = 0
         self.new_block = True
@@ -117,7 +117,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, path, skipped, marked))
         if tag in CONTAINERS:
             self.count += 1
-            self.containers.append((len(self.open), self.count, path))
+            self.containers.append((len(self.open), self.count, path, tag))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -143,7 +143,7 @@ class _Blocks(HTMLParser):
             self.hidden[marked] += len(data.strip()) * (-1 if linked else 1)
             return
         if self.new_block or not self.blocks:
-            self.blocks.append(Block(tuple((number, path) for _, number, path in self.containers)))
+            self.blocks.append(Block(tuple(container[1:] for container in self.containers)))
             self.new_block = False
         self.blocks[-1].parts.append(data)
         if linked:
@@ -189,26 +189,32 @@ def page_blocks(html: str | None) -> list[Block]:
     return [block for block in parser.blocks if block.text()]
 
 
-def best_container(blocks: list[Block]) -> tuple[int, str] | None:
-    """The innermost container with most of the page's running text.
+def best_container(blocks: list[Block]) -> tuple[int, str, str] | None:
+    """The innermost container with all of the page's running text; None if there is no such text or container.
 
-    Text in links counts against a container, and a container must hold nine
-    tenths of the best score on the page to be preferred to one around it.
+    Text in links counts against its block. What lies outside an ``article`` or
+    ``main`` with nine tenths of the running text is not asked for. An article is
+    taken whole, as other pages of the host may have text in parts of it that are empty here.
     """
-    scores: dict[tuple[int, str], float] = defaultdict(float)
+    running: dict[tuple[int, str, str], int] = defaultdict(int)
+    total = 0
     for block in blocks:
-        score = len(block.text()) - 2 * block.linked
+        score = max(0, len(block.text()) - 2 * block.linked)
+        total += score
         for container in block.containers:
-            scores[container] += score
-    if not scores:
+            running[container] += score
+    if not total:
         return None
-    enough = 0.9 * max(scores.values())
-    return max((container for container, score in scores.items() if score >= enough), key=lambda container: container[0])
+    named = [container for container, score in running.items() if container[2] in ("article", "main") and score >= 0.9 * total]
+    enough = running[min(named)] if named else total
+    whole = [container for container, score in running.items() if score >= enough]
+    articles = [container for container in whole if container[2] == "article"]
+    return min(articles) if articles else max(whole, default=None)
 
 
 def main_text(blocks: list[Block], path: str | None) -> str:
     """Text under the host's ``path``, or the page's own best container, one block a line."""
-    inside = [block for block in blocks if any(found == path for _, found in block.containers)]
+    inside = [block for block in blocks if any(found == path for _, found, _ in block.containers)]
     if not inside:
         own = best_container(blocks)
         inside = [block for block in blocks if own is None or own in block.containers]

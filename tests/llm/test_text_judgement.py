@@ -113,3 +113,13 @@ def test_wrappers_named_like_furniture_keep_their_article():
     assert page_text(f"<body><form action=/><div class=page>{article}{comments}</div>{sidebar}</form></body>") == text
     parts = article.replace("<p>", "</div><div class='a-widget text'><p>")
     assert page_text(f"<body><div class='a-widget heading'>{parts}</div>{sidebar}</body>") == text
+
+
+def test_headline_and_lead_outside_the_inner_container_are_kept():
+    body = "<p>Text of some length that goes on" + " and on" * 60 + ".</p>"
+    inner = f"<h1>Title</h1><p>The lead.</p><div class=content>{body}</div>"
+    links = "<div><a href=/>Home</a> <a href=/b>News</a></div>"
+    for page in (f"{links}<article>{inner}</article><p>About us</p>", f"{links}<main><div>{inner}</div></main><p>About us</p>", f"{links}<div class=page>{inner}</div>"):
+        assert page_text(f"<body>{page}</body>") == f"Title\nThe lead.\n{body[3:-4]}"
+    whole = html_text.best_container(html_text.page_blocks(f"<article>{inner}</article>"))
+    assert html_text.best_container(html_text.page_blocks(f"<article><div class=content>{body}</div></article>"))[1] == whole[1]
