@@ -8,7 +8,9 @@ lists stand far from the reference; ordinary prose stays near it. Short
 documents have noisy histograms, so each comparison asks for a minimum length.
 
 The language is the one whose common words occur most often, so nothing depends
-on a label. Documents with none of the words form a group of their own.
+on a label. Documents with none of the words are compared to the language whose
+characters are nearest, so lists of keywords stand out from prose. Only those in
+a script that none of the languages uses form a group of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ COMMON_WORDS = {
 #: Character classes of the histogram, as regular expressions; what is left of the words is the last class.
 CHARACTER_CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "caseless": r"[\p{Lo}\p{Lm}\p{M}]+", "digits": r"\p{N}+", "stops": r"[.,;:'’\"()-]+"}
 
+#: Groups of documents without common words: in Latin letters or none at all, and in other scripts.
+WORDLESS, OTHER_SCRIPT = "wordless", "other"
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CHARACTER_DISTANCE = 0.2
@@ -66,7 +71,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, those of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``; ``language``; ``characters``, the size of each class;
+    ``n_repeat_words``; ``language``, or the group of those without common words; ``characters``, the size of each class;
     ``common``, how often each common word of the language occurs.
     """
     text = text_or_empty()
@@ -81,12 +86,15 @@ def measure(docs: DataFrame) -> DataFrame:
         F.transform(F.array(lines), lambda seen: F.size(seen) - F.size(F.array_distinct(seen)))[0].cast("long").alias("n_dup_lines"),
         _repeated_words("spaced").cast("long").alias("n_repeat_words"),
         F.array(*[F.length("spaced") - F.length(F.regexp_replace("spaced", part, "")) for part in CHARACTER_CLASSES.values()]).alias("classes"),
+        "spaced",
         F.regexp_extract_all(F.lower("spaced"), F.lit(rf"(?<!\p{{L}})({every_word})(?!\p{{L}})"), F.lit(1)).alias("hits"),
     )
     best = counted.withColumn("best", F.array_max(F.array(*[_spoken(name) for name in COMMON_WORDS])))
+    latin = F.length("spaced") - F.length(F.regexp_replace("spaced", r"\p{IsLatin}+", ""))
+    letters = reduce(add, [F.col("classes")[i] for i, name in enumerate(CHARACTER_CLASSES) if name in ("lower", "upper", "caseless")])
     return best.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.when(F.col("best.n") > 0, F.col("best.language")).otherwise("other").alias("language"),
+        F.when(F.col("best.n") > 0, F.col("best.language")).when(2 * latin >= letters, WORDLESS).otherwise(OTHER_SCRIPT).alias("language"),
         F.concat("classes", F.array((F.col("word_chars") - reduce(add, [F.col("classes")[i] for i in range(len(CHARACTER_CLASSES))])).cast("int"))).alias("characters"),
         F.expr("transform(best.words, word -> size(filter(hits, hit -> hit = word)))").alias("common"),
     )
@@ -102,11 +110,19 @@ def _with_rest(shares: str) -> Column:
     return F.expr(f"concat({shares}, array(greatest(1 - aggregate({shares}, 0D, (sum, x) -> sum + x), 0D)))")
 
 
-def jensen_shannon(p: str, q: str) -> Column:
-    """Distance of two distributions given as arrays: the root of their divergence in bits."""
+def jensen_shannon(p: str, q: str) -> str:
+    """Distance of two distributions given as arrays, in SQL: the root of their divergence in bits."""
     half = "coalesce({0} * log2({0} / nullif(({0} + {1}) / 2, 0)), 0D)"
     terms = f"zip_with({p}, {q}, (x, y) -> if(x > 0, {half.format('x', 'y')}, 0D) + if(y > 0, {half.format('y', 'x')}, 0D))"
-    return F.sqrt(F.greatest(F.expr(f"aggregate({terms}, 0D, (sum, x) -> sum + x) / 2"), F.lit(0.0)))
+    return f"sqrt(greatest(aggregate({terms}, 0D, (sum, x) -> sum + x) / 2, 0D))"
+
+
+def _nearest_language(measured: DataFrame, references: DataFrame) -> DataFrame:
+    """``measured`` with wordless documents moved to the language nearest by characters, if there is any."""
+    spoken = references.where(F.col("language").isin(*COMMON_WORDS)).agg(F.collect_list(F.struct("language", "usual_characters")).alias("spoken"))
+    nearest = F.expr(f"array_min(transform(spoken, known -> struct({jensen_shannon('character_shares', 'known.usual_characters')} as distance, known.language as language))).language")
+    moved = F.when(F.col("language") == WORDLESS, F.coalesce(nearest, "language")).otherwise(F.col("language"))
+    return measured.withColumn("wordless", F.col("language") == WORDLESS).crossJoin(F.broadcast(spoken)).withColumn("language", moved).drop("spoken")
 
 
 def language_references(measured: DataFrame) -> DataFrame:
@@ -122,7 +138,7 @@ def language_references(measured: DataFrame) -> DataFrame:
     raw = grouped.select(
         "language", F.array(*[f"class{i}" for i in range(len(classes))]).alias("raw"), F.array_compact(F.array(*[f"word{i}" for i in range(most)])).alias("usual")
     )
-    return raw.select("language", F.expr("transform(raw, x -> x / aggregate(raw, 0D, (sum, y) -> sum + y))").alias("usual_characters"), _with_rest("usual").alias("usual_words"))
+    return raw.select("language", F.expr("transform(raw, x -> x / nullif(aggregate(raw, 0D, (sum, y) -> sum + y), 0))").alias("usual_characters"), _with_rest("usual").alias("usual_words"))
 
 
 def judge(docs: DataFrame, character_distance: float = CHARACTER_DISTANCE, word_distance: float = WORD_DISTANCE) -> DataFrame:
@@ -135,11 +151,13 @@ def judge(docs: DataFrame, character_distance: float = CHARACTER_DISTANCE, word_
     measured = measure(docs).withColumn("character_shares", _shares("characters", "word_chars")).withColumn("word_shares", _shares("common", "n_words"))
     measured = stored(measured, "quality-counts")
     references = stored(language_references(measured), "language-references")
+    all_rest = F.expr("transform(usual_words, (share, i) -> if(i + 1 < size(usual_words), 0D, 1D))")
     compared = (
-        measured.join(references, "language", "left")
-        .withColumn("own_words", _with_rest("word_shares"))
-        .withColumn("character_distance", jensen_shannon("character_shares", "usual_characters"))
-        .withColumn("word_distance", jensen_shannon("own_words", "usual_words"))
+        _nearest_language(measured, references)
+        .join(references, "language", "left")
+        .withColumn("own_words", F.when(F.col("wordless"), all_rest).otherwise(_with_rest("word_shares")))
+        .withColumn("character_distance", F.expr(jensen_shannon("character_shares", "usual_characters")))
+        .withColumn("word_distance", F.expr(jensen_shannon("own_words", "usual_words")))
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     odd_characters = (F.col("word_chars") >= LEAST_CHARACTERS) & (F.col("character_distance") > character_distance)

@@ -64,6 +64,20 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.judge(docs.where("false")).count() == 0
 
 
+def test_word_lists_are_compared_to_prose(spark):
+    rng = random.Random(8)
+    keywords = [" ".join("".join(rng.choices("bcdfgklmnoprtuv", k=6)) for _ in range(500)) for _ in range(90)]
+    tables = [" | ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(90)]
+    russian = [" ".join("".join(rng.choices("абвгдеиклмнопрст", k=6)) for _ in range(200)) for _ in range(5)]
+    rows = [*keywords, *tables, *russian, *map(prose, range(60))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {row.doc_id: row for row in quality_rules.judge(docs).collect()}
+    assert not any(found[i].base_failed for i in range(185))
+    assert [i for i in found if found[i].kept or found[i].base_failed] == [i for i in found if i >= 180]
+    assert {found[i].language for i in range(180)} == {"en"} and {found[i].language for i in range(180, 185)} == {"other"}
+    assert quality_rules.judge(docs.where("doc_id < 90")).where("kept").count() == 90
+
+
 def test_licences_in_other_spellings_are_found(spark):
     mit = licences.KNOWN_TEXTS["MIT"][-1]
     rows = ["Copyright (c) 2019 Some Body\n\n" + mit.upper().replace("SUBLICENSE", "sublicence"), "Prose.\nreleased under the MIT Licence", mit[:-200], None, ""]
