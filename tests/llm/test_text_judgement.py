@@ -5,8 +5,11 @@ All texts and pages are made up for the tests.
 
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import cotraining, html_text, language_id, licences, quality_rules
@@ -137,3 +140,23 @@ def test_headline_and_lead_outside_the_inner_container_are_kept():
         assert page_text(f"<body>{page}</body>") == f"Title\nThe lead.\n{body[3:-4]}"
     whole = html_text.best_container(html_text.page_blocks(f"<article>{inner}</article>"))
     assert html_text.best_container(html_text.page_blocks(f"<article><div class=content>{body}</div></article>"))[1] == whole[1]
+
+
+def test_licences_within_longer_texts_are_found(spark):
+    mit, bsd = licences.MIT_TERMS, licences.KNOWN_TEXTS["BSD-3-Clause"][1]
+    wrapped = "/*\n * Copyright 2020 Some Body\n *\n * " + "\n * ".join(textwrap.wrap(bsd, 60)) + "\n */\nint main() {}"
+    rows = [f"A readme.\n\n{mit[:90]}\n\nLicence:\n{mit}\n\nMore prose.", wrapped, "Copyright 2020 X. Licensed under the MIT License.", f"Prose. {mit[:-40]}"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {row.doc_id: (row.text_licence, row.licences) for row in licences.find_licences(docs).collect()}
+    assert found == {0: (None, ["MIT"]), 1: (None, ["BSD-3-Clause"]), 2: ("MIT", ["MIT"]), 3: (None, [])}
+
+
+def test_full_licence_texts_are_found(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("the system has no licence texts")
+    texts = [(i, " ".join(part) if i % 2 else "\n".join(part)) for i, part in enumerate([(folder / name).read_text(), end] for name in names for end in ("", "Prose after it."))]
+    found = {row.doc_id: (row.text_licence, row.licences) for row in licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, name in enumerate(names.values()):
+        assert found[2 * i][0] == name and name in found[2 * i][1] and found[2 * i + 1][0] is None and name in found[2 * i + 1][1]
