@@ -3,23 +3,24 @@
 One classifier sees only the text, as the mix of its character pairs. The other
 sees only what is known about the page: its source, language and size, and the
 layout of its lines and words. Both start from the labelled documents. In each
-round, either view labels the documents of an unlabelled pool that it is surest
+round, either view labels those of all unlabelled documents that it is surest
 of, and the other view learns from them. At the end each view's score is
 calibrated on labelled documents that neither has learned from, and the two are
 combined into one probability for every document.
 
-Training uses bounded samples, which workers reduce to short vectors first.
+The driver learns from bounded numbers of documents, which workers reduce to short
+vectors first.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import read_documents
@@ -29,11 +30,11 @@ SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
 LAYOUT = 6
 CHARACTERS_AT_ONCE = 1 << 20
-LABELLED_SAMPLE = 4000
-POOL_SAMPLE = 4000
+#: Labelled documents of each kind, good and bad, that are learned from.
+LABELLED_OF_A_KIND = 2000
 ROUNDS = 5
-#: Documents that a view labels in a round, as a part of the pool.
-TAUGHT_SHARE = 0.05
+#: Documents of each kind that a view labels in a round.
+TAUGHT_OF_A_KIND = 100
 SURE = 0.95
 SEED = 5
 
@@ -111,20 +112,24 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.column_stack([*calibrated, both])))
 
 
-def cotrain(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> QualityModel:
-    """Learn from labelled and pooled documents, each given as the pair of their views."""
-    held = np.arange(len(good)) % 4 == 0
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def cotrain(labelled: Views, good: np.ndarray, surest: Callable[[list[Logistic]], list[tuple[Views, np.ndarray]]], rounds: int = ROUNDS) -> QualityModel:
+    """Learn from labelled documents, given as the pair of their views, and from unlabelled ones.
+
+    ``surest`` gets both classifiers and returns, for each, the unlabelled
+    documents it is surest of and whether it holds them to be good.
+    """
+    held = np.zeros(len(good), bool)
+    for kind in (good, ~good):
+        held[np.flatnonzero(kind)[::4]] = True
     taught = [(rows[~held], good[~held]) for rows in labelled]
-    free = np.ones(len(pool[0]), bool)
     views = [Logistic.fit(*known) for known in taught]
     for _ in range(rounds):
-        for teacher in (0, 1):
-            chance = 1 / (1 + np.exp(-views[teacher].odds(pool[teacher])))
-            sure = np.flatnonzero(free & (np.maximum(chance, 1 - chance) >= SURE))
-            sure = sure[np.argsort(-np.abs(chance[sure] - 0.5), kind="stable")][: int(TAUGHT_SHARE * len(free))]
-            free[sure] = False
+        for teacher, (found, judged) in enumerate(surest(views)):
             rows, known = taught[1 - teacher]
-            taught[1 - teacher] = np.concatenate([rows, pool[1 - teacher][sure]]), np.concatenate([known, chance[sure] > 0.5])
+            taught[1 - teacher] = np.concatenate([rows, found[1 - teacher]]), np.concatenate([known, judged])
         views = [Logistic.fit(*known) for known in taught]
     odds = [view.odds(rows[held])[:, None] for view, rows in zip(views, labelled)]
     calibrations = [Logistic.fit(x, good[held]) for x in odds]
@@ -132,39 +137,63 @@ def cotrain(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tup
     return QualityModel(views, calibrations, Logistic.fit(both, good[held]))
 
 
-def _sample(docs: DataFrame, size: int) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Views and ``quality`` of at most ``size`` documents, drawn by a hash of the id."""
-    drawn = docs.select("doc_id", "quality").orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(size)
-    rows = docs.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id", "left_semi")
+def _views_of(docs: DataFrame, ids: list[int]) -> tuple[Views, np.ndarray]:
+    """Views and ids of the documents with the given ids, in order of id."""
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, pages = _views(batch)
-            both = np.column_stack([texts, pages]).astype("<f4")
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "views": [row.tobytes() for row in both]})
-
-    found = rows.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("double"), F.col("quality").cast("double")).mapInPandas(
-        views, "doc_id long, quality double, views binary"
-    )
-    found = sorted((row.doc_id, row.quality or 0.0, bytes(row.views)) for row in found.toLocalIterator())
+            both = np.column_stack(_views(batch)).astype("<f4")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "views": [row.tobytes() for row in both]})
+
+    wanted = docs.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long")
+    rows = docs.join(F.broadcast(wanted), "doc_id", "left_semi").select("doc_id", "text", "source", "lang", F.col("n_chars").cast("double"))
+    found = sorted((row.doc_id, bytes(row.views)) for row in rows.mapInPandas(views, "doc_id long, views binary").toLocalIterator())
     width = PAIR_BUCKETS + SOURCE_BUCKETS + LANGUAGE_BUCKETS + LAYOUT
-    both = np.frombuffer(b"".join(x for *_, x in found), "<f4").reshape(len(found), width).astype(np.float64)
-    return (both[:, :PAIR_BUCKETS], both[:, PAIR_BUCKETS:]), np.array([quality > 0 for _, quality, _ in found], bool)
+    both = np.frombuffer(b"".join(x for _, x in found), "<f4").reshape(len(found), width).astype(np.float64)
+    return (both[:, :PAIR_BUCKETS], both[:, PAIR_BUCKETS:]), np.array([i for i, _ in found], np.int64)
+
+
+def _surest(docs: DataFrame, known: DataFrame, views: list[Logistic], taught: set[int]) -> list[tuple[Views, np.ndarray]]:
+    """For each view, the documents outside ``known`` and ``taught`` that it is surest of, and its verdicts.
+
+    Every document is scored; only the ids of the surest reach the driver. Adds them to ``taught``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(views)
+
+    @F.pandas_udf("array<double>")
+    def odds(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
+        rows = _views(pd.DataFrame({"text": text, "source": source, "lang": lang, "n_chars": n_chars}))
+        return pd.Series(list(np.column_stack([view.odds(x) for view, x in zip(shared.value, rows)])))
+
+    scored = docs.where("doc_id is not null").select("doc_id", odds("text", "source", "lang", F.col("n_chars").cast("double")).alias("odds"))
+    judged = scored.join(known, "doc_id", "left_anti").select("doc_id", F.posexplode("odds").alias("view", "odds")).where(F.abs("odds") >= float(np.log(SURE / (1 - SURE))))
+    fresh = judged.where(~F.col("doc_id").isin(sorted(taught))).withColumn("good", F.col("odds") > 0)
+    place = F.row_number().over(Window.partitionBy("view", "good").orderBy(F.abs("odds").desc(), "doc_id"))
+    chosen = fresh.withColumn("place", place).where(F.col("place") <= TAUGHT_OF_A_KIND).select("view", "doc_id", "good").collect()
+    taught.update(row.doc_id for row in chosen)
+    found, ids = _views_of(docs, sorted({row.doc_id for row in chosen}))
+    verdicts = [{row.doc_id: row.good for row in chosen if row["view"] == view} for view in range(len(views))]
+    chosen_rows = [np.array([i in verdict for i in ids], bool) for verdict in verdicts]
+    return [((found[0][rows], found[1][rows]), np.array([verdict[i] for i in ids[rows]], bool)) for rows, verdict in zip(chosen_rows, verdicts)]
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model from ``docs`` and ``labels (doc_id, quality)``, 1 good and 0 bad.
 
-    At most ``LABELLED_SAMPLE`` labelled and ``POOL_SAMPLE`` other documents are
-    used. Without eight labelled documents of each kind there is no model.
+    At most ``LABELLED_OF_A_KIND`` labelled documents of each kind are used,
+    drawn by a hash of the id, and all others are scored in every round.
+    Without eight labelled documents of each kind there is no model.
     """
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    columns = docs.select("doc_id", "text", "source", "lang", "n_chars")
-    labelled, good = _sample(columns.join(known, "doc_id"), LABELLED_SAMPLE)
-    if min(good.sum(), (~good).sum()) < 8:
+    known = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = [present.where(F.col("good") == kind).orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(LABELLED_OF_A_KIND).collect() for kind in (True, False)]
+    if min(map(len, drawn)) < 8:
         return None
-    pool, _ = _sample(columns.join(known, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int")), POOL_SAMPLE)
-    return cotrain(labelled, good, pool)
+    quality = {row.doc_id: row.good for rows in drawn for row in rows}
+    columns = docs.select("doc_id", "text", "source", "lang", "n_chars")
+    labelled, ids = _views_of(columns, sorted(quality))
+    taught: set[int] = set()
+    return cotrain(labelled, np.array([quality[i] for i in ids], bool), lambda views: _surest(columns, known, views, taught))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -99,6 +99,15 @@ def test_views_teach_each_other_to_score_quality(spark):
     assert cotraining.score_quality(docs, None).where("kept").count() == 301
 
 
+def test_rare_bad_labels_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(cotraining, "LABELLED_OF_A_KIND", 20)
+    rows = [(i, prose(i) if i % 50 else prose(i).replace(" ", "### "), "en", "s", 400) for i in range(1000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 50 > 0)) for i in range(600)], "doc_id long, quality int")
+    found = cotraining.score_quality(docs, cotraining.train(docs, labels)).where("doc_id >= 600").collect()
+    assert sum(row.kept == (row.doc_id % 50 > 0) for row in found) > 390
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We store cookies.</div><div class="content post-%d"><h1>Title &amp; more</h1><p>First  <b>bold</b>
 text of some length that goes on and on.<br><p>Second &lt;part&gt; with caf&eacute;.<script>var p = "<p>no</p>";</script>
