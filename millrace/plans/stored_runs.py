@@ -20,6 +20,8 @@ from millrace.sources import itemset_files as src
 from millrace.sources.landing import ALL_FEEDS, LEVEL_LINES, read_table
 
 RUN = ["run"]
+# Runs with conflicts that an error message names.
+NAMED_RUNS = 20
 
 
 def _level_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,15 +62,17 @@ def union_levels(spark: SparkSession, tables_dir: str, output_dir: str | None =
     With an output folder, every run without support conflicts is written as
     one merged ``item item<TAB>support`` file (a folder per run); then, if any
     run has an itemset with two different supports, the call fails naming
-    those runs, whose merge is not written.
+    the first of those runs, whose merge is not written.
     """
     rows = ingest_itemsets(spark, tables_dir)
     merged = rows.select("run", "items", "size", "support").distinct()
     if output_dir is not None:
-        conflicted = [r["run"] for r in support_conflicts(spark, tables_dir).select("run").distinct().collect()]
-        _write_runs(merged.where(~F.col("run").isin(conflicted)), output_dir)
-        if conflicted:
-            raise SupportConflictError(f"conflicting supports in runs {sorted(conflicted)}; their merge is not written")
+        conflicted = support_conflicts(spark, tables_dir).select("run").distinct()
+        _write_runs(merged.join(conflicted, "run", "left_anti"), output_dir)
+        named = [r["run"] for r in conflicted.orderBy("run").limit(NAMED_RUNS + 1).collect()]
+        if named:
+            more = " and more" if len(named) > NAMED_RUNS else ""
+            raise SupportConflictError(f"conflicting supports in runs {named[:NAMED_RUNS]}{more}; their merge is not written")
     return merged
 
 

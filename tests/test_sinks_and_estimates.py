@@ -8,7 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import landing_rows, tables_root
+from conftest import landing_files, landing_rows, tables_root
 
 from millrace.operators import itemsets as ops
 from millrace.plans import baskets, calls, food, pixels, stored_runs
@@ -94,6 +94,16 @@ def test_union_levels_write_stops_on_conflicting_supports(spark, scratch_dir):
     assert sorted(_text(os.path.join(scratch_dir, "r2", "run=r2"))) == sorted(["c d\t3", "c\t4"])
 
 
+def test_conflicts_in_many_runs_name_only_the_first(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stored_runs, "NAMED_RUNS", 2)
+    files = {f"mined/r{i}/frequent_itemsets_1/part-00000": ["a\t5", "a\t6"] if i < 5 else ["a\t5"] for i in range(7)}
+    folder, merged = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "merged")
+    landing_files(spark, files).write.parquet(os.path.join(folder, "level_lines.parquet"))
+    with pytest.raises(stored_runs.SupportConflictError, match=r"\['r0', 'r1'\] and more"):
+        stored_runs.union_levels(spark, folder, output_dir=merged)
+    assert sorted(name for name in os.listdir(merged) if name.startswith("run=")) == ["run=r5", "run=r6"]
+
+
 def test_compacted_folders_are_numbered_in_file_order(spark, scratch_dir):
     out = os.path.join(scratch_dir, "compact")
     result = stored_runs.compact_parts(spark, _tables(), output_dir=out)
