@@ -15,11 +15,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.sources.sinks import stored_once
+
 # Number of consecutive bins one generated block expands to.
 BIN_BLOCK = 1 << 16
+# Values whose levels one task replaces at once.
+VALUES_PER_TASK = 4_000_000
 
 HISTOGRAM_COLUMNS = ["value", "frequency"]
 
@@ -43,9 +50,11 @@ def dense_histogram(
     With ``group_cols`` one histogram is built per group. ``groups`` lists the
     groups that must get bins even without any value (they get the single bin
     (0, 0)); without it, the ungrouped form always yields at least (0, 0) and the
-    grouped form covers the groups present in ``values``.
+    grouped form covers the groups present in ``values``. The counts are stored
+    once, so the values are gone through once.
     """
-    return fill_bins(value_counts(values, value_col, group_cols), group_cols, groups, block)
+    counts = stored_once(value_counts(values, value_col, group_cols), "value-counts")
+    return fill_bins(counts, group_cols, groups, block)
 
 
 def fill_bins(
@@ -91,6 +100,55 @@ def fill_bins(
     return filled.unionByName(negatives)
 
 
+def equalized_levels(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """For every value of a group's histogram, its level from 0 to 255 after equalizing.
+
+    With n pixels, c of them at most as large and c0 equal to the smallest, the
+    level is 255 * (c - c0) / (n - c0), rounded half up in whole numbers.
+    """
+    group = Window.partitionBy(*group_cols)
+    so_far = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = counts.select(
+        *group_cols, "value", F.sum("frequency").over(so_far).alias("_c"), F.sum("frequency").over(group).alias("_n"),
+    ).withColumn("_c0", F.min("_c").over(group))
+    level = F.expr("CASE WHEN _n = _c0 THEN 0 ELSE (510 * (_c - _c0) + _n - _c0) DIV (2 * (_n - _c0)) END")
+    return summed.select(*group_cols, "value", level.cast("int").alias("level"))
+
+
+def replace_values(rows: DataFrame, levels: DataFrame, group_col: str, sizes: DataFrame, per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """``rows`` whose array ``values`` is replaced by the group's ``level`` of each value, in order.
+
+    A null in the array stays null. Rows meet their group's levels in one task;
+    a group of more than ``per_task`` values (by ``frequency`` in ``sizes``) is
+    dealt over several, each with its own copy of the levels.
+    """
+    slots = F.ceil(F.col("frequency") / per_task).cast("int")
+    large = sizes.where(F.col("frequency") > per_task).select(group_col, slots.alias("_slots"))
+    dealt = rows.join(large, group_col, "left").withColumn(
+        "_slot", F.pmod(F.monotonically_increasing_id(), F.coalesce("_slots", F.lit(1))).cast("int")
+    )
+    copies = levels.join(large, group_col, "left").withColumn("_slot", F.explode(F.sequence(F.lit(0), F.coalesce("_slots", F.lit(1)) - 1)))
+
+    def replaced(rows: pa.Table, levels: pa.Table) -> pa.Table:
+        order = np.argsort(levels["value"].to_numpy())
+        values = levels["value"].to_numpy()[order]
+        new = np.append(levels["level"].to_numpy()[order], 0)
+        lists = rows["values"].combine_chunks()
+        old = pc.list_flatten(lists)
+        found = new[np.searchsorted(values, old.fill_null(0).to_numpy(zero_copy_only=False))].astype(np.int32)
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+        levelled = pa.ListArray.from_arrays(offsets, pa.array(found, mask=old.is_null().to_numpy(zero_copy_only=False)))
+        return rows.select(kept).append_column("values", levelled)
+
+    kept = [name for name in rows.columns if name != "values"]
+    schema = ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in kept)
+    grouped = dealt.select(*rows.columns, "_slot").groupBy(group_col, "_slot")
+    return grouped.cogroup(copies.select(group_col, "_slot", "value", "level").groupBy(group_col, "_slot")).applyInArrow(
+        replaced, f"{schema}, values array<int>"
+    )
+
+
 # Reference SQL shape for a dense histogram over a relation ``vals(value)``.
 def dense_histogram_sql(values_sql: str) -> str:
     """DuckDB SQL for the dense histogram of the ``value`` column of ``values_sql``."""

@@ -21,16 +21,23 @@ Scaling notes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 # Largest counted number of itemset rows broadcast to every task.
 BROADCAST_ROWS = 200_000
+# Largest number of frequent items whose ids every task looks up by itself.
+CODED_ITEMS = 1_000_000
 # Itemsets of one prefix group handled by one task when generating candidates.
 PREFIX_ROWS_PER_TASK = 2_000
+# Items of a basket that one task pairs with each other, or with as many others.
+PAIR_BLOCK_ITEMS = 256
 # Upper bound on the salt buckets one prefix group is split into.
 MAX_PREFIX_SALT = 64
 
@@ -81,6 +88,47 @@ def encode_baskets(
     )
 
 
+def coded_baskets(transactions: DataFrame, dictionary: DataFrame, dictionary_rows: int) -> DataFrame:
+    """Transactions as sorted arrays of item ids with a ``weight``, keeping only items in ``dictionary``.
+
+    Baskets are cut where they are read, and only the short arrays of ids are
+    shuffled, to merge those that are now equal. A dictionary of more than
+    :data:`CODED_ITEMS` rows is joined instead of being copied to every task.
+    """
+    if dictionary_rows > CODED_ITEMS:
+        return encode_baskets(weighted_baskets(transactions), dictionary)
+    known = dictionary.select("item", "id").collect()
+    names, numbers = [row["item"] for row in known], np.array([row["id"] for row in known], np.int64)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            baskets = batch.column("items")
+            held = pc.list_flatten(baskets)
+            places = pc.index_in(held, value_set=pa.array(names, held.type))
+            rows = pc.list_parent_indices(baskets).filter(places.is_valid()).to_numpy()
+            ids = numbers[places.drop_null().to_numpy()]
+            ids = ids[np.lexsort((ids, rows))]
+            ends = np.cumsum(np.bincount(rows, minlength=len(baskets)))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([lists], ["items"])
+
+    coded = transactions.select("items").mapInArrow(cut, "items array<bigint>").where(F.size("items") > 0)
+    return coded.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def named_itemsets(
+    coded: DataFrame, dictionary: DataFrame, dictionary_rows: int | None = None, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the id arrays in ``items``, which are distinct, by sorted arrays of item names."""
+    group_cols = list(group_cols)
+    others = [c for c in coded.columns if c not in group_cols and c != "items"]
+    exploded = coded.select(*group_cols, F.col("items").alias("_ids"), *others, F.explode("items").alias("id"))
+    named = exploded.join(maybe_broadcast(dictionary, dictionary_rows), [*group_cols, "id"])
+    return named.groupBy(*group_cols, "_ids").agg(
+        F.array_sort(F.collect_list("item")).alias("items"), *[F.first(c).alias(c) for c in others]
+    ).select(*group_cols, "items", *others)
+
+
 def _prefix_salted(frequent: DataFrame, group_cols: list[str]) -> DataFrame:
     """Frequent itemsets keyed by (prefix, last) with a salt count per prefix group."""
     keyed = frequent.select(
@@ -186,32 +234,44 @@ def closure_violations(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> D
     return missing.select(*group_cols, "items", F.col("subset").alias("missing"))
 
 
-def contained_support(
-    baskets: DataFrame,
-    candidates: DataFrame,
-    supports: DataFrame,
-    candidate_rows: int | None = None,
-) -> DataFrame:
-    """Number of transactions containing each candidate (any mix of sizes).
+def _paired_blocks(transactions: DataFrame, block_items: int) -> DataFrame:
+    """Every two blocks of every distinct basket, and each block with itself, spread over tasks."""
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("items") - 1) / block_items).cast("int")),
+        lambda block: F.slice("items", block * block_items + 1, F.lit(block_items)),
+    )
+    cut = weighted_baskets(transactions).select("weight", blocks.alias("_blocks"))
+    left = cut.select("weight", "_blocks", F.posexplode("_blocks").alias("_at", "_left"))
+    right = F.explode(F.slice("_blocks", F.col("_at") + 1, F.size("_blocks")))
+    return left.select("weight", "_left", right.alias("_right")).repartition("_left", "_right")
+
 
-    ``baskets`` are weighted baskets, ``supports`` the item supports. Each
-    candidate is anchored on its rarest item, baskets are probed only on that
-    item, and containment of the whole candidate is checked per probe. The
-    work is the anchor's support per candidate instead of baskets times
-    candidates. Candidates found in no basket are absent.
+def item_pairs(transactions: DataFrame, block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
+    """Number of transactions that hold both items of each pair: ``item_a < item_b, support``.
+
+    A basket of up to ``block_items`` items gives its pairs where it is read. The
+    few wider ones are merged when equal and cut into blocks; every two blocks
+    are paired by a task of their own, so no task forms all pairs of a huge basket.
     """
-    exploded = candidates.select("items", F.explode("items").alias("item"))
-    ranked = exploded.join(supports.select("item", "support"), "item", "left")
-    anchor = ranked.groupBy("items").agg(
-        F.min_by("item", F.struct(F.coalesce("support", F.lit(0)), "item")).alias("anchor"),
-        F.min(F.coalesce("support", F.lit(0))).alias("_anchor_support"),
-    ).where(F.col("_anchor_support") > 0)
-    probes = baskets.select(F.col("items").alias("_basket"), "weight", F.explode("items").alias("anchor"))
-    hits = probes.join(maybe_broadcast(anchor.select("items", "anchor"), candidate_rows), "anchor").where(
-        F.size(F.array_except("items", "_basket")) == 0
-    )
-    return hits.groupBy("items").agg(F.sum("weight").cast("bigint").alias("support")).select(
-        "items", F.size("items").alias("size"), "support"
+    width = F.size("items")
+    narrow = transactions.where(width <= block_items).select(F.lit(1).alias("weight"), F.col("items").alias("_left"), F.col("items").alias("_right"))
+    wide = _paired_blocks(transactions.where(width > block_items), block_items)
+    firsts = narrow.unionByName(wide).select("weight", "_right", F.explode("_left").alias("item_a"))
+    pairs = firsts.select("weight", "item_a", F.explode("_right").alias("item_b")).where(F.col("item_a") < F.col("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("weight").alias("support"))
+
+
+def item_pair_lift(pairs: DataFrame, supports: DataFrame, n_transactions: int) -> DataFrame:
+    """Confidence both ways and lift of every pair, from the supports of its items."""
+    first = supports.select(F.col("item").alias("item_a"), F.col("support").cast("double").alias("_a"))
+    second = supports.select(F.col("item").alias("item_b"), F.col("support").cast("double").alias("_b"))
+    return pairs.join(first, "item_a").join(second, "item_b").select(
+        "item_a",
+        "item_b",
+        "support",
+        (F.col("support") / F.col("_a")).alias("confidence_ab"),
+        (F.col("support") / F.col("_b")).alias("confidence_ba"),
+        (F.col("support") * F.lit(float(n_transactions)) / (F.col("_a") * F.col("_b"))).alias("lift"),
     )
 
 

@@ -9,19 +9,25 @@ replaying the level loop.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import itemsets as ops
+from millrace.operators.closed_itemsets import closed_itemsets as find_closed_itemsets
 from millrace.operators.histogram import dense_histogram, dense_histogram_sql
+from millrace.operators.itemset_trees import contained_support, recommend
 from millrace.operators.sketches import capacity_for, misra_gries
 from millrace.plans import mining
 from millrace.sources import baskets as src
 from millrace.sources import itemset_files
-from millrace.sources.landing import BASKET_LINES, CANDIDATE_LINES, read_table
-from millrace.sources.sinks import path_exists, write_table
+from millrace.sources.landing import BASKET_LINES, CANDIDATE_LINES, read_table, scan_lines
+from millrace.sources.sinks import path_exists, publish_version, quarantined, stored_once
+
+LOG = logging.getLogger(__name__)
 
 ITEMSET_COLUMNS = ["items", "size", "support"]
 
@@ -38,9 +44,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_basket_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Basket lines that are not valid transactions, for quarantine."""
     rejected = src.reject_basket_lines(_lines(spark, tables_dir))
-    if quarantine_dir is not None:
-        write_table(rejected, quarantine_dir)
-    return rejected
+    return quarantined(rejected, quarantine_dir, "rejected-basket-lines")
 
 
 def support_threshold(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
@@ -123,11 +127,13 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every itemset whose support reaches floor(fraction * N), with exact supports.
 
-    With ``text_output_dir`` each level is also written as ``item item<TAB>support``
-    lines in its own folder, next to a folder with the union of the levels.
+    Every level is stored in its own folder next to their union; the run becomes
+    the current version of ``output_root``, in place of an earlier one. With
+    ``text_output_dir`` the same is written there as ``item item<TAB>support`` lines.
     """
     run, _ = mine_transactions(spark, ingest_transactions(spark, tables_dir), fraction=fraction, max_size=max_size,
                                output_root=output_root)
+    publish_version(spark, *run.run_dir.rsplit("/", 1))
     if text_output_dir is not None:
         run.write_text(text_output_dir)
     return run.frequent_itemsets().select(*ITEMSET_COLUMNS)
@@ -167,11 +173,30 @@ def resume_frequent_itemsets(
 
 
 def mining_report(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
-    """Per level: candidates counted, itemsets found, and their support range and mean."""
+    """Per level: candidates counted, itemsets found, and their support range and mean; totals are logged."""
     run, _ = mine_transactions(spark, ingest_transactions(spark, tables_dir), fraction=fraction, keep_candidates=True)
+    LOG.info("mined %d levels and found %d itemsets", len(run.levels), sum(level.n_frequent for level in run.levels))
     return mining.levels_report(spark, run)
 
 
+def mining_totals(spark: SparkSession, tables_dir: str, fractions: Sequence[float] = (0.05, 0.25, 0.5)) -> DataFrame:
+    """What a mining run at each support fraction amounts to: levels, candidates and itemsets.
+
+    Baskets are mined once, at the lowest fraction; the other runs are read off its
+    candidates. A fraction that cannot be mined makes the whole job fail.
+    """
+    wanted = sorted({mining.validate_fraction(fraction) for fraction in fractions})
+    if not wanted:
+        raise ValueError("name at least one support fraction")
+    run, n = mine_transactions(spark, ingest_transactions(spark, tables_dir), fraction=wanted[0], keep_candidates=True)
+    min_counts = {fraction: _threshold(n, fraction, None) for fraction in wanted}
+    totals = mining.totals_by_threshold(run, sorted(set(min_counts.values())))
+    return spark.createDataFrame(
+        [(fraction, m, *totals[m]) for fraction, m in min_counts.items()],
+        "fraction DOUBLE, min_count BIGINT, n_levels INT, n_candidates BIGINT, n_itemsets BIGINT",
+    )
+
+
 def mining_candidates(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
     """Every candidate of size >= 2 the level-wise run counted, with its support."""
     run, _ = mine_transactions(spark, ingest_transactions(spark, tables_dir), fraction=fraction, keep_candidates=True)
@@ -279,8 +304,6 @@ def ingest_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_candidate_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Candidate itemsets from named text files; fails when a file does not exist."""
-    from millrace.sources.landing import scan_lines
-
     for path in paths:
         if not path_exists(spark, path):
             raise FileNotFoundError(path)
@@ -289,11 +312,69 @@ def read_candidate_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def candidate_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of transactions containing each supplied candidate (absent when none)."""
-    candidates = ingest_candidates(spark, tables_dir)
-    baskets = ops.weighted_baskets(ingest_transactions(spark, tables_dir))
-    supports = ops.weighted_item_support(baskets)
-    n_candidates = candidates.count()
-    return ops.contained_support(baskets, candidates, supports, n_candidates)
+    return contained_support(ingest_transactions(spark, tables_dir), ingest_candidates(spark, tables_dir))
+
+
+def count_candidate_files(
+    spark: SparkSession, tables_dir: str, files: Sequence[str] | None = None, min_support: int = 1
+) -> DataFrame:
+    """For each named candidate file, its itemsets that at least ``min_support`` transactions contain.
+
+    ``files`` are values of ``file_path`` in the landed candidate files; without
+    it all are counted. Naming one that never landed, or a minimum below 1, is an
+    error. An itemset that several files list is counted once and reported for each.
+    """
+    if min_support is None or min_support < 1:
+        raise ValueError(f"minimum support must be at least 1, got {min_support!r}")
+    lines = read_table(spark, tables_dir, CANDIDATE_LINES)
+    if files is not None:
+        lines = lines.where(F.col("file_path").isin(list(files)))
+        landed = {row["file_path"] for row in lines.select("file_path").distinct().collect()}
+        if missing := sorted(set(files) - landed):
+            raise FileNotFoundError(f"candidate files that never landed: {missing}")
+    listed = itemset_files.file_candidates(lines)
+    counts = contained_support(ingest_transactions(spark, tables_dir), listed.select("items").distinct())
+    return listed.join(counts.where(F.col("support") >= min_support), "items").select("file_path", *ITEMSET_COLUMNS)
+
+
+def closed_itemsets(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
+    """The frequent itemsets that no larger itemset with the same support makes redundant.
+
+    The support of any other frequent itemset is the largest among the rows that
+    contain it. ``is_maximal`` marks those without any frequent superset.
+    """
+    mining.validate_fraction(fraction)
+    transactions = ingest_transactions(spark, tables_dir)
+    # The null item stands for the transaction itself, so one pass counts both.
+    counted = stored_once(
+        transactions.select(F.explode(F.array_append("items", F.lit(None))).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("support")),
+        "item-supports",
+    )
+    total = counted.where(F.col("item").isNull()).first()
+    n = total["support"] if total else 0
+    m = _threshold(n, fraction, None)
+    frequent = counted.where((F.col("support") >= m) & F.col("item").isNotNull())
+    dictionary = stored_once(frequent.select("item", F.monotonically_increasing_id().alias("id")), "frequent-items")
+    n_items = dictionary.count()
+    weighted = stored_once(ops.coded_baskets(transactions, dictionary, n_items), "coded-baskets")
+    closed = ops.named_itemsets(find_closed_itemsets(weighted, n, m), dictionary, n_items)
+    return closed.select("items", F.size("items").alias("size"), "support", "is_maximal")
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str, fraction: float = 0.01, k: int = 5) -> DataFrame:
+    """For every basket, the ``k`` items its shopper is most likely to add.
+
+    The association rules of all baskets, of any confidence, are matched
+    against each basket; an item counts with its most confident rule.
+    """
+    rules = association_rules(spark, tables_dir, fraction=fraction, min_confidence=0.0)
+    return recommend(ingest_transactions(spark, tables_dir), rules, k)
+
+
+def basket_item_pairs_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of items bought together, with its support, confidence both ways and lift."""
+    transactions = ingest_transactions(spark, tables_dir)
+    return ops.item_pair_lift(ops.item_pairs(transactions), ops.item_support(transactions), transactions.count())
 
 
 # Reference queries in DuckDB SQL over ``basket_lines`` and ``candidate_lines``.
@@ -329,6 +410,38 @@ GROUP BY c.items
 )
 
 
+COUNT_CANDIDATE_FILES_SQL = (
+    _TX_SQL
+    + """, cands AS (
+    SELECT DISTINCT file_path, list_sort(list_distinct(list_filter(
+               list_transform(string_split(line, ' '),
+                   lambda x: regexp_replace(x, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g')),
+               lambda x: x <> ''))) AS items
+    FROM candidate_lines WHERE line IS NOT NULL
+)
+SELECT c.file_path, c.items, CAST(len(c.items) AS INTEGER) AS size, count(*) AS support
+FROM cands c JOIN tx t ON list_has_all(t.items, c.items)
+WHERE len(c.items) > 0
+GROUP BY c.file_path, c.items
+"""
+)
+
+BASKET_ITEM_PAIRS_LIFT_SQL = (
+    _TX_SQL
+    + """, numbered AS (SELECT row_number() OVER () AS id, items FROM tx),
+held AS (SELECT id, unnest(items) AS item FROM numbered),
+singles AS (SELECT item, count(*) AS n FROM held GROUP BY item),
+pairs AS (
+    SELECT a.item AS item_a, b.item AS item_b, count(*) AS support
+    FROM held a JOIN held b ON a.id = b.id AND a.item < b.item GROUP BY a.item, b.item
+)
+SELECT item_a, item_b, support, support / a.n AS confidence_ab, support / b.n AS confidence_ba,
+       support * CAST((SELECT count(*) FROM tx) AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN singles a ON a.item = item_a JOIN singles b ON b.item = item_b
+"""
+)
+
+
 def _level_wise_ctes(fraction: float | None, max_size: int, by_store: bool, min_count: int | None,
                      with_candidates: bool) -> str:
     """DuckDB CTEs of a level-wise run: thresholds, levels l1..lK and, on request,
@@ -482,3 +595,52 @@ TOP_ITEMSETS_SQL = top_itemsets_sql()
 ASSOCIATION_RULES_SQL = association_rules_sql()
 MINING_REPORT_SQL = mining_report_sql()
 MINING_CANDIDATES_SQL = mining_candidates_sql()
+
+
+def closed_itemsets_sql(fraction: float = 0.01) -> str:
+    """DuckDB reference for closed itemsets: all mined itemsets without an equally frequent superset of one item more."""
+    return f"""
+WITH fi AS MATERIALIZED ({frequent_itemsets_sql(fraction)}),
+smaller AS (
+    SELECT list_filter(items, lambda x: x <> y) AS items, max(support) AS largest
+    FROM (SELECT items, support, unnest(items) AS y FROM fi) GROUP BY ALL
+)
+SELECT fi.items, fi.size, fi.support, largest IS NULL AS is_maximal
+FROM fi LEFT JOIN smaller ON smaller.items = fi.items
+WHERE largest IS NULL OR largest < fi.support
+"""
+
+
+def basket_recommendations_sql(fraction: float = 0.01, k: int = 5) -> str:
+    """DuckDB reference for the first ``k`` items that the rules offer each basket."""
+    return f"""
+WITH rules AS MATERIALIZED ({association_rules_sql(fraction, 0.0)}),
+baskets AS MATERIALIZED ({src.INGEST_TRANSACTIONS_SQL}),
+offers AS (
+    SELECT record_id, consequent AS item, max(confidence) AS confidence
+    FROM (SELECT DISTINCT record_id, items FROM baskets) JOIN rules
+      ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+    GROUP BY record_id, consequent
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY confidence DESC, item) AS rank FROM offers
+)
+SELECT record_id, CAST(rank AS INTEGER) AS rank, item, confidence FROM ranked WHERE rank <= {int(k)}
+"""
+
+
+def mining_totals_sql(fractions: Sequence[float] = (0.05, 0.25, 0.5)) -> str:
+    """DuckDB reference for the totals of separate mining runs, one for each fraction."""
+    return " UNION ALL ".join(
+        f"""SELECT CAST({fraction!r} AS DOUBLE) AS fraction,
+       (SELECT CAST(floor({fraction!r}::DOUBLE * count(*)) AS BIGINT) FROM ({src.INGEST_TRANSACTIONS_SQL})) AS min_count,
+       CAST(count(*) AS INTEGER) AS n_levels,
+       CAST(coalesce(sum(n_candidates) FILTER (WHERE size > 1), 0) AS BIGINT) AS n_candidates,
+       CAST(sum(n_frequent) AS BIGINT) AS n_itemsets
+FROM ({mining_report_sql(fraction)})"""
+        for fraction in fractions
+    )
+
+
+CLOSED_ITEMSETS_SQL = closed_itemsets_sql()
+BASKET_RECOMMENDATIONS_SQL = basket_recommendations_sql()
+MINING_TOTALS_SQL = mining_totals_sql()

@@ -1,8 +1,8 @@
 """Call jobs over the ``call_lines`` landing table.
 
 Each job takes the session and the folder holding the landing tables and
-returns a lazy DataFrame; jobs with a text output also write it when given an
-output folder. Parsing, filtering and aggregation are one Catalyst plan: the
+returns a DataFrame; jobs with a text output or a quarantine table write it
+first, to a named folder or the shared work folder, and return what they stored. Parsing, filtering and aggregation are one Catalyst plan: the
 scan reads only ``line`` and the columns a job keeps, and per-caller results
 are partial-plus-final aggregates.
 """
@@ -16,7 +16,7 @@ from millrace.operators import calls as ops
 from millrace.operators.histogram import dense_histogram, dense_histogram_sql
 from millrace.sources import calls as src
 from millrace.sources.landing import CALL_LINES, read_table
-from millrace.sources.sinks import is_committed, new_work_folder, write_key_values, write_table
+from millrace.sources.sinks import delivered, is_committed, new_work_folder, quarantined, write_key_values, write_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,11 +29,9 @@ def ingest_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_call_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Landed call lines that fail the record rules, written to quarantine when asked."""
+    """Landed call lines that fail the record rules, kept in a quarantine table."""
     rejected = src.reject_call_lines(_lines(spark, tables_dir))
-    if quarantine_dir is not None:
-        write_table(rejected, quarantine_dir)
-    return rejected
+    return quarantined(rejected, quarantine_dir, "rejected-call-lines")
 
 
 def call_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,20 +44,18 @@ def long_std_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.long_std_calls(call_durations(spark, tables_dir))
 
 
+def _write_minutes(rows: DataFrame, folder: str) -> None:
+    write_key_values(rows, "caller", "minutes", folder)
+
+
 def long_std_callers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per caller, the longest long-distance call over one hour, in whole minutes."""
-    result = ops.longest_long_call_per_caller(call_durations(spark, tables_dir))
-    if output_dir is not None:
-        write_key_values(result, "caller", "minutes", output_dir)
-    return result
+    """Per caller, the longest long-distance call over one hour, in whole minutes, also written as ``caller<TAB>minutes`` lines."""
+    return delivered(ops.longest_long_call_per_caller(call_durations(spark, tables_dir)), _write_minutes, output_dir, "long-std-callers")
 
 
 def total_std_callers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Callers whose total long-distance time exceeds one hour, in whole minutes."""
-    result = ops.total_std_minutes_per_caller(call_durations(spark, tables_dir))
-    if output_dir is not None:
-        write_key_values(result, "caller", "minutes", output_dir)
-    return result
+    """Callers whose total long-distance time exceeds one hour, in whole minutes, also written as ``caller<TAB>minutes`` lines."""
+    return delivered(ops.total_std_minutes_per_caller(call_durations(spark, tables_dir)), _write_minutes, output_dir, "total-std-callers")
 
 
 def call_minutes_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import joins as ops
 from millrace.sources import food as src
 from millrace.sources.landing import FOOD_LINES, read_table
-from millrace.sources.sinks import stored_once, write_joined_rows, write_table
+from millrace.sources.sinks import delivered, quarantined, stored_once, write_joined_rows
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,21 +23,16 @@ def ingest_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_tagged_lines(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Food record lines that fail the record rules, for quarantine."""
     rejected = src.reject_tagged_lines(_lines(spark, tables_dir))
-    if quarantine_dir is not None:
-        write_table(rejected, quarantine_dir)
-    return rejected
+    return quarantined(rejected, quarantine_dir, "rejected-tagged-lines")
 
 
 def price_quantity_join(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per item with its price and quantity; items with duplicate records dropped.
 
-    With an output folder the rows are also written as ``item price quantity``
-    lines, with ``null`` for a missing side.
+    The rows are also written as ``item price quantity`` lines, with ``null`` for a
+    missing side.
     """
-    result = ops.unique_key_join(ingest_tagged(spark, tables_dir))
-    if output_dir is not None:
-        write_joined_rows(result, output_dir)
-    return result
+    return delivered(ops.unique_key_join(ingest_tagged(spark, tables_dir)), write_joined_rows, output_dir, "price-quantity")
 
 
 def price_quantity_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:

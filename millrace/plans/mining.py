@@ -31,12 +31,13 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import itemsets as ops
-from millrace.sources.sinks import is_committed, list_folder, path_exists, work_root, write_itemsets
+from millrace.sources.sinks import is_committed, list_folder, path_exists, publish_version, work_root, write_itemsets
 
 # The largest itemset size mined unless the caller caps it lower.
 DEFAULT_MAX_SIZE = 100
@@ -99,13 +100,21 @@ class MiningRun:
             return self.spark.read.parquet(self.final_folder)
         return self._union(self.level_folders)
 
-    def write_text(self, output_dir: str) -> None:
+    def write_text(self, output_dir: str) -> str:
         """Write every level as ``item item<TAB>support`` lines in its own folder
-        (``frequent_itemsets_K``), and the union in ``frequent_itemsets``."""
-        output_dir = output_dir.rstrip("/")
+        (``frequent_itemsets_K``), and the union in ``frequent_itemsets``.
+
+        They go to a new version of ``output_dir``, which replaces an earlier
+        run's as a whole once it is complete; returns its path, which
+        :func:`millrace.sources.sinks.current_version` finds.
+        """
+        version = f"run-{uuid.uuid4().hex}"
+        folder = f"{output_dir.rstrip('/')}/{version}"
         for size in sorted(self.level_folders):
-            write_itemsets(self.spark.read.parquet(self.level_folders[size]), f"{output_dir}/{LEVEL_PREFIX}{size}")
-        write_itemsets(self.frequent_itemsets(), f"{output_dir}/{FINAL_FOLDER}")
+            write_itemsets(self.spark.read.parquet(self.level_folders[size]), f"{folder}/{LEVEL_PREFIX}{size}")
+        write_itemsets(self.frequent_itemsets(), f"{folder}/{FINAL_FOLDER}")
+        publish_version(self.spark, output_dir, version)
+        return folder
 
     def candidates(self) -> DataFrame:
         """Every candidate of the written levels k >= 2 with its support."""
@@ -268,13 +277,7 @@ def mine(
         dictionary = spark.read.parquet(dict_path)
 
     def decode(df: DataFrame) -> DataFrame:
-        """Replace id arrays in ``items`` by sorted item strings."""
-        others = [c for c in df.columns if c not in group_cols and c != "items"]
-        exploded = df.select(*group_cols, F.col("items").alias("_ids"), *others, F.explode("items").alias("id"))
-        named = exploded.join(ops.maybe_broadcast(dictionary, run.levels[0].n_frequent), [*group_cols, "id"])
-        return named.groupBy(*group_cols, "_ids").agg(
-            F.array_sort(F.collect_list("item")).alias("items"), *[F.first(c).alias(c) for c in others]
-        ).select(*group_cols, "items", *others)
+        return ops.named_itemsets(df, dictionary, run.levels[0].n_frequent, group_cols)
 
     k = 1
     seeds_path = None
@@ -427,3 +430,31 @@ def run_totals(spark: SparkSession, run: MiningRun) -> DataFrame:
         [(len(run.levels), sum(lv.n_frequent for lv in run.levels), sum(counted) if counted else None)],
         "n_levels INT, n_itemsets BIGINT, n_candidates BIGINT",
     )
+
+
+def totals_by_threshold(run: MiningRun, min_counts: Sequence[int]) -> dict[int, tuple[int, int, int]]:
+    """Levels processed, candidates generated and itemsets found by the runs of higher thresholds.
+
+    ``run`` kept its candidates and was mined at the lowest of ``min_counts``. A
+    higher threshold generates just those of its candidates whose smaller subsets
+    all reach it, so the lowest support among a candidate's subsets tells which
+    runs would have counted it.
+    """
+    frequent = run.frequent_itemsets().select("items", "size", "support")
+    subsets = ops.one_item_smaller_subsets(run.candidates().where(F.col("size") > 2).select("items")) if run.candidate_folders else None
+    frames = [frequent.select("size", F.lit(None).cast("bigint").alias("_lowest"), "support")]
+    if subsets is not None:
+        known = frequent.select(F.col("items").alias("subset"), "support")
+        lowest = subsets.join(known, "subset").groupBy("items").agg(F.min("support").alias("_lowest"))
+        frames.append(lowest.select(F.size("items").alias("size"), "_lowest", F.lit(None).cast("bigint").alias("support")))
+    counts = [F.count_if(F.col(name) >= m).alias(f"{name}_{m}") for m in min_counts for name in ("support", "_lowest")]
+    by_size = {row["size"]: row for row in reduce(DataFrame.unionByName, frames).groupBy("size").agg(*counts).collect()}
+
+    totals = {}
+    for m in min_counts:
+        found = [row[f"support_{m}"] for row in by_size.values()]
+        items = by_size[1][f"support_{m}"] if 1 in by_size else 0
+        # Any two frequent items are a candidate; all items are the candidates of the first level.
+        candidates = [items * (items - 1) // 2, *(row[f"_lowest_{m}"] for size, row in by_size.items() if size > 2)]
+        totals[m] = (1 + sum(n > 0 for n in candidates), sum(candidates), sum(found))
+    return totals

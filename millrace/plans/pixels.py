@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import histogram as hist
 from millrace.operators.histogram import dense_histogram_sql
 from millrace.sources import pixels as src
 from millrace.sources.landing import PIXEL_LINES, read_table
-from millrace.sources.sinks import write_sorted_key_values, write_table
+from millrace.sources.sinks import delivered, quarantined, stored_once, write_sorted_key_values
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,9 +24,7 @@ def ingest_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_pixel_tokens(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Tokens that are not valid integers, with their position, for quarantine."""
     rejected = src.reject_pixel_tokens(_lines(spark, tables_dir))
-    if quarantine_dir is not None:
-        write_table(rejected, quarantine_dir)
-    return rejected
+    return quarantined(rejected, quarantine_dir, "rejected-pixel-tokens")
 
 
 def sparse_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +35,12 @@ def sparse_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_histogram(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count of every pixel value from 0 to the largest seen, sorted by value.
 
-    With an output folder the histogram is also written as ``value<TAB>frequency``
-    lines in value order.
+    The histogram is also written as ``value<TAB>frequency`` lines in value order.
     """
-    result = hist.dense_histogram(ingest_pixels(spark, tables_dir)).orderBy("value")
-    if output_dir is not None:
-        write_sorted_key_values(result, "value", "frequency", output_dir)
-    return result
+    result = hist.dense_histogram(ingest_pixels(spark, tables_dir))
+    return delivered(
+        result, lambda rows, folder: write_sorted_key_values(rows, "value", "frequency", folder), output_dir, "dense-histogram"
+    ).orderBy("value")
 
 
 def per_frame_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +52,19 @@ def per_frame_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def equalize_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every image row with its frame's contrast evened out: ``pixels`` from 0 to 255 in token order.
+
+    A bad token is null and a blank line an empty array; repeated rows count and stay.
+    """
+    rows = src.pixel_rows(_lines(spark, tables_dir))
+    pixels = rows.select("file_path", F.explode("values").alias("value")).where(F.col("value").isNotNull())
+    counts = stored_once(hist.value_counts(pixels, group_cols=["file_path"]), "frame-histograms")
+    sizes = counts.groupBy("file_path").agg(F.sum("frequency").alias("frequency"))
+    levels = hist.equalized_levels(counts, ["file_path"])
+    return hist.replace_values(rows, levels, "file_path", sizes).withColumnRenamed("values", "pixels")
+
+
 # Reference queries in DuckDB SQL over ``pixel_lines``.
 _PIXELS_SQL = src.PIXEL_TOKENS_SQL + ", pixels AS (SELECT * FROM typed WHERE value IS NOT NULL)\n"
 
@@ -80,3 +91,31 @@ UNION ALL
 SELECT file_path, value, frequency FROM counts WHERE value < 0
 """
 )
+
+EQUALIZE_FRAMES_SQL = (
+    src.PIXEL_TOKENS_SQL
+    + """, counts AS (
+    SELECT file_path, value, count(*) AS n FROM typed WHERE value IS NOT NULL GROUP BY file_path, value
+), summed AS (
+    SELECT file_path, value, sum(n) OVER (PARTITION BY file_path ORDER BY value) AS c, sum(n) OVER (PARTITION BY file_path) AS total
+    FROM counts
+), bounds AS (
+    SELECT file_path, min(c) AS c0 FROM summed GROUP BY file_path
+), levels AS (
+    SELECT file_path, value,
+           CASE WHEN total = c0 THEN 0 ELSE (510 * (c - c0) + total - c0) // (2 * (total - c0)) END AS level
+    FROM summed JOIN bounds USING (file_path)
+), split AS (
+    SELECT row_number() OVER () AS id, record_id, file_path, line_no,
+           CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \\t\\n\\r\\f\\x0B]+') END AS tokens
+    FROM stripped
+), placed AS (
+    SELECT id, file_path, unnest(tokens) AS token, unnest(range(len(tokens))) AS place FROM split
+), lookups AS (
+    SELECT id, list(CAST(level AS INTEGER) ORDER BY place) AS pixels
+    FROM (SELECT *, CASE WHEN regexp_full_match(token, '[+-]?[0-9]+') THEN try_cast(token AS BIGINT) END AS value FROM placed)
+    LEFT JOIN levels USING (file_path, value) GROUP BY id
+)
+SELECT record_id, file_path, line_no, coalesce(pixels, []) AS pixels FROM split LEFT JOIN lookups USING (id)
+"""
+)

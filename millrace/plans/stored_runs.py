@@ -8,6 +8,7 @@ runs never interacts.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from millrace.functions.text import file_name, parent_folder, strip
 from millrace.operators import itemsets as ops
 from millrace.sources import itemset_files as src
 from millrace.sources.landing import ALL_FEEDS, LEVEL_LINES, read_table
+from millrace.sources.sinks import delivered, new_work_folder, stored_once
+
+LOG = logging.getLogger(__name__)
 
 RUN = ["run"]
 # Runs with conflicts that an error message names.
@@ -56,19 +60,22 @@ def _write_runs(merged: DataFrame, output_dir: str) -> None:
     by_size.select("run", "value").write.partitionBy("run").text(output_dir)
 
 
+def _merged_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_itemsets(spark, tables_dir).select("run", "items", "size", "support").distinct()
+
+
 def union_levels(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's final list of frequent itemsets: distinct (run, items, support).
 
-    With an output folder, every run without support conflicts is written as
-    one merged ``item item<TAB>support`` file (a folder per run); then, if any
-    run has an itemset with two different supports, the call fails naming
-    the first of those runs, whose merge is not written.
+    Every run without support conflicts is also written as one merged
+    ``item item<TAB>support`` file (a folder per run), in the shared work folder
+    if none is named. With a named folder the call then fails if any run has an
+    itemset with two different supports, naming the first of those runs.
     """
-    rows = ingest_itemsets(spark, tables_dir)
-    merged = rows.select("run", "items", "size", "support").distinct()
+    merged = stored_once(_merged_levels(spark, tables_dir), "merged-levels")
+    conflicted = merged.groupBy("run", "items").count().where(F.col("count") > 1).select("run").distinct()
+    _write_runs(merged.join(conflicted, "run", "left_anti"), output_dir or new_work_folder(spark, "merged-runs"))
     if output_dir is not None:
-        conflicted = support_conflicts(spark, tables_dir).select("run").distinct()
-        _write_runs(merged.join(conflicted, "run", "left_anti"), output_dir)
         named = [r["run"] for r in conflicted.orderBy("run").limit(NAMED_RUNS + 1).collect()]
         if named:
             more = " and more" if len(named) > NAMED_RUNS else ""
@@ -89,24 +96,26 @@ def merge_run_levels(spark: SparkSession, tables_dir: str, run: str, output_dir:
 
 def level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and itemset size: count, and minimum, maximum and mean support."""
-    return ops.level_summary(union_levels(spark, tables_dir), RUN)
+    return ops.level_summary(_merged_levels(spark, tables_dir), RUN)
 
 
 def generate_candidates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each run and stored size k, the pruned (k+1)-candidates.
 
-    With an output folder, the candidates are written as ``item item ...``
-    lines under ``run=RUN/size=K``.
+    The candidates are also written as ``item item ...`` lines under
+    ``run=RUN/size=K``, and their number is logged.
     """
     frequent = ingest_itemsets(spark, tables_dir).select("run", "items").distinct()
-    candidates = ops.generate_candidates(frequent, RUN)
-    if output_dir is not None:
-        candidates.select("run", "size", F.array_join("items", " ").alias("value")).write.partitionBy(
-            "run", "size"
-        ).text(output_dir)
+    candidates = delivered(ops.generate_candidates(frequent, RUN), _write_candidates, output_dir, "candidates")
+    LOG.info("generated %d candidates", candidates.count())
     return candidates
 
 
+def _write_candidates(candidates: DataFrame, folder: str) -> None:
+    lines = candidates.select("run", "size", F.array_join("items", " ").alias("value"))
+    lines.write.partitionBy("run", "size").text(folder)
+
+
 def closure_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored itemsets whose one-item-smaller subset is missing from their run."""
     return ops.closure_violations(ingest_itemsets(spark, tables_dir).select("run", "items"), RUN)
@@ -149,11 +158,13 @@ def compact_parts(spark: SparkSession, tables_dir: str, output_dir: str | None =
     result = numbered.select(
         "folder", (F.col("_offset") + F.col("_rank")).cast("bigint").alias("seq"), "line"
     )
-    if output_dir is not None:
-        result.repartition("folder").sortWithinPartitions("folder", "seq").select(
-            "folder", F.col("line").alias("value")
-        ).write.partitionBy("folder").text(output_dir)
-    return result
+    return delivered(result, _write_folders, output_dir, "compacted")
+
+
+def _write_folders(compacted: DataFrame, output_dir: str) -> None:
+    """One ordered text file for every folder."""
+    lines = compacted.repartition("folder").sortWithinPartitions("folder", "seq").select("folder", F.col("line").alias("value"))
+    lines.write.partitionBy("folder").text(output_dir)
 
 
 def compacted_line_counts(compacted: DataFrame) -> DataFrame:

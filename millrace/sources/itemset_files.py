@@ -57,19 +57,23 @@ def ingest_itemsets(lines: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(lines: DataFrame) -> DataFrame:
+    parsed = lines.where(F.col("line").isNotNull()).select("file_path", canonical_itemset("line").alias("items"))
+    return parsed.where(F.size("items") > 0)
+
+
+def file_candidates(lines: DataFrame) -> DataFrame:
+    """The distinct canonical candidates of every candidate file: ``file_path, items``."""
+    return _candidates(lines).distinct()
+
+
 def ingest_candidates(lines: DataFrame) -> DataFrame:
     """One row per distinct canonical candidate itemset over all candidate files.
 
     A candidate listed twice, in one file or several, appears once. Sizes may
     be mixed.
     """
-    items = canonical_itemset("line")
-    parsed = lines.where(F.col("line").isNotNull()).select(items.alias("items"))
-    return (
-        parsed.where(F.size("items") > 0)
-        .distinct()
-        .select("items", F.size("items").alias("size"))
-    )
+    return _candidates(lines).select("items").distinct().select("items", F.size("items").alias("size"))
 
 
 # Reference queries in DuckDB SQL over ``level_lines`` and ``candidate_lines``.

@@ -17,6 +17,12 @@ PIXEL_COLUMNS = ["record_id", "file_path", "line_no", "token_no", "value"]
 REJECTED_TOKEN_COLUMNS = ["record_id", "file_path", "line_no", "token_no", "token"]
 
 
+def pixel_rows(lines: DataFrame) -> DataFrame:
+    """One row per non-null line with the value of every token in ``values``, null for a bad one."""
+    values = F.transform(split_whitespace("line"), strict_bigint)
+    return lines.where(F.col("line").isNotNull()).select("record_id", "file_path", "line_no", values.alias("values"))
+
+
 def pixel_tokens(lines: DataFrame) -> DataFrame:
     """One row per token of every non-null line, with its position and parsed value."""
     tokens = lines.where(F.col("line").isNotNull()).select(

@@ -10,11 +10,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+# Markers that name the version of an output folder that readers find; the last one counts.
+CURRENT_PREFIX = "_current-"
+# Largest measured size in bytes of a table that jobs copy to every task.
+BROADCAST_BYTES = 64 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,12 +52,53 @@ def stored_once(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def delivered(df: DataFrame, write: Callable[[DataFrame, str], None], folder: str | None, purpose: str) -> DataFrame:
+    """Compute ``df`` once, ``write`` its lines to ``folder``, and return the stored rows.
+
+    Without a folder the lines go to a fresh one in the shared work folder.
+    """
+    rows = stored_once(df, purpose)
+    write(rows, folder or new_work_folder(df.sparkSession, f"{purpose}-lines"))
+    return rows
+
+
+def quarantined(rejected: DataFrame, folder: str | None, purpose: str) -> DataFrame:
+    """Write rejected rows to a quarantine table, a fresh one if no folder is named, and return its rows."""
+    folder = folder or new_work_folder(rejected.sparkSession, purpose)
+    write_table(rejected, folder)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(folder)
+
+
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make ``version``, a finished folder inside ``folder``, the one that readers find.
+
+    Each publication adds an empty marker with the next number, so the switch is one
+    file and nothing is overwritten or deleted.
+    """
+    taken = [name for name in list_folder(spark, folder) if name.startswith(CURRENT_PREFIX)]
+    number = int(taken[-1][len(CURRENT_PREFIX) :].split("-", 1)[0]) + 1 if taken else 1
+    fs, marker = _fs(spark, f"{folder.rstrip('/')}/{CURRENT_PREFIX}{number:010d}-{version}")
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the version published last in ``folder``, or None."""
+    taken = [name for name in list_folder(spark, folder) if name.startswith(CURRENT_PREFIX)]
+    return f"{folder.rstrip('/')}/{taken[-1][len(CURRENT_PREFIX) :].split('-', 1)[1]}" if taken else None
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system in front, as file scans report it."""
+    fs, hpath = _fs(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -46,6 +46,12 @@ CASES = [
     (baskets.basket_size_histogram, baskets.BASKET_SIZE_HISTOGRAM_SQL),
     (baskets.ingest_candidates, baskets.INGEST_CANDIDATES_SQL),
     (baskets.candidate_support, baskets.CANDIDATE_SUPPORT_SQL),
+    (baskets.count_candidate_files, baskets.COUNT_CANDIDATE_FILES_SQL),
+    (baskets.closed_itemsets, baskets.CLOSED_ITEMSETS_SQL),
+    (baskets.basket_recommendations, baskets.BASKET_RECOMMENDATIONS_SQL),
+    (baskets.basket_item_pairs_lift, baskets.BASKET_ITEM_PAIRS_LIFT_SQL),
+    (baskets.mining_totals, baskets.MINING_TOTALS_SQL),
+    (pixels.equalize_frames, pixels.EQUALIZE_FRAMES_SQL),
     (pixels.dense_histogram, pixels.DENSE_HISTOGRAM_SQL),
     (pixels.ingest_pixels, pixel_lines.INGEST_PIXELS_SQL),
     (pixels.reject_pixel_tokens, pixel_lines.REJECT_PIXEL_TOKENS_SQL),

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from millrace.operators import itemsets as ops
+from millrace.operators.itemset_trees import contained_support
 from millrace.plans import baskets, mining
 
 
@@ -162,8 +163,8 @@ def test_contained_support_matches_brute_force(spark):
     tx = _tx(spark, data)
     cands = [("a",), ("a", "b"), ("b", "c", "d"), ("a", "h"), ("z",), ("a", "b", "c", "d", "e")]
     cdf = spark.createDataFrame([(list(c),) for c in cands], "items ARRAY<STRING>")
-    weighted = ops.weighted_baskets(tx)
-    got = {tuple(r["items"]): r["support"] for r in ops.contained_support(weighted, cdf, ops.weighted_item_support(weighted)).collect()}
+    # Small trees make the baskets walk several of them.
+    got = {tuple(r["items"]): r["support"] for size in (1 << 20, 40) for r in contained_support(tx, cdf, tree_bytes=size).collect()}
     expected = {}
     for c in cands:
         n = sum(1 for b in data if set(c) <= set(b))

@@ -15,6 +15,7 @@ from millrace.plans import baskets, calls, food, pixels, stored_runs
 from millrace.plans.mining import min_count_for
 from millrace.sources import calls as call_lines
 from millrace.sources.landing import scan_lines
+from millrace.sources.sinks import current_version
 
 
 def _text(folder):
@@ -172,7 +173,7 @@ def test_mined_levels_as_text_read_back(spark, scratch_dir):
     out = os.path.join(scratch_dir, "mined", "run1")
     result = baskets.frequent_itemsets(spark, _tables(), fraction=0.05, text_output_dir=out)
     expected = sorted((tuple(r["items"]), r["support"]) for r in result.collect())
-    levels = sorted(glob.glob(os.path.join(out, "frequent_itemsets_*")))
+    levels = sorted(glob.glob(os.path.join(current_version(spark, out), "frequent_itemsets_*")))
     assert levels
     read_back = ingest_itemsets(scan_lines(spark, levels, root=os.path.join(scratch_dir)))
     assert sorted((tuple(r["items"]), r["support"]) for r in read_back.collect()) == expected
@@ -200,3 +201,39 @@ def test_candidates_are_written_per_run_and_size(spark, scratch_dir):
         size = int(os.path.basename(folder)[len("size="):])
         written[(run, size)] = set(_text(folder))
     assert written == expected
+
+
+def test_a_second_run_replaces_the_levels_of_the_first(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "mined")
+    first = baskets.frequent_itemsets(spark, _tables(), fraction=0.02, output_root=out, text_output_dir=f"{out}-text")
+    second = baskets.frequent_itemsets(spark, _tables(), fraction=0.3, output_root=out, text_output_dir=f"{out}-text")
+    assert first.agg(F.max("size")).first()[0] > second.agg(F.max("size")).first()[0]
+    levels = {f"frequent_itemsets_{r['size']}" for r in second.select("size").distinct().collect()}
+    for folder in (out, f"{out}-text"):
+        held = {name for name in os.listdir(current_version(spark, folder)) if name.startswith("frequent_itemsets_")}
+        # A last level without itemsets may follow the last one with some.
+        assert levels <= held and len(held) <= len(levels) + 1
+    stored = spark.read.parquet(f"{current_version(spark, out)}/frequent_itemsets")
+    assert sorted(map(str, stored.select(*second.columns).collect())) == sorted(map(str, second.collect()))
+    lines = _text(os.path.join(current_version(spark, f"{out}-text"), "frequent_itemsets"))
+    assert len(lines) == second.count()
+
+
+def test_jobs_leave_their_lines_in_the_work_folder_when_none_is_named(spark):
+    from millrace.sources.sinks import work_root
+
+    def folders():
+        return set(glob.glob(f"{work_root(spark).removeprefix('file:')}/millrace/*/*"))
+
+    for job, purpose in [
+        (calls.long_std_callers, "long-std-callers-lines"), (calls.total_std_callers, "total-std-callers-lines"),
+        (food.price_quantity_join, "price-quantity-lines"), (pixels.dense_histogram, "dense-histogram-lines"),
+        (stored_runs.union_levels, "merged-runs"), (stored_runs.compact_parts, "compacted-lines"),
+        (stored_runs.generate_candidates, "candidates-lines"), (calls.reject_call_lines, "rejected-call-lines"),
+        (baskets.reject_basket_lines, "rejected-basket-lines"), (food.reject_tagged_lines, "rejected-tagged-lines"),
+        (pixels.reject_pixel_tokens, "rejected-pixel-tokens"),
+    ]:
+        before = folders()
+        job(spark, _tables())
+        new = [folder for folder in folders() - before if folder.split("/")[-2] == purpose]
+        assert len(new) == 1 and os.path.exists(f"{new[0]}/_SUCCESS"), purpose
