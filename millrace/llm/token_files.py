@@ -19,17 +19,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import read_documents
-from millrace.llm.tokens import END_ID, encode, tokenizer_file, vocabulary_size
+from millrace.llm.tables import read_documents, stored
+from millrace.llm.tokens import END_ID, document_ids, id_type, tokenizer_file, vocabulary_size
 from millrace.sources.sinks import new_work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 BLOCK_TOKENS = 1 << 16
-SEGMENT_ROWS = 16384
+#: Bytes of ids, before packing, that a file holds about.
+SEGMENT_BYTES = 1 << 25
 BLOCKS = "segment int, first long, n_tokens long, width int, doc_ids array<long>, lengths array<long>, payload binary"
+BLOCK_COLUMNS = ["first", "n_tokens", "width", "doc_ids", "lengths", "payload"]
+BLOCK_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
 
 def bit_width(vocabulary: int) -> int:
@@ -67,32 +71,34 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Write the ids of every document, in ascending ``doc_id`` order, to ``folder``.
 
     Each document is closed by ``end_id``; a null text is empty, and null ids come first.
+    Texts are encoded where they are read and stored, and only their ids are sorted.
     """
-    spark, width = docs.sparkSession, bit_width(vocabulary_size(tokenizer))
+    spark, width, held = docs.sparkSession, bit_width(vocabulary_size(tokenizer)), id_type(tokenizer)
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, held, ids, lengths = 0, [], [], []
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size, doc_ids, ids = 0, 0, [], []
 
-        def block() -> pd.DataFrame:
-            tokens = np.concatenate(ids)
-            row = (first, len(tokens), width, list(held), list(lengths), pack_bits(tokens, width))
-            return pd.DataFrame([row], columns=["first", "n_tokens", "width", "doc_ids", "lengths", "payload"])
+        def block() -> pa.RecordBatch:
+            tokens = np.frombuffer(b"".join(ids), held)
+            lengths = [len(own) // tokens.itemsize for own in ids]
+            columns = [[first], [size], [width], [doc_ids], [lengths], [pack_bits(tokens, width)]]
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, BLOCK_TYPES)], BLOCK_COLUMNS)
 
         for batch in batches:
-            for doc_id, text in batch.itertuples(index=False):
-                ids.append(encode(tokenizer, text, end_id))
-                held.append(None if pd.isna(doc_id) else int(doc_id))
-                lengths.append(len(ids[-1]))
-                if sum(lengths) >= block_tokens:
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                doc_ids.append(doc_id)
+                ids.append(own)
+                size += len(own) // np.dtype(held).itemsize
+                if size >= block_tokens:
                     yield block()
-                    first += sum(lengths)
-                    held, ids, lengths = [], [], []
-        if held:
+                    first, size, doc_ids, ids = first + size, 0, [], []
+        if ids:
             yield block()
 
-    parts = max(1, -(-docs.count() // SEGMENT_ROWS))
-    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    packed = ordered.mapInPandas(blocks, BLOCKS.removeprefix("segment int, "))
+    encoded = stored(document_ids(docs, tokenizer, end_id), "document-ids")
+    size = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    ordered = encoded.repartitionByRange(max(1, -(-size // SEGMENT_BYTES)), "doc_id").sortWithinPartitions("doc_id")
+    packed = ordered.mapInArrow(blocks, BLOCKS.removeprefix("segment int, "))
     packed.select(F.spark_partition_id().alias("segment"), "*").write.parquet(f"{folder}/blocks")
     before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     sizes = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks").groupBy("segment").agg(F.sum("n_tokens").alias("n_tokens"))

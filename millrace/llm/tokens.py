@@ -10,17 +10,20 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 0
 PIECE_CHARS = 1 << 16
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-#: Latin letters whose form never depends on their neighbours, and at most one mark after them.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
-#: Words whose ids a worker remembers, and their greatest length; about 70 MB.
+#: Latin letters whose form never depends on their neighbours, and the marks after them; an apostrophe may belong to the word.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Words whose ids a worker remembers, with their marks and without, and their greatest length; about 70 MB each.
 WORDS_KEPT = 350_000
 WORD_CHARS_KEPT = 64
+MARKS_KEPT = 10_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,8 +41,8 @@ class _WordIds(dict[str, bytes]):
     """Ids of single words, each with the space before it; remembers those a worker met first.
 
     A word of plain letters goes straight to the tokenizer's model, in the form
-    that the tokenizer itself gives to its letters; a comma, full stop or line break
-    after it is encoded on its own. This takes a third of the time of a whole encoding.
+    that the tokenizer itself gives to its letters; the marks or the line break
+    after it are encoded on their own. This takes a third of the time of a whole encoding.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -52,7 +55,8 @@ class _WordIds(dict[str, bytes]):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.letters = {ord(letter): prepared(letter) for letter in map(chr, range(256)) if PLAIN_WORD.fullmatch(letter)}
         self.space = prepared(" a").removesuffix(prepared("a"))
-        self.marks = {mark: self.encoded(mark) for mark in ("", ",", ".", "\n")}
+        self.forms: dict[str, bytes] = {}
+        self.marks = {"": b"", "\n": self.encoded("\n")}
 
     def __missing__(self, word: str) -> bytes:
         before, line_break, after = word.partition("\n")
@@ -72,10 +76,18 @@ class _WordIds(dict[str, bytes]):
         if parts is None:
             return None
         letters, mark = parts.groups()
-        ids = self.get(letters) if mark and space == self.space else None
+        form = space + letters.translate(self.letters)
+        ids = self.forms.get(form)
         if ids is None:
-            ids = array("I", [token.id for token in self.model.tokenize(space + letters.translate(self.letters))]).tobytes()
-        return ids + self.marks[mark]
+            ids = array("I", [token.id for token in self.model.tokenize(form)]).tobytes()
+            if len(self.forms) < WORDS_KEPT and len(form) <= WORD_CHARS_KEPT:
+                self.forms[form] = ids
+        after = self.marks.get(mark)
+        if after is None:
+            after = self.encoded(mark)
+            if len(self.marks) < MARKS_KEPT and len(mark) <= WORD_CHARS_KEPT:
+                self.marks[mark] = after
+        return ids + after
 
     def encoded(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -130,6 +142,25 @@ def encode(path: str, text: str | None, end_id: int = END_ID) -> np.ndarray:
     return np.concatenate([*ids, np.array([end_id], np.uint32)])
 
 
+def id_type(path: str) -> str:
+    """The smaller of two unsigned integer types that hold every id of the vocabulary."""
+    return "<u2" if vocabulary_size(path) <= 1 << 16 else "<u4"
+
+
+def document_ids(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
+    """``doc_id`` and all ``ids`` of every document, in the form of :func:`id_type`, encoded where the text is read."""
+    held = id_type(path)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 512):
+                rows = batch.slice(first, 512)
+                ids = [encode(path, text, end_id).astype(held).tobytes() for text in rows.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encoded, "doc_id long, ids binary")
+
+
 def token_pieces(docs: DataFrame, path: str, piece_tokens: int, end_id: int = END_ID) -> DataFrame:
     """Ids of every document, cut only where it is longer than ``piece_tokens``.
 

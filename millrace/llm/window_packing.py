@@ -12,15 +12,13 @@ its own with its ids at hand, so only as many documents are cut as windows stay
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import read_documents, text_or_empty
-from millrace.llm.tokens import encode, tokenizer_file, vocabulary_size
+from millrace.llm.tokens import document_ids, id_type, tokenizer_file
 
 WINDOW_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
@@ -133,15 +131,7 @@ def window_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKEN
     A null text is empty, repeated rows are separate documents, a null ``doc_id``
     stays null, and other columns are ignored. ``tokenizer`` must be readable on every worker.
     """
-    small = vocabulary_size(tokenizer) <= 1 << 16
-    held = "<u2" if small else "<u4"
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
-                ids = [encode(tokenizer, text, end_id).astype(held).tobytes() for text in rows.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    held = id_type(tokenizer)
 
     def packed(key: tuple, shard: pa.Table) -> pa.Table:
         doc_ids, documents = shard["doc_id"].combine_chunks(), [np.frombuffer(ids, held) for ids in shard["ids"].to_pylist()]
@@ -168,8 +158,7 @@ def window_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKEN
 
     size = docs.agg(F.sum(F.octet_length(text_or_empty()) + DOCUMENT_BYTES)).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encoded, "doc_id long, ids binary")
-    dealt = ids.withColumn("shard", F.monotonically_increasing_id() % shards)
+    dealt = document_ids(docs, tokenizer, end_id).withColumn("shard", F.monotonically_increasing_id() % shards)
     return dealt.groupBy("shard").applyInArrow(
         packed, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

@@ -42,7 +42,7 @@ def test_cut_texts_have_the_ids_of_the_whole(monkeypatch):
 
 
 def test_words_looked_up_have_the_ids_of_the_whole_text():
-    text = "In, in. Straße, ÀÉ; don't a,b ,, . , x. ÿ× ª º e\u0301x ſ. İ, in,  in\nIn, one.\nTwo 3, é, ä. <unk> "
+    text = "In, in. Straße, ÀÉ; don't a,b ,, . , x. ÿ× ª º e\u0301x ſ. İ, in!! on$$$ it's. it.'s x'' a_b a_ (b) c) d-e f... g?!\u0301 h.\" no.\u00a0x i.1 j.²  in,  in\nIn, one.\nTwo 3, é, ä. <unk> "
     for name in (token_files.TOKENIZER, packing.TOKENIZER):
         path = tokens.tokenizer_file(name)
         for part in [text, *text.split("  "), " a, ", ",", " ", ""] * 2:
