@@ -35,12 +35,18 @@ CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset
 CONTAINERS = set("article body div main section td".split())
 #: Words in a class, id or role that mark page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|complementary|contentinfo|cookies?|consent|copyright|disqus|footer|header|masthead|menu|modal|nav\w*"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|contentinfo|cookies?|consent|copyright|disqus|footer|header|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: Names of readers' comments, which are never the page's own text, however long.
+COMMENTS = re.compile(r"(?:^|[_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[_-])")
+#: Elements of running text; only a mark that is a furniture word as a whole, such as "ad" but not "share-price", tells what they are.
+PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+#: Addresses of a site's start page, where a headline's link never leads.
+START_PAGE = re.compile(r"(?:[a-z]+:)?(?://[^/]*)?/?(?:[?#].*)?", re.IGNORECASE)
 #: Class names that tell what a page has or allows, not what the element is.
 STATE = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled)$")
-#: How many times the text outside it an element must hold to count as text in spite of its mark. Readers' comments are often longer than the article.
+#: How many times the text outside it an element must hold to count as text in spite of its mark.
 OUTWEIGHS = 10
 FORM_OUTWEIGHS = 1
 
@@ -49,7 +55,8 @@ def furniture_mark(tag: str, marks: str) -> str | None:
     """What marks an element as furniture: the first such name in its class, id or role, or that it is a form."""
     if FURNITURE.search(marks):
         for name in marks.split():
-            if FURNITURE.search(name) and not STATE.search(name):
+            found = FURNITURE.search(name)
+            if found and not STATE.search(name) and (tag not in PROSE or found[0] == name):
                 return name
     return "<form>" if tag == "form" else None
 
@@ -70,14 +77,17 @@ class _Blocks(HTMLParser):
     """Collects the blocks of a page outside its furniture, forgiving unclosed and stray tags.
 
     ``hidden`` counts the running text under each chain of furniture marks,
-    outermost first. Marks in ``ignored`` hide nothing.
+    outermost first, and ``headed`` holds the chains over a main headline. Marks in
+    ``ignored`` hide nothing. A headline's link to its own page is running text.
     """
 
     def __init__(self, ignored: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.ignored = ignored
         self.hidden: dict[tuple[str, ...], int] = defaultdict(int)
-        self.open: list[tuple[str, str, bool, tuple[str, ...]]] = []  # tag, path, whether skipped, furniture marks
+        self.headed: set[tuple[str, ...]] = set()
+        # tag, path, whether skipped, furniture marks, address of the link round it, whether in a main headline
+        self.open: list[tuple[str, str, bool, tuple[str, ...], str | None, bool]] = []
         self.containers: list[tuple[int, int, str, str]] = []  # depth, number, path, tag
         self.blocks: list[Block] = []
         self.count = 0
@@ -98,7 +108,11 @@ class _Blocks(HTMLParser):
             self._close("p", CONTAINERS)
         elif tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._close(tag, CONTAINERS | {"ul", "ol", "dl", "table"} - {tag})
-        _, path, skipped, marked = self.open[-1] if self.open else ("", "", False, ())
+        elif tag == "a":
+            self._close("a", CONTAINERS)
+        _, path, skipped, marked, link, headline = self.open[-1] if self.open else ("", "", False, (), None, False)
+        if tag == "a":
+            link = dict(attrs).get("href") or link
         path = f"{path}/{tag}"
         if tag in SKIPPED and not (tag == "header" and any(opened == "article" for opened, *_ in self.open)):
             skipped = True
@@ -114,7 +128,7 @@ class _Blocks(HTMLParser):
             mark = furniture_mark(tag, marks)
             if mark and mark not in self.ignored:
                 marked = (*marked, mark)
-        self.open.append((tag, path, skipped, marked))
+        self.open.append((tag, path, skipped, marked, link, headline or tag == "h1"))
         if tag in CONTAINERS:
             self.count += 1
             self.containers.append((len(self.open), self.count, path, tag))
@@ -136,11 +150,14 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self.open and self.open[-1][2]:
+        _, _, skipped, marked, link, headline = self.open[-1] if self.open else ("", "", False, (), None, False)
+        if skipped:
             return
-        linked = any(tag == "a" for tag, *_ in self.open[-4:])
-        if self.open and (marked := self.open[-1][3]):
+        linked = link is not None and not (headline and not START_PAGE.fullmatch(link))
+        if marked:
             self.hidden[marked] += len(data.strip()) * (-1 if linked else 1)
+            if headline:
+                self.headed.add(marked)
             return
         if self.new_block or not self.blocks:
             self.blocks.append(Block(tuple(container[1:] for container in self.containers)))
@@ -150,12 +167,14 @@ class _Blocks(HTMLParser):
             self.blocks[-1].linked += len(data.strip())
 
 
-def _misleading_marks(shown: int, hidden: dict[tuple[str, ...], int]) -> frozenset[str]:
+def _misleading_marks(shown: int, hidden: dict[tuple[str, ...], int], headed: set[tuple[str, ...]]) -> frozenset[str]:
     """Furniture marks that hide the page's own text, found from the outermost inward.
 
     ``shown`` is the running text outside all marks. A mark misleads if what it
     hides outweighs that; of several, those with far less text than the largest still hide theirs.
+    A mark of readers' comments misleads only if the page's headline is under it, and not under a further one.
     """
+    headlines = {next((mark for mark in reversed(marks) if COMMENTS.search(mark)), None) for marks in headed}
     ignored: set[str] = set()
     while True:
         outside, inside = shown, defaultdict(int)
@@ -165,6 +184,7 @@ def _misleading_marks(shown: int, hidden: dict[tuple[str, ...], int]) -> frozens
                 outside += size
             else:
                 inside[outermost] += size
+        inside = {mark: size for mark, size in inside.items() if mark in headlines or not COMMENTS.search(mark)}
         largest = max(inside.values(), default=0)
         found = {mark for mark, size in inside.items() if size > max(0, outside) * (FORM_OUTWEIGHS if mark == "<form>" else OUTWEIGHS) and size * OUTWEIGHS >= largest}
         if not found:
@@ -182,7 +202,7 @@ def page_blocks(html: str | None) -> list[Block]:
     parser.close()
     if parser.hidden:
         shown = sum(len(block.text()) - 2 * block.linked for block in parser.blocks)
-        if ignored := _misleading_marks(shown, parser.hidden):
+        if ignored := _misleading_marks(shown, parser.hidden, parser.headed):
             parser = _Blocks(ignored)
             parser.feed(html or "")
             parser.close()

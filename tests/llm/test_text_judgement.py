@@ -169,3 +169,28 @@ def test_full_licence_texts_are_found(spark):
     found = {row.doc_id: (row.text_licence, row.licences) for row in licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     for i, name in enumerate(names.values()):
         assert found[2 * i][0] == name and name in found[2 * i][1] and found[2 * i + 1][0] is None and name in found[2 * i + 1][1]
+
+
+def test_comments_are_left_out_however_long_they_are():
+    article = "<h1>Title</h1><p>A short article of one paragraph that says what there is to say, and no more.</p>"
+    comments = "".join(f"<p>Reader {i} thinks that this could have been said in far fewer words than it was.</p>" for i in range(80))
+    text = "Title\nA short article of one paragraph that says what there is to say, and no more."
+    for block in (f"<div class=comments>{comments}</div>", f"<section id=disqus_thread class=disqus>{comments}</section>", f"<ol class=commentlist><li>{comments}</ol>"):
+        for page in (f"<article>{article}</article>{block}", f"<div class=post>{article}</div>{block}", f"<article>{article}{block}</article>"):
+            assert page_text(f"<body><div>{page}</div></body>") == text
+        assert page_text(f"<body><div class=comments-page>{article}{block}</div></body>") == text
+
+
+def test_article_parts_with_unlucky_names_stay():
+    body = "<p>The company said on Monday that it would keep its offices open for the whole of the year.</p>"
+    parts = f'<p class="byline">By A. Writer</p>{body}<p class="share-price">The price fell by three per cent.</p><p class="notice-period">Staff have a month.</p>'
+    text = f"By A. Writer\n{body[3:-4]}\nThe price fell by three per cent.\nStaff have a month."
+    assert page_text(f'<body><article>{parts}<p class="ad">Buy now</p></article></body>') == text
+
+
+def test_a_linked_headline_outside_the_text_container_stays():
+    body = "<p>One paragraph of running text that is long enough to be the article of this page.</p>" * 3
+    post = f'<div class=post><h1><b><i><u><a href="/2025/title">The title</a></u></i></b></h1><div class=content>{body}</div></div>'
+    links = "<div class=links><a href=/a>One</a> <a href=/b><b><i><u><s>Another long line of links</s></u></i></b></a></div>"
+    text = "The title\n" + "\n".join([body[3 : body.index("</p>")]] * 3)
+    assert page_text(f"<body><h1><a href=https://example.com/>Site</a></h1>{links}{post}</body>") == text
