@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millrace.sources.sinks import BROADCAST_BYTES, stored_once
+
 # Largest counted number of itemset rows broadcast to every task.
 BROADCAST_ROWS = 200_000
 # Largest number of frequent items whose ids every task looks up by itself.
@@ -38,8 +40,6 @@ CODED_ITEMS = 1_000_000
 PREFIX_ROWS_PER_TASK = 2_000
 # Items of a basket that one task pairs with each other, or with as many others.
 PAIR_BLOCK_ITEMS = 256
-# Upper bound on the salt buckets one prefix group is split into.
-MAX_PREFIX_SALT = 64
 
 
 def maybe_broadcast(df: DataFrame, counted_rows: int | None) -> DataFrame:
@@ -138,11 +138,15 @@ def _prefix_salted(frequent: DataFrame, group_cols: list[str]) -> DataFrame:
         F.element_at("items", -1).alias("_last"),
     )
     key = [*group_cols, "_k", "_prefix"]
-    group_sizes = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.least(F.lit(MAX_PREFIX_SALT), F.ceil(F.col("_n") / F.lit(PREFIX_ROWS_PER_TASK))).cast("int")
-    return keyed.join(group_sizes, key).withColumn("_salts", salts).withColumn(
+    # Only prefixes of more than one bucket are looked up. They are few, so their rows are not gathered by prefix first.
+    salts = F.ceil(F.col("_n") / F.lit(PREFIX_ROWS_PER_TASK)).cast("int").alias("_buckets")
+    large = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PREFIX_ROWS_PER_TASK).select(*key, salts)
+    large = stored_once(large, "large-prefixes")
+    size = large.agg(F.sum(F.octet_length(F.to_json(F.struct(*key))) + F.lit(32))).first()[0] or 0
+    salted = keyed.join(F.broadcast(large) if size <= BROADCAST_BYTES else large, key, "left")
+    return salted.withColumn("_salts", F.coalesce("_buckets", F.lit(1))).withColumn(
         "_bucket", F.pmod(F.xxhash64("_last"), F.col("_salts")).cast("int")
-    )
+    ).drop("_buckets")
 
 
 def join_on_prefix(

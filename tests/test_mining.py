@@ -200,3 +200,15 @@ def test_top_itemsets_order_and_ties(spark):
     )
     rows = [(r["size"], r["rank"], tuple(r["items"])) for r in ops.top_itemsets(df, 3).orderBy("size", "rank").collect()]
     assert rows == [(1, 1, ("c",)), (1, 2, ("a",)), (1, 3, ("b",)), (2, 1, ("a", "b"))]
+
+
+def test_a_prefix_of_300_000_itemsets_is_spread_evenly(spark):
+    from pyspark.sql import functions as F
+
+    frequent = spark.range(300_000).select(F.array(F.lit("a"), F.concat(F.lit("i"), F.col("id").cast("string"))).alias("items"))
+    salted = ops._prefix_salted(frequent.unionByName(spark.createDataFrame([(["b", "c"],)], "items ARRAY<STRING>")), [])
+    buckets = {(r["_prefix"][0], r["_bucket"]): r["count"] for r in salted.groupBy("_prefix", "_bucket").count().collect()}
+    assert len(buckets) == 151 and sum(buckets.values()) == 300_001
+    assert max(buckets.values()) < 1.2 * ops.PREFIX_ROWS_PER_TASK
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
