@@ -95,11 +95,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if ids:
             yield block()
 
-    encoded = stored(document_ids(docs, tokenizer, end_id), "document-ids")
+    encoded = stored(document_ids(docs, tokenizer, end_id), "document-ids", compression="zstd")
     size = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     ordered = encoded.repartitionByRange(max(1, -(-size // SEGMENT_BYTES)), "doc_id").sortWithinPartitions("doc_id")
     packed = ordered.mapInArrow(blocks, BLOCKS.removeprefix("segment int, "))
-    packed.select(F.spark_partition_id().alias("segment"), "*").write.parquet(f"{folder}/blocks")
+    packed.select(F.spark_partition_id().alias("segment"), "*").write.parquet(f"{folder}/blocks", compression="zstd")
     before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     sizes = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks").groupBy("segment").agg(F.sum("n_tokens").alias("n_tokens"))
     sizes.select("segment", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base")).write.parquet(f"{folder}/segments")
