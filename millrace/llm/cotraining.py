@@ -1,8 +1,8 @@
 """Document quality from two views that teach each other.
 
 One classifier sees only the text, as the mix of its character pairs. The other
-sees only what is known about the page: its source, language and size, and the
-layout of its lines and words. Both start from the labelled documents. In each
+sees only what is known about the page: its source, language and size, and how
+many lines it has of what length. Both start from the labelled documents. In each
 round, either view labels those of all unlabelled documents that it is surest
 of, and the other view learns from them. At the end each view's score is
 calibrated on labelled documents that neither has learned from, and the two are
@@ -20,15 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import read_documents
+from millrace.llm.tables import first_of_each, read_documents
 
 PAIR_BUCKETS = 256
 SOURCE_BUCKETS = 32
 LANGUAGE_BUCKETS = 8
-LAYOUT = 6
+LAYOUT = 3
 CHARACTERS_AT_ONCE = 1 << 20
 #: Labelled documents of each kind, good and bad, that are learned from.
 LABELLED_OF_A_KIND = 2000
@@ -56,11 +56,9 @@ def page_view(text: str | None, source: str | None, lang: str | None, n_chars: f
     view[zlib.crc32(repr(source).encode()) % SOURCE_BUCKETS] = 1
     view[SOURCE_BUCKETS + zlib.crc32(repr(lang).encode()) % LANGUAGE_BUCKETS] = 1
     text = text or ""
-    words, lines = text.split(), text.count("\n") + 1
+    lines = text.count("\n") + 1
     size = len(text) if n_chars is None or n_chars != n_chars else max(0, n_chars)
-    word_length = sum(map(len, words)) / max(1, len(words))
-    distinct = len(set(words)) / max(1, len(words))
-    view[-LAYOUT:] = np.log1p([size, len(words), lines, len(text) / lines, word_length]).tolist() + [distinct]
+    view[-LAYOUT:] = np.log1p([size, lines, len(text) / lines])
     return view
 
 
@@ -168,8 +166,8 @@ def _surest(docs: DataFrame, known: DataFrame, views: list[Logistic], taught: se
     scored = docs.where("doc_id is not null").select("doc_id", odds("text", "source", "lang", F.col("n_chars").cast("double")).alias("odds"))
     judged = scored.join(known, "doc_id", "left_anti").select("doc_id", F.posexplode("odds").alias("view", "odds")).where(F.abs("odds") >= float(np.log(SURE / (1 - SURE))))
     fresh = judged.where(~F.col("doc_id").isin(sorted(taught))).withColumn("good", F.col("odds") > 0)
-    place = F.row_number().over(Window.partitionBy("view", "good").orderBy(F.abs("odds").desc(), "doc_id"))
-    chosen = fresh.withColumn("place", place).where(F.col("place") <= TAUGHT_OF_A_KIND).select("view", "doc_id", "good").collect()
+    surest = first_of_each(fresh, ["view", "good"], [F.abs("odds").desc(), F.col("doc_id")], TAUGHT_OF_A_KIND)
+    chosen = surest.select("view", "doc_id", "good").collect()
     taught.update(row.doc_id for row in chosen)
     found, ids = _views_of(docs, sorted({row.doc_id for row in chosen}))
     verdicts = [{row.doc_id: row.good for row in chosen if row["view"] == view} for view in range(len(views))]

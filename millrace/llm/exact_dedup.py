@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import read_documents, stored, text_or_empty
+from millrace.llm.tables import read_documents, rows_by_key, stored, text_or_empty
 
 BLOCK_CHARS = 4096
 
@@ -99,9 +99,9 @@ def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     def key(digest: Column) -> Column:
         return F.concat_ws(":", digest, F.col("doc_id").cast("string"))
 
-    kept = duplicate_report(docs, block_chars).where("kept").select(key(F.col("text_sha256")).alias("_key"))
-    rows = docs.withColumn("_key", key(F.sha2(text_or_empty(), 256)))
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    named = duplicate_report(docs, block_chars).groupBy(key(F.col("text_sha256")).alias("key"))
+    wanted = named.agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("kept").cast("int")).alias("copies"))
+    return rows_by_key(docs, key(F.sha2(text_or_empty(), 256)), wanted)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

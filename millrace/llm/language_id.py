@@ -19,10 +19,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import read_documents
+from millrace.llm.tables import first_of_each, read_documents
 
 LONGEST_GRAM = 4
 #: Sequences are told apart by a hash of this many bits.
@@ -104,12 +104,12 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
 
     Learns from at most ``per_language`` texts of each language, drawn by a hash
     of the id. Workers reduce each to a fixed 8 KB of sequence bits, so the
-    driver gets no texts. Rows without a language or a letter teach nothing; with
+    driver gets no texts. Rows without an id, a language or a letter teach nothing; with
     none left the model knows no language.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id")
-    ids = labelled.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language)
-    sample = labelled.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    ids = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    drawn = first_of_each(ids, ["lang"], [F.xxhash64("doc_id", F.lit(SEED)), F.col("doc_id")], per_language)
+    sample = labelled.join(F.broadcast(drawn.distinct()), ["doc_id", "lang"], "left_semi").select("lang", "text")
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -164,9 +164,9 @@ def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFr
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", _language_column(docs.sparkSession, model))
-    told = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)
-    return found.where(told).drop("_language")
+    found = docs.select(F.struct("*").alias("row"), _language_column(docs.sparkSession, model).alias("language"))
+    told = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= least_score)
+    return found.where(told).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ over ``p / (1 - p)``. The documents ranked first are taken until the group's
 sample has its size, which is fixed in words, so a mix meets its target and each
 document still comes in with almost exactly its own probability.
 
-The random number of a document is a hash of its id and a seed, so reruns agree.
+The random number of a document is a hash of its id, text and source and a seed, so
+reruns agree.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import WORD, read_documents, stored, text_or_empty
+from millrace.llm.tables import WORD, first_of_each, read_documents, rows_by_key, stored, text_or_empty
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -68,8 +69,7 @@ def _fill_gaps(ranked: DataFrame, ends: DataFrame) -> DataFrame:
     gaps = stored(ends.select(F.col("group").alias("_group"), "gap", "after", F.col("after").alias("first"), F.array().cast("array<long>").alias("taken"), F.lit(True).alias("more")), "mix-gaps")
     while not gaps.where("more").isEmpty():
         fitting = ranked.join(gaps.where("more"), same_group).where((F.col("place") > F.col("after")) & F.col("size").between(1, F.col("gap")))
-        turn = F.row_number().over(Window.partitionBy("_group").orderBy("place"))
-        offered = fitting.select("_group", "place").withColumn("turn", turn).where(F.col("turn") <= OFFERED_AT_ONCE)
+        offered = first_of_each(fitting.select("_group", "place"), ["_group"], [F.col("place")], OFFERED_AT_ONCE)
         offers = offered.groupBy(F.col("_group").alias("group")).agg(F.sort_array(F.collect_list("place")).alias("offers"))
         filled = F.expr("""
             aggregate(coalesce(offers, array()), struct(gap, taken), (so_far, next) ->
@@ -129,29 +129,41 @@ def pareto_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return sampled.select(*rows.columns, copies.alias("copies"))
 
 
+def _document_key() -> Column:
+    """Names a document by text, id and source; rows equal in all three are one document, repeated."""
+    return F.concat_ws(":", F.md5(text_or_empty().cast("binary")), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "source")
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], total_share: float, most_copies: float, seed: int) -> DataFrame:
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    sized = stored(docs.select(_document_key().alias("key"), "doc_id", "source", size.alias("size")), "document-sizes")
+    targets = stored(source_targets(sized, weights, total_share, most_copies), "source-targets")
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    shares = targets.select(F.col("source").alias("_source"), "source_size", "target", expected.alias("expected"))
+    rows = sized.join(shares, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    drawn = pareto_copies(rows.withColumnsRenamed({"source": "group", "doc_id": "id", "key": "doc_id"}), seed)
+    return drawn.select(F.col("doc_id").alias("key"), F.col("id").alias("doc_id"), F.col("group").alias("source"), "size", "source_size", "target", "copies")
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, most_copies: float = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every row of ``docs``.
 
     Sizes are words. All documents of a source have the same expected copies,
     its target over its size. A document without words takes its certain copies
-    and joins the sample free of charge. Rows that share an id also share their random number.
+    and joins the sample free of charge. Ids may be null or repeated.
     """
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")), "document-sizes")
-    targets = stored(source_targets(sized, weights, total_share, most_copies), "source-targets")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    shares = targets.select(F.col("source").alias("_source"), "source_size", "target", expected.alias("expected"))
-    rows = sized.join(shares, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumnRenamed("source", "group")
-    return pareto_copies(rows, seed).select("doc_id", F.col("group").alias("source"), "size", "source_size", "target", "copies")
+    return _mixed(docs, weights, total_share, most_copies, seed).drop("key")
 
 
-def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
+def repeat_by_mix(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, most_copies: float = MOST_COPIES, seed: int = SEED
+) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it; rows not taken are left out.
 
-    A row whose id stands for several rows gets the copies of one of them.
+    Of rows with the same id, text and source, one is repeated for all of them.
     """
-    copies = mix(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    drawn = _mixed(docs, weights, total_share, most_copies, seed).groupBy("key")
+    return rows_by_key(docs, _document_key(), drawn.agg(F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("copies")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.sources.sinks import new_work_folder
@@ -32,3 +32,29 @@ def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFram
 
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def rows_by_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` is in ``wanted (key, rows, copies)``, each as often as ``copies`` says.
+
+    ``rows`` is how many rows of ``docs`` have the key. Where several share it,
+    one of them stands for all. Texts are only shuffled to find that one; the
+    columns of ``docs`` may have any names.
+    """
+    wanted = stored(wanted.where("copies > 0"), "wanted-rows")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    found = keyed.join(wanted.where("rows = 1"), "key")
+    shared = wanted.where("rows > 1")
+    if not shared.isEmpty():
+        found = found.unionByName(keyed.join(shared, "key").dropDuplicates(["key"]))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return found.select("row", copies).select("row.*")
+
+
+def first_of_each(rows: DataFrame, keys: list[str], order: list[Column], n: int, shares: int = 64) -> DataFrame:
+    """The first ``n`` rows of each key, found in shares of a key first, so that no task gets all rows of a frequent one."""
+    share = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(shares))
+    for parts in ([*keys, "_share"], keys):
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        rows = (rows.withColumn("_share", share) if "_share" in parts else rows).withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    return rows.drop("_share")

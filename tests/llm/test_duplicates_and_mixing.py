@@ -5,9 +5,11 @@ All texts are made up for the tests.
 
 import random
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from millrace.llm import components, exact_dedup, mixing, simhash
+from millrace.llm import components, exact_dedup, language_id, mixing, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -50,7 +52,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(21)}
 
 
-def test_links_connect_exactly_what_lies_within_the_bit_distance(spark):
+@pytest.mark.parametrize("tallied_at_once", [256, 3])
+def test_links_connect_exactly_what_lies_within_the_bit_distance(spark, monkeypatch, tallied_at_once):
+    monkeypatch.setattr(simhash, "TALLIED_AT_ONCE", tallied_at_once)
     rng = random.Random(3)
     values = set()
     for _ in range(12):
@@ -113,3 +117,35 @@ def test_gaps_are_offered_in_several_passes(spark, monkeypatch):
     for group in "ab":
         wanted = sum(0.3 * row.size for row in whole if row.group == group)
         assert abs(sum(row.size * row.copies for row in whole if row.group == group) - wanted) <= 1.5
+
+
+def test_fingerprints_match_their_definition(monkeypatch):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 4)
+    for text in ("One two  THREE\nfour É é five six seven eight", "a b a b a b a b", "two words", "x", "no\u00a0break space here now"):
+        words = "".join(c.lower() if c.isascii() else c for c in text).replace("\n", " ").split(" ")
+        words = [word for word in words if word]
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        value = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % (1 << 64) == value
+    assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["_key", "_id", "_language", "key", "row", "copies", "rows", "language", "_copies"]
+    rows = [(i, f"text number {i} of {i * i} about {'abc'[i % 3] * i}", "en", "s", 9, *[f"{name}{i}" for name in names]) for i in range(1, 30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    for kept in (exact_dedup.drop_exact_duplicates(docs), simhash.drop_near_duplicates(docs, max_bits=1), language_id.keep_identified(docs), mixing.repeat_by_mix(docs)):
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and {tuple(row) for row in found} <= set(rows)
+
+
+def test_null_and_repeated_ids_keep_the_size_of_a_mix(spark):
+    rng = random.Random(9)
+    rows = [((None, i, i % 7)[i % 3], " ".join(rng.choices("abcdefgh", k=rng.randint(5, 40))), None, "ab"[i % 2], 0, "x") for i in range(900)]
+    rows += [(None, "the same words in one row and the next", None, "a", 0, "x")] * 50
+    docs = spark.createDataFrame(rows, SCHEMA)
+    words = sum(len(row[1].split()) for row in rows)
+    taken = [len(row.text.split()) for row in mixing.repeat_by_mix(docs).collect()]
+    assert abs(sum(taken) - 1.5 * words) <= 80
