@@ -7,9 +7,9 @@ per stored mining run, or one per store); groups never mix.
 
 Scaling notes:
 
-* Identical baskets are merged into one weighted row before anything else, so
-  a basket repeated a million times costs one row, and a hot item's count is a
-  sum of partial sums.
+* A hot item's count is a sum of partial sums. Baskets are cut to their frequent
+  items where they are read, then identical ones are merged into one weighted
+  row, so a basket repeated a million times costs one row.
 * Candidate generation joins frequent k-itemsets on their (k-1)-item prefix.
   A prefix shared by many itemsets (every itemset shares the empty prefix at
   k = 1) would put all its pairs in one task, so large prefix groups are split
@@ -62,58 +62,60 @@ def item_support(transactions: DataFrame, group_cols: Sequence[str] = (), items_
     return exploded.groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("support"))
 
 
-def weighted_item_support(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Item supports from weighted baskets."""
-    exploded = baskets.select(*group_cols, F.explode("items").alias("item"), "weight")
-    return exploded.groupBy(*group_cols, "item").agg(F.sum("weight").cast("bigint").alias("support"))
+def item_counts(transactions: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Support of every item, and of a null item that stands for the transaction itself.
 
+    One pass over the transactions thus counts both; only partial sums for each
+    item are shuffled, never baskets.
+    """
+    return item_support(transactions.withColumn("items", F.array_append("items", F.lit(None))), group_cols)
 
-def encode_baskets(
-    baskets: DataFrame, dictionary: DataFrame, group_cols: Sequence[str] = (), dictionary_rows: int | None = None
-) -> DataFrame:
-    """Weighted baskets as sorted arrays of item ids, keeping only items in ``dictionary``.
 
-    ``dictionary`` maps (group, item) to an integer ``id``. Baskets that become
-    identical are merged again, so later levels see fewer rows. The original
-    basket is the regrouping key; it is already distinct.
-    """
-    group_cols = list(group_cols)
-    exploded = baskets.select(*group_cols, "items", "weight", F.explode("items").alias("item"))
-    coded = exploded.join(maybe_broadcast(dictionary.select(*group_cols, "item", "id"), dictionary_rows), [*group_cols, "item"])
-    regrouped = coded.groupBy(*group_cols, "items").agg(
-        F.sort_array(F.collect_list("id")).alias("_ids"), F.first("weight").alias("weight")
-    )
-    return regrouped.groupBy(*group_cols, F.col("_ids").alias("items")).agg(
-        F.sum("weight").cast("bigint").alias("weight")
-    )
+def _baskets_joined_to_ids(transactions: DataFrame, dictionary: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Transactions as sorted arrays of item ids, for dictionaries too large to copy to every task."""
+    numbered = transactions.select(*group_cols, "items", F.monotonically_increasing_id().alias("_row"))
+    exploded = numbered.select(*group_cols, "_row", F.explode("items").alias("item"))
+    coded = exploded.join(dictionary.select(*group_cols, "item", "id"), [*group_cols, "item"])
+    return coded.groupBy(*group_cols, "_row").agg(F.sort_array(F.collect_list("id")).alias("items")).drop("_row")
 
 
-def coded_baskets(transactions: DataFrame, dictionary: DataFrame, dictionary_rows: int) -> DataFrame:
+def coded_baskets(
+    transactions: DataFrame, dictionary: DataFrame, dictionary_rows: int, group_cols: Sequence[str] = (), min_items: int = 1
+) -> DataFrame:
     """Transactions as sorted arrays of item ids with a ``weight``, keeping only items in ``dictionary``.
 
     Baskets are cut where they are read, and only the short arrays of ids are
-    shuffled, to merge those that are now equal. A dictionary of more than
-    :data:`CODED_ITEMS` rows is joined instead of being copied to every task.
+    shuffled, to merge those that are now equal. Baskets with fewer than
+    ``min_items`` left are dropped. ``dictionary`` maps an item, or an item of a
+    group, to its ``id``; one of more than :data:`CODED_ITEMS` rows is joined
+    instead of being copied to every task. Group columns are strings.
     """
+    group_cols = list(group_cols)
     if dictionary_rows > CODED_ITEMS:
-        return encode_baskets(weighted_baskets(transactions), dictionary)
-    known = dictionary.select("item", "id").collect()
-    names, numbers = [row["item"] for row in known], np.array([row["id"] for row in known], np.int64)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            baskets = batch.column("items")
-            held = pc.list_flatten(baskets)
-            places = pc.index_in(held, value_set=pa.array(names, held.type))
-            rows = pc.list_parent_indices(baskets).filter(places.is_valid()).to_numpy()
-            ids = numbers[places.drop_null().to_numpy()]
-            ids = ids[np.lexsort((ids, rows))]
-            ends = np.cumsum(np.bincount(rows, minlength=len(baskets)))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([lists], ["items"])
-
-    coded = transactions.select("items").mapInArrow(cut, "items array<bigint>").where(F.size("items") > 0)
-    return coded.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
+        coded = _baskets_joined_to_ids(transactions, dictionary, group_cols)
+    else:
+        known = dictionary.select(*group_cols, "item", "id").collect()
+        names = ["\0".join([*(row[c] for c in group_cols), row["item"]]) for row in known if None not in row]
+        numbers = np.array([row["id"] for row in known if None not in row], np.int64)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                baskets = batch.column("items")
+                held, parents = pc.list_flatten(baskets), pc.list_parent_indices(baskets)
+                groups = [batch.column(c) for c in group_cols]
+                if groups:
+                    held = pc.binary_join_element_wise(*[group.take(parents) for group in groups], held, "\0")
+                places = pc.index_in(held, value_set=pa.array(names, held.type))
+                rows = parents.filter(places.is_valid()).to_numpy()
+                ids = numbers[places.drop_null().to_numpy()]
+                ids = ids[np.lexsort((ids, rows))]
+                ends = np.cumsum(np.bincount(rows, minlength=len(baskets)))
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*groups, lists], [*group_cols, "items"])
+
+        schema = ", ".join([*(f"`{c}` string" for c in group_cols), "items array<bigint>"])
+        coded = transactions.select(*group_cols, "items").mapInArrow(cut, schema)
+    return coded.where(F.size("items") >= min_items).groupBy(*group_cols, "items").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def named_itemsets(

@@ -89,8 +89,8 @@ def mine_transactions(
 
     With ``resume`` the run folder is named after the input and the threshold,
     so a second call continues (or reuses) an earlier run's levels; otherwise
-    every call mines into a fresh folder, and N is summed from the run's
-    weighted baskets, so the transactions are read once.
+    every call mines into a fresh folder, and N comes from the run's stored
+    item counts, so no pass over the transactions is spent on it.
     """
     if fraction is not None and min_count is not None:
         raise ValueError("give a support fraction or a minimum count, not both")
@@ -110,8 +110,8 @@ def mine_transactions(
         run_dir = f"{root}/run-{mining.run_key(f'{digest}/{n}', f'min_count={m}', [])}"
     else:
         run_dir = f"{root}/run-{uuid.uuid4().hex}"
-        weighted = mining.write_weighted_baskets(spark, items, run_dir)
-        n = int(weighted.agg(F.sum("weight")).first()[0] or 0)
+        total = mining.write_item_counts(spark, items, run_dir).where(F.col("item").isNull()).first()
+        n = total["support"] if total else 0
         m = _threshold(n, fraction, min_count)
     run = mining.mine(spark, items, run_dir, min_count=m, max_size=max_size, keep_candidates=keep_candidates)
     return run, n
@@ -234,13 +234,9 @@ def frequent_itemsets_per_store(
     transactions = ingest_transactions(spark, tables_dir).select(src.store_of().alias("store"), "items")
     root = (output_root or mining.default_mining_root(spark)).rstrip("/")
     run_dir = f"{root}/stores-{uuid.uuid4().hex}"
-    weighted = mining.write_weighted_baskets(spark, transactions, run_dir, ["store"])
-    thresholds = (
-        weighted.groupBy("store")
-        .agg(F.sum("weight").alias("n"))
-        .select("store", F.floor(F.lit(f) * F.col("n").cast("double")).cast("bigint").alias("min_count"))
-        .where(F.col("min_count") >= 1)
-    )
+    totals = mining.write_item_counts(spark, transactions, run_dir, ["store"]).where(F.col("item").isNull())
+    min_count = F.floor(F.lit(f) * F.col("support").cast("double")).cast("bigint")
+    thresholds = totals.select("store", min_count.alias("min_count")).where(F.col("min_count") >= 1)
     run = mining.mine(
         spark, transactions, run_dir, thresholds=thresholds, group_cols=["store"], max_size=max_size
     )
@@ -345,11 +341,7 @@ def closed_itemsets(spark: SparkSession, tables_dir: str, fraction: float = 0.01
     """
     mining.validate_fraction(fraction)
     transactions = ingest_transactions(spark, tables_dir)
-    # The null item stands for the transaction itself, so one pass counts both.
-    counted = stored_once(
-        transactions.select(F.explode(F.array_append("items", F.lit(None))).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("support")),
-        "item-supports",
-    )
+    counted = stored_once(ops.item_counts(transactions), "item-supports")
     total = counted.where(F.col("item").isNull()).first()
     n = total["support"] if total else 0
     m = _threshold(n, fraction, None)

@@ -2,8 +2,9 @@
 
 The run keeps every level distributed; the driver only sees counts.
 
-1. Identical baskets are merged into weighted rows and item supports counted.
-2. Baskets are cut down to their frequent items (and merged again).
+1. Item supports and the number of transactions are counted in one pass.
+2. Baskets are cut down to their frequent items where they are read, and those
+   that are then identical are merged into weighted rows.
 3. Each basket is expanded into rows (frequent k-itemset it contains, the
    basket items after that itemset's last item, weight). Level k+1 extends
    every such row by one of the remaining items, keeps the extensions that are
@@ -175,22 +176,18 @@ def default_mining_root(spark: SparkSession) -> str:
     return f"{work_root(spark)}/millrace/mining"
 
 
-BASKETS_FOLDER = "_baskets"
+ITEM_COUNTS_FOLDER = "_item_counts"
 
 
-def write_weighted_baskets(
+def write_item_counts(
     spark: SparkSession, transactions: DataFrame, run_dir: str, group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a run's distinct baskets with their transaction counts; reuse them if present.
-
-    Transaction counts per group are sums over this small table, so the
-    transactions themselves are read once per run.
-    """
+    """Write a run's item supports, with the number of transactions under the null item; reuse them if present."""
     folders = _Folders(spark, run_dir)
-    path = folders.committed(BASKETS_FOLDER)
+    path = folders.committed(ITEM_COUNTS_FOLDER)
     if path is None:
-        path = folders.fresh(BASKETS_FOLDER)
-        ops.weighted_baskets(transactions, group_cols).write.parquet(path)
+        path = folders.fresh(ITEM_COUNTS_FOLDER)
+        ops.item_counts(transactions, group_cols).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -230,32 +227,14 @@ def mine(
         per_group = thresholds.select(*group_cols, F.col("min_count").cast("bigint").alias("_min"))
         return df.join(ops.maybe_broadcast(per_group, n_groups), group_cols)
 
-    # Level 1: weighted baskets and item supports.
-    baskets_path = folders.committed(BASKETS_FOLDER)
-    if baskets_path is None:
-        baskets_path = folders.fresh(BASKETS_FOLDER)
-        scoped = transactions if thresholds is None else transactions.join(
-            thresholds.select(*group_cols), group_cols, "left_semi"
-        )
-        ops.weighted_baskets(scoped, group_cols).write.parquet(baskets_path)
-    baskets = spark.read.parquet(baskets_path)
-
-    # All item supports are kept only when candidates are reported (level 1's
-    # candidates are all items); otherwise level 1 comes straight from the
-    # aggregate.
-    supports = ops.weighted_item_support(baskets, group_cols)
-    n_items = None
-    if keep_candidates:
-        supports_path = folders.committed("_item_supports")
-        if supports_path is None:
-            supports_path = folders.fresh("_item_supports")
-            supports.write.parquet(supports_path)
-        supports = spark.read.parquet(supports_path)
-        n_items = supports.count()
+    # All items are the candidates of level 1.
+    counted = write_item_counts(spark, transactions, run_dir, group_cols)
+    supports = with_min(counted.where(F.col("item").isNotNull()))
+    n_items = supports.count() if keep_candidates else None
     level1 = folders.committed(f"{LEVEL_PREFIX}1")
     if level1 is None:
         level1 = folders.fresh(f"{LEVEL_PREFIX}1")
-        frequent1 = with_min(supports).where(F.col("support") >= F.col("_min"))
+        frequent1 = supports.where(F.col("support") >= F.col("_min"))
         frequent1.select(*group_cols, F.array("item").alias("items"), F.lit(1).alias("size"), "support").write.parquet(level1)
     run.level_folders[1] = level1
     n_frequent = spark.read.parquet(level1).count()
@@ -296,9 +275,7 @@ def mine(
             filtered_path = folders.committed("_filtered_baskets")
             if filtered_path is None:
                 filtered_path = folders.fresh("_filtered_baskets")
-                ops.encode_baskets(baskets, dictionary, group_cols, n_frequent).where(
-                    F.size("items") >= 2
-                ).write.parquet(filtered_path)
+                ops.coded_baskets(transactions, dictionary, n_frequent, group_cols, min_items=2).write.parquet(filtered_path)
             filtered = spark.read.parquet(filtered_path)
             seeds = filtered.select(
                 *group_cols, "weight", F.posexplode("items").alias("_pos", "_item"), F.col("items").alias("_all")

@@ -212,3 +212,28 @@ def test_a_prefix_of_300_000_itemsets_is_spread_evenly(spark):
     assert max(buckets.values()) < 1.2 * ops.PREFIX_ROWS_PER_TASK
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_baskets_are_cut_before_they_are_shuffled(spark):
+    tx = _tx(spark, [["a", "b", "rare1"], ["a", "b", "rare2"], ["a", "c"], ["rare3"]])
+    ids = spark.createDataFrame([("b", 1), ("a", 2), ("c", 3)], "item STRING, id BIGINT")
+    cut = ops.coded_baskets(tx, ids, 3, min_items=2)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
+    assert {(tuple(r["items"]), r["weight"]) for r in cut.collect()} == {((1, 2), 2), ((2, 3), 1)}
+
+
+@pytest.mark.parametrize("copied_items", [0, 1000])
+def test_large_dictionaries_give_the_same_itemsets(spark, monkeypatch, copied_items):
+    monkeypatch.setattr(ops, "CODED_ITEMS", copied_items)
+    data = _random_baskets(12)
+    assert _mined(spark, data, min_count=3) == brute_force(data, 3)
+
+
+def test_items_of_a_group_are_only_cut_by_its_own_dictionary(spark, monkeypatch):
+    tx = spark.createDataFrame([("s", ["a", "b"]), ("t", ["a", "b"]), (None, ["a"]), ("u", ["a"])], "store STRING, items ARRAY<STRING>")
+    ids = spark.createDataFrame([("s", "a", 1), ("s", "b", 2), ("t", "b", 3)], "store STRING, item STRING, id BIGINT")
+    for copied_items in (0, 1000):
+        monkeypatch.setattr(ops, "CODED_ITEMS", copied_items)
+        rows = ops.coded_baskets(tx, ids, 3, ["store"]).collect()
+        assert {(r["store"], tuple(r["items"]), r["weight"]) for r in rows} == {("s", (1, 2), 1), ("t", (3,), 1)}
