@@ -11,6 +11,10 @@ The language is the one whose common words occur most often, so nothing depends
 on a label. Documents with none of the words are compared to the language whose
 characters are nearest, so lists of keywords stand out from prose. Only those in
 a script that none of the languages uses form a group of their own.
+
+Prose in any other language says its own small words again and again, which lists
+of keywords do not. Where such words make up a good part of a document, none of the
+known languages fits it, and its words are not compared.
 """
 
 from __future__ import annotations
@@ -37,12 +41,16 @@ CHARACTER_CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "caseless": r"[\p
 #: Groups of documents without common words: in Latin letters or none at all, and in other scripts.
 WORDLESS, OTHER_SCRIPT = "wordless", "other"
 
+LONGEST_COMMON_WORD = max(len(word) for words in COMMON_WORDS.values() for word in words)
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CHARACTER_DISTANCE = 0.2
 WORD_DISTANCE = 0.3
 LEAST_CHARACTERS = 200
 LEAST_WORDS_TO_COMPARE = 100
+#: Repeats of short words of no known language, in percent of all words, from which a document counts as prose in another one.
+OTHER_LANGUAGE_PERCENT = 5
 
 
 def _repeated_words(text: str) -> Column:
@@ -71,12 +79,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, those of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
-    ``n_repeat_words``; ``language``, or the group of those without common words; ``characters``, the size of each class;
+    ``n_repeat_words``; ``n_other_repeats``, repeats of short words that are common in
+    no known language; ``language``, or the group of those without common words; ``characters``, the size of each class;
     ``common``, how often each common word of the language occurs.
     """
     text = text_or_empty()
     spaced = docs.select("doc_id", text.alias("text"), F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")).alias("spaced"))
-    every_word = "|".join(sorted({word for words in COMMON_WORDS.values() for word in words}))
+    every_word = sorted({word for words in COMMON_WORDS.values() for word in words})
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counted = spaced.select(
         "doc_id",
@@ -87,13 +96,17 @@ def measure(docs: DataFrame) -> DataFrame:
         _repeated_words("spaced").cast("long").alias("n_repeat_words"),
         F.array(*[F.length("spaced") - F.length(F.regexp_replace("spaced", part, "")) for part in CHARACTER_CLASSES.values()]).alias("classes"),
         "spaced",
-        F.regexp_extract_all(F.lower("spaced"), F.lit(rf"(?<!\p{{L}})({every_word})(?!\p{{L}})"), F.lit(1)).alias("hits"),
+        F.regexp_extract_all(F.lower("spaced"), F.lit(rf"(?<!\p{{L}})\p{{L}}{{1,{LONGEST_COMMON_WORD}}}+(?!\p{{L}})"), F.lit(0)).alias("short"),
+    )
+    sorted_out = counted.select(
+        "*", F.filter("short", lambda word: word.isin(every_word)).alias("hits"), F.filter("short", lambda word: ~word.isin(every_word)).alias("others")
     )
-    best = counted.withColumn("best", F.array_max(F.array(*[_spoken(name) for name in COMMON_WORDS])))
+    best = sorted_out.withColumn("best", F.array_max(F.array(*[_spoken(name) for name in COMMON_WORDS])))
     latin = F.length("spaced") - F.length(F.regexp_replace("spaced", r"\p{IsLatin}+", ""))
     letters = reduce(add, [F.col("classes")[i] for i, name in enumerate(CHARACTER_CLASSES) if name in ("lower", "upper", "caseless")])
     return best.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (F.size("others") - F.size(F.array_distinct("others"))).cast("long").alias("n_other_repeats"),
         F.when(F.col("best.n") > 0, F.col("best.language")).when(2 * latin >= letters, WORDLESS).otherwise(OTHER_SCRIPT).alias("language"),
         F.concat("classes", F.array((F.col("word_chars") - reduce(add, [F.col("classes")[i] for i in range(len(CHARACTER_CLASSES))])).cast("int"))).alias("characters"),
         F.expr("transform(best.words, word -> size(filter(hits, hit -> hit = word)))").alias("common"),
@@ -146,7 +159,8 @@ def judge(docs: DataFrame, character_distance: float = CHARACTER_DISTANCE, word_
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     windows. ``kept``: neither that nor a distance above its threshold. A document
-    shorter than a comparison's minimum length passes it.
+    shorter than a comparison's minimum length passes it, and prose in a language
+    without a word list passes the comparison of words.
     """
     measured = measure(docs).withColumn("character_shares", _shares("characters", "word_chars")).withColumn("word_shares", _shares("common", "n_words"))
     measured = stored(measured, "quality-counts")
@@ -161,7 +175,8 @@ def judge(docs: DataFrame, character_distance: float = CHARACTER_DISTANCE, word_
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     odd_characters = (F.col("word_chars") >= LEAST_CHARACTERS) & (F.col("character_distance") > character_distance)
-    odd_words = (F.col("n_words") >= LEAST_WORDS_TO_COMPARE) & (F.col("word_distance") > word_distance)
+    known_language = 100 * F.col("n_other_repeats") < OTHER_LANGUAGE_PERCENT * F.col("n_words")
+    odd_words = (F.col("n_words") >= LEAST_WORDS_TO_COMPARE) & known_language & (F.col("word_distance") > word_distance)
     return compared.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         base_failed.alias("base_failed"),

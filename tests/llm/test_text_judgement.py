@@ -194,3 +194,39 @@ def test_a_linked_headline_outside_the_text_container_stays():
     links = "<div class=links><a href=/a>One</a> <a href=/b><b><i><u><s>Another long line of links</s></u></i></b></a></div>"
     text = "The title\n" + "\n".join([body[3 : body.index("</p>")]] * 3)
     assert page_text(f"<body><h1><a href=https://example.com/>Site</a></h1>{links}{post}</body>") == text
+
+
+#: Short articles made up for the test.
+OTHER_LANGUAGES = {
+    "it": (
+        'Il comune ha deciso di aprire la nuova biblioteca nel centro della città prima della fine di maggio. Secondo il sindaco, il progetto è costato meno di '
+        'quanto si pensava, e i lavori sono finiti in anticipo. Nella sala grande ci sono più di cento posti, e i ragazzi che vengono dopo la scuola possono '
+        'usare i computer senza pagare. Una signora che abita vicino ha detto che la strada era molto buia e che adesso è più sicura anche di sera. Il '
+        'direttore spera che le persone anziane non abbiano paura di chiedere aiuto, perché chi lavora qui è pronto a spiegare tutto con calma. Il giorno di '
+        'apertura ci sarà anche un piccolo concerto. '
+    ),
+    "nl": (
+        'De gemeente heeft besloten om de nieuwe bibliotheek in het centrum van de stad voor het einde van mei te openen. Volgens de burgemeester heeft het '
+        'werk minder gekost dan men dacht, en het was ook eerder klaar. In de grote zaal is plaats voor meer dan honderd mensen, en de kinderen die na school '
+        'komen mogen de computers gratis gebruiken. Een vrouw die er vlakbij woont zei dat de straat vroeger erg donker was en dat zij zich nu ook in de avond '
+        'veilig voelt. De directeur hoopt dat oudere mensen niet bang zijn om hulp te vragen, want wie hier werkt legt alles graag rustig uit. Op de dag van de '
+        'opening is er ook een klein concert. '
+    ),
+    "pl": (
+        'Miasto postanowiło otworzyć nową bibliotekę w centrum przed końcem maja. Według burmistrza prace kosztowały mniej, niż się spodziewano, i zakończyły '
+        'się przed czasem. W dużej sali jest ponad sto miejsc, a dzieci, które przychodzą po szkole, mogą korzystać z komputerów za darmo. Kobieta, która '
+        'mieszka obok, powiedziała, że ulica była kiedyś bardzo ciemna i że teraz czuje się na niej bezpiecznie także wieczorem. Dyrektor ma nadzieję, że '
+        'starsi ludzie nie będą się bali prosić o pomoc, bo każdy, kto tu pracuje, chętnie i spokojnie wszystko wyjaśni. W dniu otwarcia odbędzie się też mały '
+        'koncert, na który nie trzeba mieć biletu, a po nim będzie można obejrzeć całe wnętrze i zapisać się na zajęcia dla dzieci i dorosłych. '
+    ),
+}
+
+
+def test_prose_in_languages_without_a_word_list_is_kept(spark):
+    rng = random.Random(10)
+    keywords = [" ".join("".join(rng.choices("bcdfgklmnoprtuv", k=rng.randint(2, 9))) for _ in range(150)) for _ in range(5)]
+    french = "la maison et les jardins de la ville dans une rue pour qui des enfants par le pont".split()
+    rows = [*OTHER_LANGUAGES.values(), *keywords, *map(prose, range(60)), *[" ".join(rng.choices(french, k=90)) for _ in range(60)]]
+    found = {row.doc_id: row for row in quality_rules.judge(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert all(found[i].kept and found[i].word_distance > quality_rules.WORD_DISTANCE for i in range(3))
+    assert not any(found[i].kept for i in range(3, 8))
