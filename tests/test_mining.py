@@ -8,11 +8,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from millrace.operators import deep_itemsets
 from millrace.operators import itemsets as ops
 from millrace.operators.itemset_trees import contained_support
 from millrace.plans import baskets, mining
+from millrace.sources.sinks import list_folder
 
 
 def _tx(spark, baskets_list):
@@ -59,6 +62,30 @@ def test_matches_brute_force(spark, seed, min_count):
     assert _mined(spark, data, min_count=min_count) == brute_force(data, min_count)
 
 
+@pytest.mark.parametrize("cells", [1, 40, 1 << 24])
+def test_itemsets_behind_an_item_match_brute_force(monkeypatch, cells):
+    monkeypatch.setattr(deep_itemsets, "TABLE_CELLS", cells)
+    monkeypatch.setattr(deep_itemsets, "HELD_NUMBERS", 20)
+    data = Counter(frozenset(b) | {"0"} for b in _random_baskets(13))
+    names = list("0hgfedcba")
+    pairs = [(row, names.index(item)) for row, basket in enumerate(data) for item in basket - {"0"}]
+    rows, items = np.array(pairs).T
+    for max_size in (2, 3, 4, 100):
+        found = deep_itemsets._Found(names)
+        early = list(deep_itemsets._extended(0, rows, items, np.array(list(data.values()), float), 3, max_size, found))
+        got = {tuple(r["items"]): r["support"] for batch in [*early, *found.batches()] for r in batch.to_pylist()}
+        expected = brute_force(list(data.elements()), 3, max_size)
+        assert got == {items: n for items, n in expected.items() if "0" in items and len(items) > 1}
+
+
+def test_no_basket_is_stored_once_for_each_itemset_it_contains(spark, scratch_dir):
+    shared = [f"i{n:02}" for n in range(12)]
+    run, _ = baskets.mine_transactions(spark, _tx(spark, [[*shared, f"own{n}"] for n in range(40)]), min_count=30, output_root=scratch_dir)
+    assert [level.n_frequent for level in run.levels] == [math.comb(12, size) for size in range(1, 14)]
+    assert run.frequent_itemsets().where("support = 40").count() == 2**12 - 1
+    assert not [name for name in list_folder(spark, run.run_dir) if name.startswith(mining.EXPANSION_PREFIX)]
+
+
 def test_size_cap_matches_brute_force(spark):
     data = _random_baskets(5)
     assert _mined(spark, data, min_count=2, max_size=3) == brute_force(data, 2, max_size=3)
