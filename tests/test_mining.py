@@ -9,9 +9,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from millrace.operators import deep_itemsets
+from millrace.operators import deep_itemsets, itemset_trees
 from millrace.operators import itemsets as ops
 from millrace.operators.itemset_trees import contained_support
 from millrace.plans import baskets, mining
@@ -200,6 +201,25 @@ def test_contained_support_matches_brute_force(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("narrow_items", [1, 3, 16])
+def test_itemsets_are_counted_alike_in_narrow_and_wide_baskets(monkeypatch, narrow_items):
+    for name, value in {"NARROW_ITEMS": narrow_items, "WIDE_BASKETS": 70, "ITEMSETS_AT_ONCE": 5, "ENTRIES_AT_ONCE": 4}.items():
+        monkeypatch.setattr(itemset_trees, name, value)
+    data = [sorted(set(basket)) for basket in _random_baskets(14, n=300)]
+    wanted = [*map(list, brute_force(data, 1)), ["a", "z"], ["z"]]
+    random.Random(1).shuffle(wanted)
+    counter = itemset_trees.ItemsetCounter(pa.array(wanted))
+    for first in range(0, len(data), 90):
+        counter.add(pa.array(data[first : first + 90]))
+    counter.count_wide()
+    assert {tuple(items): n for items, n in zip(wanted, counter.counts.tolist()) if n} == brute_force(data, 1)
+
+
+def test_support_without_any_candidate_is_empty(spark):
+    tx = _tx(spark, [list("ab")])
+    assert contained_support(tx, tx.where("size(items) > 5")).collect() == []
+
+
 def test_association_rules_against_definition(spark):
     data = _random_baskets(11)
     frequent = brute_force(data, 6)
