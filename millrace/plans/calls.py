@@ -128,6 +128,10 @@ CALL_TABLE_SCHEMA = (
 )
 
 
+# Call lines that one task checks for copies and turns into starts and ends.
+CALLS_PER_TASK = 250_000
+
+
 def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per switch and day, the most calls in progress at once and when that was first reached."""
     return concurrent_peaks(_lines(spark, tables_dir))
@@ -140,10 +144,12 @@ def concurrent_peaks(lines: DataFrame) -> DataFrame:
     it touches. Starts and ends are summed per second first, so a day of a
     switch has at most 86,400 steps to put in order, however many calls it has.
     """
-    calls = src.parse_call_lines(lines).where("valid").where("end_ts > start_ts").dropDuplicates(["record_id"])
     switch = F.substring_index(F.substring_index("file_path", "/", -1), "-", 1)
+    timed = src.parse_call_lines(lines).where("valid").where("end_ts > start_ts").select("record_id", switch.alias("switch"), "start_ts", "end_ts")
+    # Dealt out before copies are dropped, so that no task sorts or sums more than its share of calls.
+    calls = timed.repartition(max(1, -(-lines.count() // CALLS_PER_TASK)), "record_id").dropDuplicates(["record_id"])
     last_day = F.to_date(F.expr("end_ts - INTERVAL 1 SECOND"))
-    days = calls.select(switch.alias("switch"), "start_ts", "end_ts", F.explode(F.sequence(F.to_date("start_ts"), last_day)).alias("day"))
+    days = calls.select("switch", "start_ts", "end_ts", F.explode(F.sequence(F.to_date("start_ts"), last_day)).alias("day"))
 
     def second(ts: str):
         return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

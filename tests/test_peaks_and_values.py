@@ -23,6 +23,16 @@ def test_peaks_count_half_open_calls_on_every_day_they_touch(spark):
     assert found == {("sw7", "2025-06-03"): (2, dt.datetime(2025, 6, 3, 9, 5)), ("sw7", "2025-06-04"): (1, dt.datetime(2025, 6, 4))}
 
 
+def test_calls_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(calls, "CALLS_PER_TASK", 10)
+    lines = [f"a{n}|x|2025-06-03 09:00:{n:02}|2025-06-03 10:00:00|1" for n in range(60)]
+    rows = landing_rows(spark, lines, "cdr/d/sw7-01.txt")
+    for copies, tasks in ((rows, 6), (rows.unionByName(rows), 12)):
+        peaks = calls.concurrent_peaks(copies)
+        assert f"hashpartitioning(record_id#{{}}, {tasks})".split("{}")[1] in peaks._jdf.queryExecution().executedPlan().toString()
+        assert [(r.peak, r.peak_at) for r in peaks.collect()] == [(60, dt.datetime(2025, 6, 3, 9, 0, 59))]
+
+
 def test_stock_takes_the_latest_price_landed_by_then(spark):
     early = landing_files(spark, {"menu/a.txt": ["FoodQuantity Plum_Tart 4", "FoodPrice Plum_Tart 10", "FoodPrice Plum_Tart -1", "FoodQuantity plum_tart 2"]}, "2025-06-01 08:00:00")
     late = landing_files(spark, {"menu/b.txt": ["FoodPrice Plum_Tart 30", "FoodPrice plum_tart 9223372036854775807"]}, "2025-06-02 08:00:00")
