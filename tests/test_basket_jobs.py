@@ -78,6 +78,23 @@ def test_candidate_files_are_counted_each_by_itself(spark, scratch_dir):
         baskets.count_candidate_files(spark, folder, min_support=0)
 
 
+def test_baskets_are_parsed_once_for_many_candidate_files(spark, scratch_dir, monkeypatch):
+    stored, store = [], itemset_trees.stored_once
+    monkeypatch.setattr(itemset_trees, "stored_once", lambda df, purpose: stored.append(purpose) or store(df, purpose))
+    shared = [f"i{n:02}" for n in range(30)]
+    data = [shared[:width] for width in (1, 5, 16, 17, 30) for _ in range(3)]
+    listed = {"c/one.txt": [" ".join(shared[:n]) for n in (1, 5, 16, 17, 18)], "c/two.txt": ["i29 i00", "i04", "i04 other"]}
+    folder = _tables(spark, scratch_dir, data, listed)
+    counted = baskets.contained_support
+    monkeypatch.setattr(baskets, "contained_support", lambda *tables: counted(*tables, tree_bytes=60))
+    rows = {(r["file_path"][2:5], r["size"], r["items"][-1]): r["support"] for r in baskets.count_candidate_files(spark, folder).collect()}
+    assert rows == {
+        ("one", 1, "i00"): 15, ("one", 5, "i04"): 12, ("one", 16, "i15"): 9, ("one", 17, "i16"): 6, ("one", 18, "i17"): 3,
+        ("two", 2, "i29"): 3, ("two", 1, "i04"): 12,
+    }
+    assert sorted(stored) == ["counted-itemsets", "parsed-baskets"]
+
+
 def test_recommendations_match_the_rules(spark):
     data = [sorted(set(basket)) for basket in _random_baskets(5)]
     frequent = brute_force(data, 3)
