@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 # The whitespace characters a line may be padded with: space, tab, LF, CR,
 # form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
 WHITESPACE_CLASS = r"[ \t\n\r\f\x0B]"
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
 # An optionally signed run of ASCII digits.
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -38,9 +37,9 @@ def col_or_name(c: Column | str) -> Column:
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, CR, LF, ...).
 
-    ``trim`` only removes spaces, so a regular expression is used instead.
+    Only the ends are looked at; a regular expression would search the whole text.
     """
-    return F.regexp_replace(col_or_name(c), _STRIP_PATTERN, "")
+    return F.btrim(col_or_name(c), F.lit(WHITESPACE))
 
 
 def split_nonempty(c: Column | str, separator_regex: str) -> Column:
@@ -92,7 +91,7 @@ def canonical_itemset(c: Column | str) -> Column:
     sorted by Unicode code point (Spark compares strings by their UTF-8 bytes,
     which is the same order). Items are otherwise kept exactly.
     """
-    return F.array_sort(F.array_distinct(split_nonempty(c, " ")))
+    return F.sort_array(F.array_distinct(split_nonempty(c, " ")))
 
 
 def path_segment(c: Column | str, index: int) -> Column:

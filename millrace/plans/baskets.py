@@ -329,7 +329,7 @@ def count_candidate_files(
         landed = {row["file_path"] for row in lines.select("file_path").distinct().collect()}
         if missing := sorted(set(files) - landed):
             raise FileNotFoundError(f"candidate files that never landed: {missing}")
-    listed = itemset_files.file_candidates(lines)
+    listed = stored_once(itemset_files.file_candidates(lines), "file-candidates")
     counts = contained_support(ingest_transactions(spark, tables_dir), listed.select("items").distinct())
     return listed.join(counts.where(F.col("support") >= min_support), "items").select("file_path", *ITEMSET_COLUMNS)
 

@@ -18,17 +18,21 @@ QUARANTINE_COLUMNS = ["record_id", "file_path", "line_no", "line"]
 
 
 def parse_basket_lines(lines: DataFrame) -> DataFrame:
-    """Landing rows plus ``txn_id``, ``items`` and a non-null ``valid`` flag."""
+    """Landing rows plus ``txn_id``, ``items`` and a non-null ``valid`` flag.
+
+    The flag asks for the text of the items, not for the items themselves, so a
+    filter on it does not split and sort every basket a second time.
+    """
     fields = F.split(strip("line"), "\t", -1)
     staged = lines.select(*lines.columns, fields.alias("_fields"))
     items = canonical_itemset(F.get("_fields", 1))
-    parsed = staged.select(
+    valid = (F.size("_fields") == 2) & (strip(F.get("_fields", 1)) != "")
+    return staged.select(
         *lines.columns,
         F.get("_fields", 0).alias("txn_id"),
         F.when(F.size("_fields") == 2, items).alias("items"),
+        F.coalesce(valid, F.lit(False)).alias("valid"),
     )
-    valid = F.col("line").isNotNull() & (F.size("items") > 0)
-    return parsed.select("*", F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def ingest_transactions(lines: DataFrame) -> DataFrame:

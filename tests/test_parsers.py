@@ -70,6 +70,12 @@ def test_basket_lines(spark):
     assert {r["line_no"] for r in baskets.reject_basket_lines(df).collect()} == set(range(5, 11))
 
 
+def test_all_kinds_of_padding_are_stripped_from_baskets_and_their_items(spark):
+    lines = [" \x0b\f\r\nt1\t\x0bb\f \r a\nc \r\n", "t2\t \f \x0b", "t3\t\xa0a\u2028"]
+    ok = {r["line_no"]: (r["txn_id"], r["items"]) for r in baskets.ingest_transactions(landing_rows(spark, lines)).collect()}
+    assert ok == {1: ("t1", ["a\nc", "b"]), 3: ("t3", ["\xa0a\u2028"])}
+
+
 def test_pixel_tokens(spark):
     lines = ["3 x 1.5 3", "1\t2", "-2 +5 007", "NaN 0x1F 12, 1_000 ٣ 99999999999999999999", "", None]
     df = landing_rows(spark, lines)

@@ -60,6 +60,11 @@ def test_baskets_are_not_shuffled_to_be_matched_with_candidates(spark):
     assert "Exchange" not in before_python and "Generate" not in before_python
 
 
+def test_every_basket_is_split_into_items_once_and_without_regular_expressions(spark):
+    plan = _plan(baskets.ingest_transactions(spark, _tables()).select("items")).split("FileScan")[0]
+    assert plan.count("array_distinct") == 1 and "regexp_replace" not in plan, plan
+
+
 def test_top_itemsets_limits_each_size_before_the_shuffle(spark):
     df = spark.createDataFrame(
         [([str(i)], 1, i) for i in range(50)], "items ARRAY<STRING>, size INT, support BIGINT"
